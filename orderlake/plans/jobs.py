@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from orderlake.config import shared_work_dir, unique_name
 from orderlake.operators import approx, audit, duplicates, forecast, gold, quality, reports
@@ -29,7 +30,7 @@ from orderlake.sources.json_feed import (
     feed_key_kinds,
     read_feed_line_table,
 )
-from orderlake.tables import Namespace, publish_table
+from orderlake.tables import Namespace, point_view, publish_table, stage_table, table_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -246,11 +247,28 @@ def _csv_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV export lines that fit the order schema; quarantine the rest."""
+    """Load the CSV export lines that fit the order schema; quarantine the rest.
+
+    The lines are parsed once and written once, partitioned by whether they
+    loaded; the bronze table and the quarantine table are views over the
+    two partitions.
+    """
     ns = scratch_namespace(spark)
-    parsed = _csv_parsed(spark, data_dir)
-    publish_table(spark, bad_csv_lines(parsed), ns, "csv_quarantine", properties={"quality": "quarantine"})
-    return publish_table(spark, loaded_csv_orders(parsed), ns, "bronze_orders_csv", properties={"quality": "bronze"})
+    parsed = _csv_parsed(spark, data_dir).withColumn("loaded", F.col("reason").isNull())
+    staged = stage_table(spark, parsed, ns, "csv_export_lines", partition_by=["loaded"])
+    loaded_cols = loaded_csv_orders(parsed).schema
+    bad_cols = bad_csv_lines(parsed).schema
+    for flag, name, schema, layer in (
+        ("true", "bronze_orders_csv", loaded_cols, "bronze"),
+        ("false", "csv_quarantine", bad_cols, "quarantine"),
+    ):
+        try:
+            point_view(spark, ns, name, f"{staged.path}/loaded={flag}", schema, properties={"quality": layer})
+        except AnalysisException:
+            continue
+    if not table_exists(spark, ns, "bronze_orders_csv"):
+        return spark.createDataFrame([], loaded_cols)
+    return spark.table(ns.table("bronze_orders_csv"))
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

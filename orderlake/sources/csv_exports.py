@@ -65,7 +65,7 @@ def parse_csv_lines(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:
     parsed = prepared.withColumn("_fields", fields).withColumn(
         "_well_quoted", F.col("_text").rlike(WELL_QUOTED_LINE)
     )
-    f = [F.col("_fields")[i] for i in range(6)]
+    f = [F.get(F.col("_fields"), i) for i in range(6)]
     order_id, bad_id = _typed(f[0], INTEGER_TEXT, "bigint")
     quantity, bad_qty = _typed(f[3], INTEGER_TEXT, "int")
     unit_price, bad_price = _typed(f[4], PRICE_TEXT, "double")
