@@ -72,18 +72,23 @@ def read_landed_feed(
     relative_to: str,
     stream: bool = False,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> DataFrame:
     """Feed lines from landed JSON files under ``path`` (a folder or glob).
 
     Each file is read whole and split into numbered lines, so a line keeps its
     file and position. ``file_name`` is the path below ``relative_to`` and
     ``arrived_at`` the file's modification time, i.e. when it landed. With
-    ``stream`` the result is a streaming DataFrame that sees each new file once.
+    ``stream`` the result is a streaming DataFrame that sees each new file once;
+    a file whose modification time is more than ``max_file_age`` older than
+    the newest file seen is ignored (Spark's default is seven days).
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.format("text").option("wholetext", "true")
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if stream and max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     files = reader.load(path).select("value", "_metadata")
     return _split_files(files, relative_to)
 
