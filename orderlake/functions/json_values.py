@@ -66,26 +66,23 @@ def _typed_value(value: Column, spark_type: str) -> tuple[Column, Column]:
     return typed, present & ~fits
 
 
-def feed_record(body: str | Column, fields=FEED_FIELDS) -> Column:
-    """Struct of typed feed fields and ``_corrupt_record`` for one line.
-
-    A line that is not one JSON object gives NULL fields and keeps the line in
-    ``_corrupt_record``; so does an object with a value of the wrong kind,
-    whose field is then NULL. Missing keys and JSON nulls give NULL.
+def typed_feed_columns(body: Column, parsed: Column, fields=FEED_FIELDS) -> list[Column]:
+    """Typed field columns, ``_corrupt_record`` and ``is_object`` from a parsed line.
+
+    ``parsed`` is :func:`parse_object_fields` of ``body``, projected once
+    beforehand so each line is parsed once. A line that is not one JSON
+    object gives NULL fields and keeps the line in ``_corrupt_record``; so
+    does an object with a value of the wrong kind, whose field is then NULL.
+    Missing keys and JSON nulls give NULL.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    parsed = parse_object_fields(body, fields)
     is_object = is_json_object(body, parsed)
-    values, wrong = [], []
+    values, any_wrong = [], F.lit(False)
     for name, spark_type in fields:
         typed, bad = _typed_value(parsed[name], spark_type)
         values.append(F.when(is_object, typed).alias(name))
-        wrong.append(bad)
-    any_wrong = F.lit(False)
-    for bad in wrong:
         any_wrong = any_wrong | F.coalesce(bad, F.lit(False))
     corrupt = F.when(~is_object | any_wrong, body)
-    return F.struct(*values, corrupt.alias("_corrupt_record"), is_object.alias("is_object"))
+    return values + [corrupt.alias("_corrupt_record"), is_object.alias("is_object")]
 
 
 def value_kind(value: Column, raw_text: Column) -> Column:

@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_values import feed_record, is_blank, object_entries
+from orderlake.functions.json_values import (
+    is_blank,
+    is_json_object,
+    object_entries,
+    parse_object_fields,
+    typed_feed_columns,
+)
 from orderlake.schemas import FEED_FIELDS
 
 LINE_COLUMNS = ("file_name", "arrived_at", "line_no", "body")
@@ -93,6 +99,11 @@ def read_landed_feed(
     return _split_files(files, relative_to)
 
 
+def _parsed_lines(lines: DataFrame, fields=FEED_FIELDS) -> DataFrame:
+    """Non-blank lines with their JSON parsed once into ``_parsed``."""
+    return lines.where(~is_blank("body")).withColumn("_parsed", parse_object_fields("body", fields))
+
+
 def bronze_from_lines(lines: DataFrame, fields=FEED_FIELDS, with_object_flag: bool = False) -> DataFrame:
     """Bronze rows of feed lines: one per non-blank line, repeats kept.
 
@@ -101,28 +112,22 @@ def bronze_from_lines(lines: DataFrame, fields=FEED_FIELDS, with_object_flag: bo
     wrong kind, keeps its text in ``_corrupt_record``. ``arrived_at`` is kept
     for lineage; ``with_object_flag`` adds ``is_object``.
     """
-    rec = feed_record(F.col("body"), fields)
-    names = [name for name, _ in fields]
-    extra = [rec["is_object"].alias("is_object")] if with_object_flag else []
-    return lines.where(~is_blank("body")).select(
-        *[rec[n].alias(n) for n in names],
-        rec["_corrupt_record"].alias("_corrupt_record"),
-        "file_name",
-        "line_no",
-        "arrived_at",
-        *extra,
-    )
+    cols = typed_feed_columns(F.col("body"), F.col("_parsed"), fields)
+    if not with_object_flag:
+        cols = cols[:-1]
+    return _parsed_lines(lines, fields).select(*cols, "file_name", "line_no", "arrived_at")
 
 
 def corrupt_feed_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that do not hold exactly one JSON object, unchanged."""
-    rec = feed_record(F.col("body"))
-    return lines.where(~is_blank("body") & ~rec["is_object"]).select(*LINE_COLUMNS)
+    parsed = _parsed_lines(lines)
+    return parsed.where(~is_json_object(F.col("body"), F.col("_parsed"))).select(*LINE_COLUMNS)
 
 
 def with_object_flag(lines: DataFrame) -> DataFrame:
-    """Lines plus ``is_object``: whether the line holds exactly one JSON object."""
-    return lines.withColumn("is_object", feed_record(F.col("body"))["is_object"])
+    """Non-blank lines plus ``is_object``: whether the line holds exactly one JSON object."""
+    parsed = _parsed_lines(lines)
+    return parsed.withColumn("is_object", is_json_object(F.col("body"), F.col("_parsed"))).drop("_parsed")
 
 
 def feed_key_kinds(lines: DataFrame) -> DataFrame:
