@@ -308,3 +308,16 @@ SELECT product_name, order_rows, revenue,
                 WHEN 'headset' THEN 'Headset' END AS near_listed_name
 FROM k
 """
+
+
+def channel_daily_revenue(feed_silver: DataFrame) -> DataFrame:
+    """Orders, revenue and distinct customers per (order_date, sales channel) of the feed.
+
+    The feed names a channel only on later files; earlier rows form the NULL
+    channel. NULL dates form their own rows.
+    """
+    return feed_silver.groupBy("order_date", "channel").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum("total_amount").alias("revenue"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )

@@ -353,6 +353,11 @@ def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_row_report(backfill_clean_orders(feed_bronze(spark, data_dir), keep_arrival=True))
 
 
+def channel_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders and revenue per sales channel of the cleaned feed orders."""
+    return reports.channel_daily_revenue(backfill_clean_orders(feed_bronze(spark, data_dir)))
+
+
 def unified_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily revenue table over batch silver and the cleaned feed orders."""
     ns = scratch_namespace(spark)

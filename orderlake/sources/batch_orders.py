@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import date_in_path
-from orderlake.schemas import LANDED_BATCH_SCHEMA, ORDER_COLUMNS
+from orderlake.schemas import BATCH_ORDER_SCHEMA, LANDED_BATCH_SCHEMA, ORDER_COLUMNS
+
+
+def typed_orders(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Order rows given in code, checked against the fixed non-null schema.
+
+    Spark refuses a NULL in a required column here, so the rows are
+    guaranteed complete; use it for small reference sets and samples.
+    """
+    return spark.createDataFrame(rows, BATCH_ORDER_SCHEMA, verifySchema=True)
 
 
 def read_landed_batch(spark: SparkSession, path: str) -> DataFrame:

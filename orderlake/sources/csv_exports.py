@@ -9,10 +9,11 @@ removing copies of the same (file, line).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import CSV_HEADER, ORDER_COLUMNS
+from orderlake.sources.landed_lines import read_landed_lines
 
 # One CSV field: quoted (quotes doubled inside) or unquoted without quotes.
 # Possessive quantifiers keep the regex engine from backtracking on long fields.
@@ -115,3 +116,13 @@ def loaded_csv_orders(parsed: DataFrame) -> DataFrame:
 def bad_csv_lines(parsed: DataFrame) -> DataFrame:
     """Lines that do not load, unchanged, with the first reason found."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def read_csv_export_lines(spark: SparkSession, path: str, relative_to: str) -> DataFrame:
+    """Physical lines of the CSV export files under ``path``, numbered per file.
+
+    Lines are split on line feeds only, so a carriage return stays on its
+    line for :func:`parse_csv_lines` to remove, as it does for lines taken
+    from a table.
+    """
+    return read_landed_lines(spark, path, relative_to, text_column="line").select("file_name", "line_no", "line")

@@ -19,6 +19,7 @@ from orderlake.functions.json_values import (
     typed_feed_columns,
 )
 from orderlake.schemas import FEED_FIELDS
+from orderlake.sources.landed_lines import read_landed_lines
 
 LINE_COLUMNS = ("file_name", "arrived_at", "line_no", "body")
 
@@ -40,38 +41,6 @@ def read_feed_line_table(spark: SparkSession, path: str) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
-def _path_without_scheme(path: str) -> str:
-    root = path.rstrip("/")
-    if "://" in root:
-        rest = root.split("://", 1)[1]
-        root = rest[rest.index("/"):] if "/" in rest else ""
-    elif root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
-
-
-def _split_files(files: DataFrame, relative_to: str) -> DataFrame:
-    root = _path_without_scheme(relative_to).replace("'", "\\'") + "/"
-    file_name = F.expr(
-        f"substring(_metadata.file_path, instr(_metadata.file_path, '{root}') + {len(root)})"
-    )
-    text = F.col("value")
-    parts = F.split(text, "\n", -1)
-    n_lines = F.when(text == "", F.lit(0)).otherwise(
-        F.size(parts) - F.when(text.endswith("\n"), F.lit(1)).otherwise(F.lit(0))
-    )
-    per_file = files.select(
-        file_name.alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.slice(parts, F.lit(1), n_lines).alias("_lines"),
-    )
-    return per_file.select(
-        "file_name",
-        "arrived_at",
-        F.posexplode("_lines").alias("_pos", "body"),
-    ).select("file_name", "arrived_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "body")
-
-
 def read_landed_feed(
     spark: SparkSession,
     path: str,
@@ -89,14 +58,12 @@ def read_landed_feed(
     a file whose modification time is more than ``max_file_age`` older than
     the newest file seen is ignored (Spark's default is seven days).
     """
-    reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("wholetext", "true")
+    options = {}
     if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     if stream and max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
-    files = reader.load(path).select("value", "_metadata")
-    return _split_files(files, relative_to)
+        options["maxFileAge"] = max_file_age
+    return read_landed_lines(spark, path, relative_to, stream=stream, options=options)
 
 
 def _parsed_lines(lines: DataFrame, fields=FEED_FIELDS) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
-from orderlake.sources.csv_exports import bad_csv_lines, loaded_csv_orders, parse_csv_lines
+from orderlake.sources.batch_orders import typed_orders
+from orderlake.sources.csv_exports import bad_csv_lines, loaded_csv_orders, parse_csv_lines, read_csv_export_lines
 from orderlake.schemas import CSV_HEADER
 
 F1 = "exports/orders_20250101_000.csv"
@@ -14,7 +18,7 @@ F2 = "exports/orders_20250102_000.csv"
 
 # Made-up export lines covering the defects the loader must handle.
 LINES = [
-    (F1, 1, "﻿" + CSV_HEADER),
+    (F1, 1, "\ufeff" + CSV_HEADER),
     (F1, 2, "1,C1,Mouse,2,27.99,2025-01-06 09:31:36"),
     (F1, 3, '2,C2,"Printer Ink, Black",1,25.99,2025-01-06 08:32:07'),
     (F1, 4, '3,C3,"Say ""hi"" mug",1,5.00,2025-01-06 08:00:00'),
@@ -78,7 +82,26 @@ def test_loaded_plus_bad_is_every_data_line(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/odd/order_csv_lines.parquet")
     parsed = parse_csv_lines(lines)
     distinct = lines.dropDuplicates(["file_name", "line_no"])
-    text = F.regexp_replace(F.regexp_replace("line", "^﻿", ""), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace("line", "^\ufeff", ""), "\r$", "")
     data_lines = distinct.where((F.col("line_no") != 1) & (text != "") & (text != CSV_HEADER)).count()
     assert loaded_csv_orders(parsed).count() + bad_csv_lines(parsed).count() == data_lines
     assert parsed.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
+
+
+def test_export_files_read_as_the_same_lines(spark, work_dir):
+    folder = f"{work_dir}/exports"
+    os.makedirs(folder)
+    with open(f"{folder}/orders_20250101_000.csv", "w", encoding="utf-8", newline="") as fh:
+        for _, _, line in [row for row in LINES if row[0] == F1]:
+            fh.write(line + "\n")
+    from_files = read_csv_export_lines(spark, folder, work_dir)
+    rows = {(r.file_name, r.line_no): r.line for r in from_files.collect()}
+    assert rows == {("exports/orders_20250101_000.csv", n): line for f, n, line in LINES if f == F1}
+    loaded = loaded_csv_orders(parse_csv_lines(from_files)).count()
+    assert loaded == 5
+
+
+def test_typed_rows_refuse_null(spark):
+    with pytest.raises(Exception):
+        typed_orders(spark, [(None, "C1", "Laptop", 1, 1.0, dt.datetime(2025, 1, 1))]).collect()
+    assert typed_orders(spark, [(1, "C1", "Laptop", 1, 1.0, dt.datetime(2025, 1, 1))]).count() == 1
