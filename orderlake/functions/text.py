@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 # White space stripped from both ends of a name: Unicode white space
 # (no-break space included) and the zero-width space.
-EDGE_SPACE_REGEX = "^[\\s​]+|[\\s​]+$"
+EDGE_SPACE_REGEX = "^[\\s\u200b]+|[\\s\u200b]+$"
 
 
 def normalize_name_text(name: str | None) -> str | None:

@@ -1,8 +1,9 @@
 """Daily batch load: replace one landing day's slice of bronze.
 
 Bronze is a folder partitioned by ``load_date``. Loading day D checks D's
-rows, then overwrites only the ``load_date=D`` partition, so a day can be
-re-run without touching the others and loading it twice leaves one copy.
+rows, then appends them as a new run of the ``load_date=D`` slice, which
+replaces the day's previous run for every reader; other days are untouched
+and loading a day twice leaves one copy.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.quality import QualityCheckError, bronze_checks, evaluate_checks
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources.batch_orders import landing_day
-from orderlake.tables import overwrite_partitions
+from orderlake.tables import append_slices, current_slices
 
 DAILY_BRONZE_COLUMNS = ORDER_COLUMNS + ("source_file", "load_date", "ingestion_timestamp")
 
@@ -44,7 +45,6 @@ def load_landing_day(
         F.lit(day).cast("date").alias("load_date"),
         stamp.alias("ingestion_timestamp"),
     )
-    overwrite_partitions(slice_rows, path, ["load_date"])
-    spark = landed.sparkSession
-    stored = spark.read.parquet(path)
-    return stored.where(F.col("load_date") == F.lit(day).cast("date")).select(*DAILY_BRONZE_COLUMNS)
+    append_slices(slice_rows, path, ["load_date"])
+    current = current_slices(landed.sparkSession, path, ["load_date"])
+    return current.where(F.col("load_date") == F.lit(day).cast("date")).select(*DAILY_BRONZE_COLUMNS)

@@ -115,22 +115,22 @@ def required_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.required_column_nulls(read_batch_orders(spark, table_path(data_dir, "order_batch")))
 
 
-def write_silver_by_date(silver: DataFrame, path: str) -> DataFrame:
-    """Write silver into ``path`` with one folder per order date, replacing its content.
+def write_silver_by_date(silver: DataFrame, ns: Namespace, name: str = "silver_orders_by_date") -> DataFrame:
+    """Publish silver as a table stored with one folder per order date.
 
     Rows with a NULL date get their own folder and read back with a NULL
-    date. Returns the rows read back from the folder.
+    date. Each write is a new version of the table, so writing the same input
+    again leaves the same rows. Returns the rows read back from the table.
     """
-    silver.write.mode("overwrite").partitionBy("order_date").parquet(path)
     spark = silver.sparkSession
-    return spark.read.schema(silver.schema).parquet(path).select(*silver.columns)
+    published = publish_table(spark, silver, ns, name, partition_by=["order_date"], properties={"quality": "silver"})
+    return published.select(*silver.columns)
 
 
 def silver_date_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows written partitioned by order date and read back."""
     silver = to_silver(read_batch_orders(spark, table_path(data_dir, "order_batch")), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    folder = f"{shared_work_dir(spark)}/{unique_name('silver_by_date')}"
-    return write_silver_by_date(silver, folder)
+    return write_silver_by_date(silver, scratch_namespace(spark))
 
 
 def gold_totals_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ the view at it, so a failed write or a failed check leaves the previous
 version readable. Old versions are kept, like a table's history; removing
 them is a retention decision for the operator, not for a job.
 
+Tables replaced one slice at a time (a load day, a block of order ids) are
+appended to as new runs of the slices they touch; readers see the latest run
+of each slice. Nothing is ever deleted.
+
 Streaming tables are file-sink folders with their own commit log; their view
 reads only committed files.
 """
@@ -17,6 +21,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -152,15 +157,61 @@ def publish_table(
     return commit_table(spark, staged, comment, properties)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
+# Partition column holding the run that wrote a slice; the latest run is current.
+SLICE_RUN = "slice_run"
+
+
+def append_slices(df: DataFrame, path: str, slice_columns: list[str]) -> None:
+    """Write ``df`` as a new run of each slice it has rows for.
 
-    Other partitions keep their files. A partition is swapped whole, so
-    rerunning the same write leaves the same rows.
+    A slice is one value of ``slice_columns`` (a load date, an id block).
+    Nothing is deleted: readers see only the latest run of each slice (see
+    :func:`current_slices`), so replacing a slice is one append and writing
+    the same rows again leaves the same current rows. Runs are numbered by
+    time, which assumes one writer per table at a time.
     """
+    run = time.time_ns()
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        df.withColumn(SLICE_RUN, F.lit(run))
+        .write.mode("append")
+        .partitionBy(*slice_columns, SLICE_RUN)
         .parquet(path)
     )
+
+
+def _slice_view_sql(path: str, slice_columns: list[str], columns: list[str]) -> str:
+    keys = ", ".join(f"`{c}`" for c in slice_columns)
+    on = " AND ".join([f"t.`{c}` <=> l.`{c}`" for c in slice_columns] + [f"t.`{SLICE_RUN}` = l.`_latest`"])
+    cols = ", ".join(f"t.`{c}`" for c in columns)
+    return (
+        f"SELECT {cols} FROM parquet.`{path}` t LEFT SEMI JOIN "
+        f"(SELECT {keys}, max(`{SLICE_RUN}`) AS `_latest` FROM parquet.`{path}` GROUP BY {keys}) l ON {on}"
+    )
+
+
+def current_slices(spark: SparkSession, path: str, slice_columns: list[str]) -> DataFrame:
+    """The rows of the latest run of every slice under ``path``."""
+    stored = spark.read.parquet(path)
+    columns = [c for c in stored.columns if c != SLICE_RUN]
+    return spark.sql(_slice_view_sql(path, slice_columns, columns))
+
+
+def point_slice_view(
+    spark: SparkSession,
+    ns: Namespace,
+    name: str,
+    path: str,
+    slice_columns: list[str],
+    columns: list[str],
+    comment: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Create or replace a catalog view over the current slices of ``path``."""
+    ddl = f"CREATE OR REPLACE VIEW {ns.table(name)}"
+    if comment:
+        ddl += f" COMMENT '{_quote(comment)}'"
+    if properties:
+        props = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in properties.items())
+        ddl += f" TBLPROPERTIES ({props})"
+    spark.sql(ddl + " AS " + _slice_view_sql(path, slice_columns, columns))
+    return spark.table(ns.table(name))

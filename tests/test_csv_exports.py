@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from orderlake.sources.batch_orders import typed_orders

@@ -18,7 +18,7 @@ from orderlake.plans import jobs
 from orderlake.plans.daily_load import load_landing_day
 from orderlake.schemas import LANDED_BATCH_SCHEMA
 from orderlake.sources.batch_orders import read_landed_batch
-from orderlake.tables import Namespace, SchemaMismatchError, publish_table
+from orderlake.tables import Namespace, SchemaMismatchError, current_slices, publish_table
 
 
 def _ns(spark, prefix):
@@ -108,11 +108,11 @@ def test_upsert_laws_and_brute_force(spark, data_root):
     assert spark.table(ns_all.table(CURRENT_ORDERS_TABLE + "_quarantine")).count() == landed.where("order_id IS NULL").count()
 
 
-def test_partitioned_silver_round_trip(spark, data_root, work_dir):
+def test_partitioned_silver_round_trip(spark, data_root):
     silver = jobs.to_silver(jobs.read_batch_orders(spark, jobs.table_path(f"{data_root}/odd", "order_batch")), dt.datetime(2026, 1, 1))
-    path = f"{work_dir}/silver_by_date"
-    jobs.write_silver_by_date(silver, path)
-    back = jobs.write_silver_by_date(silver, path)
+    ns = _ns(spark, "by_date")
+    jobs.write_silver_by_date(silver, ns)
+    back = jobs.write_silver_by_date(silver, ns)
     assert back.count() == silver.count()
     assert back.where("order_date IS NULL").count() == silver.where("order_date IS NULL").count() > 0
     assert back.exceptAll(silver).count() == 0
@@ -127,7 +127,7 @@ def test_daily_load_replaces_only_its_day(spark, data_root, work_dir):
     second = load_landing_day(landed, days[1], path, raise_on_failure=False)
     n_second = second.count()
     load_landing_day(landed, days[1], path, raise_on_failure=False)
-    stored = spark.read.parquet(path)
+    stored = current_slices(spark, path, ["load_date"])
     assert stored.count() == n_first + n_second
     assert n_first == landed.where(F.col("source_file").contains(f"dt={days[0]}/")).count()
 
