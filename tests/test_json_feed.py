@@ -152,3 +152,34 @@ def test_blank_lines_are_not_bronze_rows(spark, data_root):
     lines = read_feed_line_table(spark, f"{data_root}/sf0.01/order_json_lines.parquet")
     blank = lines.where(F.col("body").rlike(r"^\s*$")).count()
     assert bronze_from_lines(lines).count() == lines.count() - blank
+
+
+def _python_kind(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "object" if isinstance(v, dict) else "array"
+
+
+def test_field_profile_matches_python_json_on_odd_feed(spark, data_root):
+    lines = read_feed_line_table(spark, f"{data_root}/odd/order_json_lines.parquet")
+    expected: dict[tuple[str, str], int] = {}
+    for row in lines.collect():
+        try:
+            obj = json.loads(row.body)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or not row.body.strip().endswith("}"):
+            continue
+        for key, value in obj.items():
+            k = (key, _python_kind(value))
+            expected[k] = expected.get(k, 0) + 1
+    got = {(r.field_name, r.value_kind): r.line_count for r in json_field_profile(feed_key_kinds(lines)).collect()}
+    assert got == expected

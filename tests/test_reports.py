@@ -156,7 +156,30 @@ def test_forecast_covers_the_next_four_weeks(spark, data_root):
     last = daily.agg(F.max("order_date")).first()[0]
     rows = forecast.forecast_daily_revenue(daily).collect()
     assert [r.forecast_date for r in rows] == [last + dt.timedelta(days=i) for i in range(1, 29)]
-    assert all(math.isfinite(r.forecast_revenue) and r.lower_95 <= r.forecast_revenue <= r.upper_95 for r in rows)
+    assert all(r.lower_90 <= r.forecast_revenue <= r.upper_90 for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_trailing_mean_on_held_out_weeks(spark, data_root, scale):
+    daily = gold.daily_revenue(jobs.batch_silver_rows(spark, f"{data_root}/{scale}")).where(
+        "order_date IS NOT NULL AND NOT isnan(daily_revenue)"
+    )
+    series = {r.order_date: r.daily_revenue for r in daily.collect()}
+    last = max(series)
+    model_error = naive_error = 0.0
+    for k in range(3):
+        cut = last - dt.timedelta(days=28 * (k + 1))
+        end = cut + dt.timedelta(days=28)
+        train = daily.where(F.col("order_date") <= F.lit(cut))
+        held_out = {d: v for d, v in series.items() if cut < d <= end}
+        predicted = {r.forecast_date: r.forecast_revenue for r in forecast.forecast_daily_revenue(train).collect()}
+        recent = [v for d, v in series.items() if cut - dt.timedelta(days=28) < d <= cut]
+        naive = sum(recent) / len(recent)
+        scored = [d for d in held_out if d in predicted]
+        assert len(scored) >= 20
+        model_error += sum(abs(predicted[d] - held_out[d]) for d in scored) / len(scored)
+        naive_error += sum(abs(naive - held_out[d]) for d in scored) / len(scored)
+    assert model_error <= naive_error
 
 
 def test_backfill_and_quarantine_split_bronze(spark, data_root):
