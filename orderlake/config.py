@@ -18,17 +18,19 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "orderlake", master: str | None = None, **conf: str) -> SparkSession:
+def build_session(
+    app_name: str = "orderlake", master: str | None = None, conf: dict[str, str] | None = None
+) -> SparkSession:
     """Create or get a session with :data:`SESSION_DEFAULTS` plus ``conf``.
 
-    ``conf`` keys use underscores for dots, e.g.
-    ``spark_sql_shuffle_partitions="400"``.
+    Set ``spark.checkpoint.dir`` to a folder every executor shares; jobs keep
+    their tables and stream checkpoints below it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(SESSION_DEFAULTS)
-    settings.update({k.replace("_", "."): str(v) for k, v in conf.items()})
+    settings.update({k: str(v) for k, v in (conf or {}).items()})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
