@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.schemas import ORDER_COLUMNS, STREAM_DROP_RULES
@@ -61,12 +61,6 @@ def require(table: str, results: dict[str, int]) -> None:
         raise QualityCheckError(table, failures)
 
 
-def checks_report(spark: SparkSession, results: dict[str, int]) -> DataFrame:
-    """Check results as rows of (check_name, violations, passed)."""
-    rows = [(name, int(n), n == 0) for name, n in results.items()]
-    return spark.createDataFrame(rows, "check_name string, violations bigint, passed boolean")
-
-
 def batch_quality_checks(silver: DataFrame) -> DataFrame:
     """Bronze and silver checks of the batch path over silver rows, in one pass.
 
@@ -164,3 +158,37 @@ def dropped_rows(bronze: DataFrame, rules=STREAM_DROP_RULES) -> DataFrame:
     """Bronze rows that break at least one rule, with the list of rules broken."""
     flagged = bronze.withColumn("failed_rules", failed_rules(rules))
     return flagged.where(F.size("failed_rules") > 0)
+
+
+QUALITY_CHECKS_SQL = """
+WITH c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE order_id IS NULL) AS null_ids,
+         count(*) FILTER (WHERE quantity * unit_price < 0) AS negative
+  FROM order_batch
+)
+SELECT 'bronze_not_empty' AS check_name, CAST(CASE WHEN n = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       n > 0 AS passed FROM c
+UNION ALL SELECT 'bronze_order_id_not_null', CAST(null_ids AS BIGINT), null_ids = 0 FROM c
+UNION ALL SELECT 'silver_amount_not_negative', CAST(negative AS BIGINT), negative = 0 FROM c
+"""
+
+REQUIRED_COLUMN_NULLS_SQL = """
+WITH c AS (
+  SELECT count(*) AS total,
+         count(*) FILTER (WHERE order_id IS NULL) AS order_id,
+         count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+         count(*) FILTER (WHERE product_name IS NULL) AS product_name,
+         count(*) FILTER (WHERE quantity IS NULL) AS quantity,
+         count(*) FILTER (WHERE unit_price IS NULL) AS unit_price,
+         count(*) FILTER (WHERE order_timestamp IS NULL) AS order_timestamp
+  FROM order_batch
+)
+SELECT column_name, CAST(null_rows AS BIGINT) AS null_rows, CAST(total AS BIGINT) AS total_rows,
+       null_rows = 0 AS conforms
+FROM c, (VALUES ('order_id'), ('customer_id'), ('product_name'), ('quantity'), ('unit_price'),
+                ('order_timestamp')) AS k(column_name),
+     LATERAL (SELECT CASE column_name WHEN 'order_id' THEN c.order_id WHEN 'customer_id' THEN c.customer_id
+                  WHEN 'product_name' THEN c.product_name WHEN 'quantity' THEN c.quantity
+                  WHEN 'unit_price' THEN c.unit_price ELSE c.order_timestamp END AS null_rows)
+"""

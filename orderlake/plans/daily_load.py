@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.quality import QualityCheckError, bronze_checks, evaluate_checks
+from orderlake.operators.quality import bronze_checks, evaluate_checks, require
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources.batch_orders import landing_day
 from orderlake.tables import append_slices, current_slices
@@ -35,9 +35,8 @@ def load_landing_day(
     """
     rows = landing_day(landed, day)
     results = evaluate_checks(rows, bronze_checks())
-    failures = [(k, v) for k, v in results.items() if v != 0]
-    if failures and raise_on_failure:
-        raise QualityCheckError(f"bronze load_date={day}", failures)
+    if raise_on_failure:
+        require(f"bronze load_date={day}", results)
     stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     slice_rows = rows.select(
         *ORDER_COLUMNS,

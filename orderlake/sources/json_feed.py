@@ -88,7 +88,8 @@ def bronze_from_lines(lines: DataFrame, fields=FEED_FIELDS, with_object_flag: bo
 def corrupt_feed_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that do not hold exactly one JSON object, unchanged."""
     parsed = _parsed_lines(lines)
-    return parsed.where(~is_json_object(F.col("body"), F.col("_parsed"))).select(*LINE_COLUMNS)
+    corrupt = parsed.where(~is_json_object(F.col("body"), F.col("_parsed")))
+    return corrupt.select("file_name", "line_no", "arrived_at", "body")
 
 
 def with_object_flag(lines: DataFrame) -> DataFrame:

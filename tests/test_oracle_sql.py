@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderlake.operators import audit, duplicates, gold, reports
+from orderlake.operators import audit, duplicates, gold, quality, reports
 from orderlake.plans import jobs
 from tests.compare import assert_same_rows, duck_rows
 
@@ -27,6 +27,8 @@ CASES = [
     ("duplicate_order_ids", duplicates.DUPLICATE_ORDER_IDS_SQL, ["order_id"]),
     ("exact_duplicate_rows", duplicates.EXACT_DUPLICATE_ROWS_SQL, None),
     ("batch_file_audit", audit.BATCH_FILE_AUDIT_SQL, ["source_file"]),
+    ("quality_checks", quality.QUALITY_CHECKS_SQL, ["check_name"]),
+    ("required_column_nulls", quality.REQUIRED_COLUMN_NULLS_SQL, ["column_name"]),
 ]
 
 
