@@ -1,9 +1,10 @@
 """The batch ETL run: bronze, silver, then the three gold tables.
 
-Each layer is written as a new table version, checked in one aggregation
-pass over the written rows, and published only when its checks pass. A
-failed check stops the run: later layers are not built and keep their
-previous content, and :class:`QualityCheckError` reports the violations.
+Each layer is written as a new table version, its checks are observed while
+the rows are written (no extra pass), and it is published only when its
+checks pass. A failed check stops the run: later layers are not built and
+keep their previous content, and :class:`QualityCheckError` reports the
+violations.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import gold
@@ -44,12 +45,6 @@ class LayerResult:
     checks: dict[str, int] = field(default_factory=dict)
 
 
-def _check_staged(staged: DataFrame, checks: list[Check]) -> tuple[int, dict[str, int]]:
-    """Row count and check violations of a written version, in one pass."""
-    row = staged.agg(F.count(F.lit(1)).alias("_rows"), *[c.violations.alias(c.name) for c in checks]).first()
-    return int(row["_rows"]), {c.name: int(row[c.name]) for c in checks}
-
-
 def build_layer(
     spark: SparkSession,
     df: DataFrame,
@@ -61,11 +56,19 @@ def build_layer(
     keep_schema: bool = False,
     partition_by: list[str] | None = None,
 ) -> LayerResult:
-    """Write ``df`` as a new version of ``name``, check it, publish it if it passes."""
-    staged: StagedTable = stage_table(spark, df, ns, name, partition_by=partition_by, keep_schema=keep_schema)
-    written = staged.read(spark)
-    rows, results = _check_staged(written, checks)
+    """Write ``df`` as a new version of ``name``, check it, publish it if it passes.
+
+    The row count and every check are observed while the version is written,
+    so checking costs no extra pass over the data.
+    """
+    observation = Observation(f"{name}_checks")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("_rows"), *[c.violations.alias(c.name) for c in checks])
+    staged: StagedTable = stage_table(spark, observed, ns, name, partition_by=partition_by, keep_schema=keep_schema)
+    metrics = observation.get
+    rows = int(metrics["_rows"])
+    results = {c.name: int(metrics[c.name]) for c in checks}
     passed = all(n == 0 for n in results.values())
+    written = staged.read(spark)
     if passed:
         written = commit_table(spark, staged, comment, {"quality": quality})
     return LayerResult(name, written, rows, passed, results)
