@@ -82,8 +82,3 @@ def date_in_path(path: str | Column, key: str = "dt") -> Column:
     """The date after ``key=`` in a file path, NULL if absent or not a real date."""
     found = F.regexp_extract(_col(path), key + r"=(\d{4}-\d{2}-\d{2})", 1)
     return F.when(found != "", found.try_cast("date"))
-
-
-def nan_safe_sum(c: str | Column) -> Column:
-    """Sum of non-NULL values; NaN if any value is NaN (Spark's own rule)."""
-    return F.sum(_col(c))
