@@ -288,7 +288,11 @@ def feed_bronze(spark: SparkSession, data_dir: str, with_object_flag: bool = Fal
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.json_schema_inference(feed_key_kinds(feed_lines(spark, data_dir)))
+    """Infer the feed's field types and save them beside a new stream checkpoint folder."""
+    inferred = audit.json_schema_inference(feed_key_kinds(feed_lines(spark, data_dir)))
+    path = f"{shared_work_dir(spark)}/{unique_name('feed_checkpoints')}/feed_schema"
+    inferred.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def json_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
