@@ -34,6 +34,7 @@ from orderlake.tables import Namespace, point_view, publish_table, stage_table,
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a landed table in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -155,74 +156,92 @@ def batch_daily_partition_load(spark: SparkSession, data_dir: str, day: str | No
 
 
 def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and units per day and product category, for category trends."""
     return reports.daily_category_revenue(batch_silver_rows(spark, data_dir))
 
 
 def hourly_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue, mean order value and distinct customers per UTC hour of day."""
     return reports.hourly_order_profile(batch_silver_rows(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue, mean order value and exact distinct customers per calendar month."""
     return reports.monthly_revenue(batch_silver_rows(spark, data_dir))
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue, units and mean unit price per raw product name, with its category."""
     return reports.product_summary(batch_silver_rows(spark, data_dir))
 
 
 def customer_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per customer and product category, for segment reporting."""
     return reports.customer_category_revenue(batch_silver_rows(spark, data_dir))
 
 
 def top_customers_by_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 customers with the highest historical spend, ranked."""
     return reports.top_customers_by_ltv(batch_silver_rows(spark, data_dir))
 
 
 def new_customers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers placing their first order each day, with the running total acquired."""
     return reports.new_customers_per_day(read_batch_orders(spark, table_path(data_dir, "order_batch")))
 
 
 def monthly_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and revenue of each first-order-month cohort in each later month."""
     return reports.monthly_cohort_revenue(batch_silver_rows(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with its trailing seven-day mean and running total."""
     return reports.daily_revenue_trend(batch_silver_rows(spark, data_dir))
 
 
 def negative_amount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose amount is below zero (the silver check's violations), with their file."""
     return reports.negative_amount_rows(batch_silver_rows(spark, data_dir))
 
 
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids found in more than one row, with row, version and file counts."""
     return duplicates.duplicate_order_ids(read_landed_batch(spark, table_path(data_dir, "order_batch")))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows repeated exactly in all six order columns, with copies and file counts."""
     return duplicates.exact_duplicate_rows(read_landed_batch(spark, table_path(data_dir, "order_batch")))
 
 
 def category_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names the exact category rule sends to Other, with volume and near matches."""
     return reports.category_mapping_coverage(batch_silver_rows(spark, data_dir))
 
 
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names equal up to case, edge white space or Unicode form, grouped."""
     return duplicates.product_name_variants(read_batch_orders(spark, table_path(data_dir, "order_batch")))
 
 
 def batch_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed batch file: rows, NULL ids, negative amounts and order-date span against its day."""
     return audit.batch_file_audit(batch_silver_rows(spark, data_dir))
 
 
 def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per day from a HyperLogLog sketch."""
     return approx.approx_daily_unique_customers(batch_silver_rows(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile order amount per category."""
     return approx.order_value_quantiles(batch_silver_rows(spark, data_dir))
 
 
 def ltv_distribution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated deciles and 99th percentile of customer lifetime value."""
     return approx.ltv_distribution_quantiles(batch_silver_rows(spark, data_dir))
 
 
@@ -280,10 +299,12 @@ def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines of the landed line table, one row per (file, line)."""
     return read_feed_line_table(spark, table_path(data_dir, "order_json_lines"))
 
 
 def feed_bronze(spark: SparkSession, data_dir: str, with_object_flag: bool = False) -> DataFrame:
+    """Bronze rows of the feed line table; ``with_object_flag`` adds ``is_object``."""
     return bronze_from_lines(feed_lines(spark, data_dir), with_object_flag=with_object_flag)
 
 
@@ -304,6 +325,7 @@ def json_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per top-level JSON key and value kind, to spot type drift and new fields."""
     return audit.json_field_profile(feed_key_kinds(feed_lines(spark, data_dir)))
 
 
@@ -322,6 +344,7 @@ def json_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop rule: bronze rows breaking it, with input and kept totals, in one pass."""
     return quality.rule_violation_counts(feed_bronze(spark, data_dir))
 
 
@@ -346,14 +369,17 @@ QUARANTINE_COLUMNS = (
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed JSON file: lines, corrupt lines, kept and dropped rows, order-date span."""
     return audit.landing_file_audit(audit.flag_feed_rows(feed_bronze(spark, data_dir, with_object_flag=True)))
 
 
 def stream_daily_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day of the feed: lines, corrupt lines, each rule's violations, kept rows."""
     return audit.stream_daily_quality_metrics(audit.flag_feed_rows(feed_bronze(spark, data_dir, with_object_flag=True)))
 
 
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept feed rows and revenue by arrival day and days between order and arrival."""
     return audit.late_row_report(backfill_clean_orders(feed_bronze(spark, data_dir), keep_arrival=True))
 
 
