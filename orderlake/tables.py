@@ -119,11 +119,16 @@ def stage_table(
 
     With ``keep_schema`` the new version must have the stored table's column
     names and types, or :class:`SchemaMismatchError` is raised before writing.
+    A partitioned version is first rebalanced on its partition columns, so
+    each partition is written by few tasks (few files) while adaptive
+    execution splits a partition holding a large share of the rows.
     """
     if keep_schema and table_exists(spark, ns, name):
         check_same_columns(spark.table(ns.table(name)).schema, df.schema, name)
     version = f"v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
     path = f"{ns.location(spark)}/{name}/{version}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
