@@ -14,47 +14,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def daily_revenue(silver: DataFrame) -> DataFrame:
+def daily_revenue(silver: DataFrame, sort: bool = True) -> DataFrame:
     """Per order_date: order rows with an id, revenue, mean amount, distinct customers.
 
-    NULL dates form one row; rows come back by date, NULL first.
+    NULL dates form one row; with ``sort`` rows come back by date, NULL first.
+    Stored tables keep no row order, so writers pass ``sort=False`` and save
+    the range shuffle.
     """
-    return (
-        silver.groupBy("order_date")
-        .agg(
-            F.count("order_id").alias("total_orders"),
-            F.sum("total_amount").alias("daily_revenue"),
-            F.avg("total_amount").alias("avg_order_value"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-        )
-        .orderBy(F.col("order_date").asc_nulls_first())
+    out = silver.groupBy("order_date").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum("total_amount").alias("daily_revenue"),
+        F.avg("total_amount").alias("avg_order_value"),
+        F.count_distinct("customer_id").alias("unique_customers"),
     )
+    return out.orderBy(F.col("order_date").asc_nulls_first()) if sort else out
 
 
-def category_summary(silver: DataFrame) -> DataFrame:
+def category_summary(silver: DataFrame, sort: bool = True) -> DataFrame:
     """Per product category: orders, revenue, units (64-bit) and unweighted mean price.
 
-    Rows come back by revenue, highest first, NULL last.
+    With ``sort`` rows come back by revenue, highest first, NULL last.
     """
-    return (
-        silver.groupBy("product_category")
-        .agg(
-            F.count("order_id").alias("total_orders"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.sum(F.col("quantity").cast("bigint")).alias("total_units_sold"),
-            F.avg("unit_price").alias("avg_unit_price"),
-        )
-        .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product_category"))
+    out = silver.groupBy("product_category").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.sum(F.col("quantity").cast("bigint")).alias("total_units_sold"),
+        F.avg("unit_price").alias("avg_unit_price"),
     )
+    return out.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product_category")) if sort else out
 
 
-def customer_ltv(silver: DataFrame) -> DataFrame:
+def customer_ltv(silver: DataFrame, sort: bool = True) -> DataFrame:
     """Per customer: orders, historical spend, first and last order date, spend per order.
 
     A historical sum, not a forecast. Spend per order is NULL when the
-    customer has no order with an id. Rows come back by spend, highest first.
+    customer has no order with an id. With ``sort`` rows come back by spend,
+    highest first.
     """
-    return (
+    out = (
         silver.groupBy("customer_id")
         .agg(
             F.count("order_id").alias("total_orders"),
@@ -63,8 +60,8 @@ def customer_ltv(silver: DataFrame) -> DataFrame:
             F.max("order_date").alias("last_order_date"),
         )
         .withColumn("avg_order_value", F.try_divide(F.col("lifetime_value"), F.col("total_orders")))
-        .orderBy(F.col("lifetime_value").desc_nulls_last(), F.col("customer_id"))
     )
+    return out.orderBy(F.col("lifetime_value").desc_nulls_last(), F.col("customer_id")) if sort else out
 
 
 def totals(df: DataFrame, source: str, orders_col: str | None, revenue_col: str, rows_are_orders: bool = False) -> DataFrame:
@@ -85,9 +82,9 @@ def totals_consistency(silver: DataFrame) -> DataFrame:
     """
     parts = [
         totals(silver, "silver_orders", None, "total_amount", rows_are_orders=True),
-        totals(daily_revenue(silver), "gold_daily_revenue", "total_orders", "daily_revenue"),
-        totals(category_summary(silver), "gold_category_summary", "total_orders", "total_revenue"),
-        totals(customer_ltv(silver), "gold_customer_ltv", "total_orders", "lifetime_value"),
+        totals(daily_revenue(silver, sort=False), "gold_daily_revenue", "total_orders", "daily_revenue"),
+        totals(category_summary(silver, sort=False), "gold_category_summary", "total_orders", "total_revenue"),
+        totals(customer_ltv(silver, sort=False), "gold_customer_ltv", "total_orders", "lifetime_value"),
     ]
     out = parts[0]
     for p in parts[1:]:

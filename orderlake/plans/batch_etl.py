@@ -106,7 +106,7 @@ def publish_gold(spark: SparkSession, silver: DataFrame, ns: Namespace, only: st
     for name, build, comment in GOLD_TABLES:
         if only and name != only:
             continue
-        out.append(build_layer(spark, build(silver), ns, name, [], comment, "gold", keep_schema=True))
+        out.append(build_layer(spark, build(silver, sort=False), ns, name, [], comment, "gold", keep_schema=True))
     return out
 
 
@@ -135,14 +135,14 @@ def run_batch(
         silver_df = to_silver(bronze.table, stamp)
         rows.append((SILVER_TABLE, bronze.row_count, False))
         for name, build, _ in GOLD_TABLES:
-            rows.append((name, build(silver_df).count(), False))
+            rows.append((name, build(silver_df, sort=False).count(), False))
     else:
         silver = build_silver(spark, bronze.table, ns, stamp, raise_on_failure=False)
         rows.append((SILVER_TABLE, silver.row_count, silver.published))
         if not silver.published:
             failure = QualityCheckError(SILVER_TABLE, _failures(silver))
             for name, build, _ in GOLD_TABLES:
-                rows.append((name, build(silver.table).count(), False))
+                rows.append((name, build(silver.table, sort=False).count(), False))
         else:
             for result in publish_gold(spark, silver.table, ns):
                 rows.append((result.name, result.row_count, result.published))
