@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.schemas import STREAM_GOLD_TABLE
 from orderlake.streaming.pipeline import FeedPipeline
-from orderlake.tables import Namespace
+from orderlake.tables import Namespace, table_exists
+
+# Columns of the daily gold table.
+GOLD_DAILY_SCHEMA = (
+    "order_date date, total_orders bigint, daily_revenue double, avg_order_value double, unique_customers bigint"
+)
 
 
 def run_incremental(
@@ -21,10 +26,13 @@ def run_incremental(
     """Process the feed files landed since the last run into ``catalog.schema``, then stop.
 
     Bronze and silver are appended, gold is brought up to date, and the
-    daily gold table is returned. A run with no new file changes nothing.
+    daily gold table is returned (empty while nothing has landed). A run with
+    no new file changes nothing.
     """
     ns = Namespace(catalog, schema)
     pipeline = FeedPipeline(spark, landing_path, landing_root, ns, checkpoint_root=checkpoint_root)
     pipeline.save_inferred_schema()
     pipeline.refresh(outputs)
+    if not table_exists(spark, ns, STREAM_GOLD_TABLE):
+        return spark.createDataFrame([], GOLD_DAILY_SCHEMA)
     return pipeline.table(STREAM_GOLD_TABLE)
