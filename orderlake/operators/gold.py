@@ -64,7 +64,9 @@ def customer_ltv(silver: DataFrame, sort: bool = True) -> DataFrame:
     return out.orderBy(F.col("lifetime_value").desc_nulls_last(), F.col("customer_id")) if sort else out
 
 
-def totals(df: DataFrame, source: str, orders_col: str | None, revenue_col: str, rows_are_orders: bool = False) -> DataFrame:
+def totals(
+    df: DataFrame, source: str, orders_col: str | None, revenue_col: str, rows_are_orders: bool = False
+) -> DataFrame:
     """One row (source, total_orders, total_revenue) summing a table's measures."""
     orders = F.count("order_id") if rows_are_orders else F.sum(orders_col)
     return df.agg(

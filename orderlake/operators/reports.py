@@ -277,7 +277,8 @@ WITH s AS ({SILVER_ROWS_SQL}),
 d AS (SELECT order_date, CAST(sum(total_amount) AS DOUBLE) AS daily_revenue
       FROM s WHERE order_date IS NOT NULL GROUP BY order_date)
 SELECT order_date, daily_revenue,
-       sum(coalesce(daily_revenue, 0)) OVER (ORDER BY order_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0
+       sum(coalesce(daily_revenue, 0))
+         OVER (ORDER BY order_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0
          AS revenue_7d_avg,
        sum(daily_revenue) OVER (ORDER BY order_date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          AS cumulative_revenue
@@ -299,7 +300,9 @@ n AS (
      OR product_name NOT IN ('Laptop', 'Tablet', 'Monitor', 'Webcam', 'Mouse', 'Keyboard', 'Headset')
   GROUP BY product_name
 ), k AS (
-  SELECT *, lower(regexp_replace(product_name, '^[\\s\\x{{00A0}}\\x{{200B}}]+|[\\s\\x{{00A0}}\\x{{200B}}]+$', '', 'g')) AS key
+  SELECT *,
+         lower(regexp_replace(product_name,
+               '^[\\s\\x{{00A0}}\\x{{200B}}]+|[\\s\\x{{00A0}}\\x{{200B}}]+$', '', 'g')) AS key
   FROM n
 )
 SELECT product_name, order_rows, revenue,

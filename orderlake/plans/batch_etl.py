@@ -79,7 +79,11 @@ def _failures(result: LayerResult) -> list[tuple[str, int]]:
 
 
 def load_bronze(
-    spark: SparkSession, orders: DataFrame, ns: Namespace, as_of: dt.datetime | None = None, raise_on_failure: bool = True
+    spark: SparkSession,
+    orders: DataFrame,
+    ns: Namespace,
+    as_of: dt.datetime | None = None,
+    raise_on_failure: bool = True,
 ) -> LayerResult:
     """Bronze layer: order rows plus load stamp; fails when empty or any order_id is NULL."""
     result = build_layer(spark, to_bronze(orders, as_of), ns, BRONZE_TABLE, bronze_checks(), "Raw orders", "bronze")
@@ -89,7 +93,11 @@ def load_bronze(
 
 
 def build_silver(
-    spark: SparkSession, bronze: DataFrame, ns: Namespace, as_of: dt.datetime | None = None, raise_on_failure: bool = True
+    spark: SparkSession,
+    bronze: DataFrame,
+    ns: Namespace,
+    as_of: dt.datetime | None = None,
+    raise_on_failure: bool = True,
 ) -> LayerResult:
     """Silver layer: every bronze row enriched; fails when any amount is below zero."""
     result = build_layer(

@@ -61,7 +61,8 @@ def batch_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     and the loaded rows are returned for inspection.
     """
     ns = scratch_namespace(spark)
-    return load_bronze(spark, read_batch_orders(spark, table_path(data_dir, "order_batch")), ns, raise_on_failure=False).table
+    orders = read_batch_orders(spark, table_path(data_dir, "order_batch"))
+    return load_bronze(spark, orders, ns, raise_on_failure=False).table
 
 
 def batch_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,9 @@ def gold_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def batch_etl_run(spark: SparkSession, data_dir: str, catalog: str = "spark_catalog", schema: str | None = None) -> DataFrame:
+def batch_etl_run(
+    spark: SparkSession, data_dir: str, catalog: str = "spark_catalog", schema: str | None = None
+) -> DataFrame:
     """Run bronze, silver and gold into ``catalog.schema`` and report table sizes."""
     ns = Namespace(catalog, schema) if schema else scratch_namespace(spark)
     if schema:
@@ -130,7 +133,8 @@ def write_silver_by_date(silver: DataFrame, ns: Namespace, name: str = "silver_o
 
 def silver_date_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows written partitioned by order date and read back."""
-    silver = to_silver(read_batch_orders(spark, table_path(data_dir, "order_batch")), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    silver = to_silver(read_batch_orders(spark, table_path(data_dir, "order_batch")), run_time)
     return write_silver_by_date(silver, scratch_namespace(spark))
 
 
@@ -320,7 +324,11 @@ def json_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that are not one JSON object, written to a quarantine table."""
     ns = scratch_namespace(spark)
     return publish_table(
-        spark, corrupt_feed_lines(feed_lines(spark, data_dir)), ns, "feed_corrupt_lines", properties={"quality": "quarantine"}
+        spark,
+        corrupt_feed_lines(feed_lines(spark, data_dir)),
+        ns,
+        "feed_corrupt_lines",
+        properties={"quality": "quarantine"},
     )
 
 
@@ -339,7 +347,12 @@ def json_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     ns = scratch_namespace(spark)
     cleaned = backfill_clean_orders(feed_bronze(spark, data_dir))
     return publish_table(
-        spark, cleaned, ns, STREAM_SILVER_TABLE, comment="Cleaned orders with quality constraints", properties={"quality": "silver"}
+        spark,
+        cleaned,
+        ns,
+        STREAM_SILVER_TABLE,
+        comment="Cleaned orders with quality constraints",
+        properties={"quality": "silver"},
     )
 
 
@@ -393,5 +406,6 @@ def unified_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     ns = scratch_namespace(spark)
     batch = to_silver(read_batch_orders(spark, table_path(data_dir, "order_batch")))
     stream = backfill_clean_orders(feed_bronze(spark, data_dir))
-    return publish_table(spark, gold.unified_daily_revenue(batch, stream), ns, "gold_daily_revenue", properties={"quality": "gold"})
+    unified = gold.unified_daily_revenue(batch, stream)
+    return publish_table(spark, unified, ns, "gold_daily_revenue", properties={"quality": "gold"})
 
