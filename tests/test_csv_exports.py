@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +106,62 @@ def test_typed_rows_refuse_null(spark):
     with pytest.raises(Exception):
         typed_orders(spark, [(None, "C1", "Laptop", 1, 1.0, dt.datetime(2025, 1, 1))]).collect()
     assert typed_orders(spark, [(1, "C1", "Laptop", 1, 1.0, dt.datetime(2025, 1, 1))]).count() == 1
+
+
+def _python_reason(text: str):
+    """Reference reading of one export line with Python's csv module and explicit type rules."""
+    if text.count('"') % 2 == 1:
+        return "bad_quoting", None
+    try:
+        fields = next(csv.reader([text], strict=True))
+    except csv.Error:
+        return "bad_quoting", None
+    if len(fields) != 6:
+        return "field_count", None
+    oid, cust, prod, qty, price, ts = fields
+
+    def integer(v, bits):
+        if v == "":
+            return True, None
+        if not re.fullmatch(r"-?\d+", v) or not -(2 ** (bits - 1)) <= int(v) < 2 ** (bits - 1):
+            return False, None
+        return True, int(v)
+
+    ok, oid_v = integer(oid, 64)
+    if not ok:
+        return "bad_order_id", None
+    ok, qty_v = integer(qty, 32)
+    if not ok:
+        return "bad_quantity", None
+    if price != "" and not re.fullmatch(r"[+-]?\d+(\.\d+)?", price):
+        return "bad_price", None
+    ts_v = None
+    if ts != "":
+        try:
+            if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", ts):
+                raise ValueError(ts)
+            ts_v = dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return "bad_timestamp", None
+    price_v = float(price) if price != "" else None
+    return None, (oid_v, cust or None, prod or None, qty_v, price_v, ts_v)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parser_matches_python_csv(spark, data_root, scale):
+    lines = spark.read.parquet(f"{data_root}/{scale}/order_csv_lines.parquet").dropDuplicates(["file_name", "line_no"])
+    parsed = {(r.file_name, r.line_no): r for r in parse_csv_lines(lines).collect()}
+    checked = 0
+    for row in lines.collect():
+        text = row.line.removeprefix("\ufeff").removesuffix("\r")
+        key = (row.file_name, row.line_no)
+        if row.line_no == 1 or text == "" or text == CSV_HEADER:
+            assert key not in parsed
+            continue
+        reason, values = _python_reason(text)
+        got = parsed[key]
+        assert got.reason == reason, (row.line, got.reason, reason)
+        if values is not None:
+            assert (got.order_id, got.customer_id, got.product_name, got.quantity, got.unit_price, got.order_timestamp) == values
+        checked += 1
+    assert checked > 3000
