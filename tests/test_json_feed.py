@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import parse_feed_timestamp
 from orderlake.operators.audit import json_field_profile, json_schema_inference
+from orderlake.plans import jobs
 from orderlake.schemas import FEED_FIELDS
 from orderlake.sources.json_feed import bronze_from_lines, corrupt_feed_lines, feed_key_kinds, read_feed_line_table
 
@@ -183,3 +185,50 @@ def test_field_profile_matches_python_json_on_odd_feed(spark, data_root):
             expected[k] = expected.get(k, 0) + 1
     got = {(r.field_name, r.value_kind): r.line_count for r in json_field_profile(feed_key_kinds(lines)).collect()}
     assert got == expected
+
+
+CATEGORY_OF = {"Laptop": "Computing", "Tablet": "Computing", "Monitor": "Peripherals", "Webcam": "Peripherals",
+               "Mouse": "Accessories", "Keyboard": "Accessories", "Headset": "Accessories"}
+
+
+def _python_timestamp(text):
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?", text or "")
+    if not m:
+        return None
+    try:
+        base = dt.datetime.fromisoformat(f"{m.group(1)}T{m.group(2)}")
+    except ValueError:
+        return None
+    micros = int((m.group(3) or ".0")[1:7].ljust(6, "0"))
+    zone = m.group(4)
+    offset = dt.timedelta(0)
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        offset = sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+    return base.replace(microsecond=micros) - offset
+
+
+def test_cleaned_rows_match_python_on_odd_feed(spark, data_root):
+    lines = read_feed_line_table(spark, f"{data_root}/odd/order_json_lines.parquet")
+    bronze = bronze_from_lines(lines)
+    cleaned = {(r.file_name, r.line_no): r for r in jobs.backfill_clean_orders(bronze).collect()}
+    expected = 0
+    for b in bronze.collect():
+        keep = (
+            b.order_id is not None
+            and b.quantity is not None and b.quantity > 0
+            and b.unit_price is not None and (math.isnan(b.unit_price) or b.unit_price > 0)
+        )
+        key = (b.file_name, b.line_no)
+        assert (key in cleaned) == keep
+        if not keep:
+            continue
+        expected += 1
+        got = cleaned[key]
+        ts = _python_timestamp(b.order_timestamp)
+        assert got.order_timestamp == ts, b.order_timestamp
+        assert got.order_date == (ts.date() if ts else None)
+        amount = b.quantity * b.unit_price
+        assert (math.isnan(got.total_amount) and math.isnan(amount)) or got.total_amount == pytest.approx(amount)
+        assert got.product_category == CATEGORY_OF.get(b.product_name, "Other")
+    assert len(cleaned) == expected > 1000
