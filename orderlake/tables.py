@@ -164,6 +164,8 @@ def publish_table(
 
 # Partition column holding the run that wrote a slice; the latest run is current.
 SLICE_RUN = "slice_run"
+# Folder, inside a slice table, logging the runs whose write completed.
+RUN_LOG = "_runs"
 
 
 def append_slices(df: DataFrame, path: str, slice_columns: list[str]) -> None:
@@ -172,7 +174,9 @@ def append_slices(df: DataFrame, path: str, slice_columns: list[str]) -> None:
     A slice is one value of ``slice_columns`` (a load date, an id block).
     Nothing is deleted: readers see only the latest run of each slice (see
     :func:`current_slices`), so replacing a slice is one append and writing
-    the same rows again leaves the same current rows. Runs are numbered by
+    the same rows again leaves the same current rows. The run is logged only
+    after its write has committed, and readers ignore unlogged runs, so a
+    write that dies half-way never becomes visible. Runs are numbered by
     time, which assumes one writer per table at a time.
     """
     run = time.time_ns()
@@ -182,20 +186,26 @@ def append_slices(df: DataFrame, path: str, slice_columns: list[str]) -> None:
         .partitionBy(*slice_columns, SLICE_RUN)
         .parquet(path)
     )
+    spark = df.sparkSession
+    spark.createDataFrame([(run,)], f"{SLICE_RUN} bigint").write.mode("append").parquet(f"{path}/{RUN_LOG}")
 
 
 def _slice_view_sql(path: str, slice_columns: list[str], columns: list[str]) -> str:
     keys = ", ".join(f"`{c}`" for c in slice_columns)
     on = " AND ".join([f"t.`{c}` <=> l.`{c}`" for c in slice_columns] + [f"t.`{SLICE_RUN}` = l.`_latest`"])
     cols = ", ".join(f"t.`{c}`" for c in columns)
+    committed = (
+        f"(SELECT * FROM parquet.`{path}` "
+        f"WHERE `{SLICE_RUN}` IN (SELECT `{SLICE_RUN}` FROM parquet.`{path}/{RUN_LOG}`))"
+    )
     return (
-        f"SELECT {cols} FROM parquet.`{path}` t LEFT SEMI JOIN "
-        f"(SELECT {keys}, max(`{SLICE_RUN}`) AS `_latest` FROM parquet.`{path}` GROUP BY {keys}) l ON {on}"
+        f"SELECT {cols} FROM {committed} t LEFT SEMI JOIN "
+        f"(SELECT {keys}, max(`{SLICE_RUN}`) AS `_latest` FROM {committed} GROUP BY {keys}) l ON {on}"
     )
 
 
 def current_slices(spark: SparkSession, path: str, slice_columns: list[str]) -> DataFrame:
-    """The rows of the latest run of every slice under ``path``."""
+    """The rows of the latest committed run of every slice under ``path``."""
     stored = spark.read.parquet(path)
     columns = [c for c in stored.columns if c != SLICE_RUN]
     return spark.sql(_slice_view_sql(path, slice_columns, columns))

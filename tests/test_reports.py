@@ -18,7 +18,7 @@ from orderlake.plans import jobs
 from orderlake.plans.daily_load import load_landing_day
 from orderlake.schemas import LANDED_BATCH_SCHEMA
 from orderlake.sources.batch_orders import read_landed_batch
-from orderlake.tables import Namespace, SchemaMismatchError, current_slices, publish_table
+from orderlake.tables import SLICE_RUN, Namespace, SchemaMismatchError, append_slices, current_slices, publish_table
 
 
 def _ns(spark, prefix):
@@ -210,3 +210,15 @@ def test_day_filter_reaches_the_scan(spark, data_root):
     landed = read_landed_batch(spark, jobs.table_path(f"{data_root}/sf0.001", "order_batch"))
     plan = landed.where(F.col("source_file").contains("dt=2025-01-02/"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_file), StringContains(source_file,dt=2025-01-02/)]" in plan
+
+
+def test_unlogged_slice_run_stays_invisible(spark, work_dir):
+    path = f"{work_dir}/slices"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "day int, v string")
+    append_slices(first, path, ["day"])
+    # A later run of day 1 whose write died before it was logged.
+    half_written = spark.createDataFrame([(1, "partial")], "day int, v string").withColumn(SLICE_RUN, F.lit(2**62))
+    half_written.write.mode("append").partitionBy("day", SLICE_RUN).parquet(path)
+    assert sorted(tuple(r) for r in current_slices(spark, path, ["day"]).select("day", "v").collect()) == [(1, "a"), (2, "b")]
+    append_slices(spark.createDataFrame([(1, "new")], "day int, v string"), path, ["day"])
+    assert sorted(tuple(r) for r in current_slices(spark, path, ["day"]).select("day", "v").collect()) == [(1, "new"), (2, "b")]
