@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,15 +41,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs put their tables and stream checkpoints below it, so every executor
-    and a restarted driver see the same files.
+    and a restarted driver see the same files. A session running in local
+    mode without one gets a fresh temporary folder, since its driver and
+    executors share one machine; on a cluster the setting is required.
     """
-    folder = None
-    try:
-        folder = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        folder = None
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return folder.rstrip("/")
