@@ -232,3 +232,34 @@ def test_cleaned_rows_match_python_on_odd_feed(spark, data_root):
         assert (math.isnan(got.total_amount) and math.isnan(amount)) or got.total_amount == pytest.approx(amount)
         assert got.product_category == CATEGORY_OF.get(b.product_name, "Other")
     assert len(cleaned) == expected > 1000
+
+
+def _python_inferred(kinds: set[str]) -> str:
+    non_null = kinds - {"null"}
+    if not non_null:
+        return "string"
+    if non_null == {"integer"}:
+        return "bigint"
+    if non_null <= {"integer", "number"}:
+        return "double"
+    if non_null == {"boolean"}:
+        return "boolean"
+    return "string"
+
+
+def test_schema_inference_matches_python_on_odd_feed(spark, data_root):
+    lines = read_feed_line_table(spark, f"{data_root}/odd/order_json_lines.parquet")
+    kinds: dict[str, set[str]] = {}
+    counts: dict[str, int] = {}
+    for row in lines.collect():
+        try:
+            obj = json.loads(row.body)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or not row.body.strip().endswith("}"):
+            continue
+        for key, value in obj.items():
+            kinds.setdefault(key, set()).add(_python_kind(value))
+            counts[key] = counts.get(key, 0) + 1
+    got = {r.field_name: (r.inferred_type, r.lines_with_key) for r in json_schema_inference(feed_key_kinds(lines)).collect()}
+    assert got == {k: (_python_inferred(v), counts[k]) for k, v in kinds.items()}
