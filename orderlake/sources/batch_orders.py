@@ -13,7 +13,7 @@ def typed_orders(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Order rows given in code, checked against the fixed non-null schema.
 
     Spark refuses a NULL in a required column here, so the rows are
-    guaranteed complete; use it for small reference sets and samples.
+    guaranteed complete; use it for small fixed sets and samples.
     """
     return spark.createDataFrame(rows, BATCH_ORDER_SCHEMA, verifySchema=True)
 

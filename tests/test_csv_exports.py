@@ -109,7 +109,7 @@ def test_typed_rows_refuse_null(spark):
 
 
 def _python_reason(text: str):
-    """Reference reading of one export line with Python's csv module and explicit type rules."""
+    """Independent reading of one export line with Python's csv module and explicit type rules."""
     if text.count('"') % 2 == 1:
         return "bad_quoting", None
     try:

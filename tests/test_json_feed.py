@@ -102,7 +102,7 @@ def test_feed_timestamps(spark, text, expected):
 
 
 def _python_bronze(body: str):
-    """Reference reading of one line with Python's json module."""
+    """Independent reading of one line with Python's json module."""
     if body.strip() == "":
         return None
     try:
