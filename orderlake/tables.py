@@ -6,6 +6,9 @@ the view at it, so a failed write or a failed check leaves the previous
 version readable. Old versions are kept, like a table's history; removing
 them is a retention decision for the operator, not for a job.
 
+Every view definition is also logged in the namespace's folder, so
+:func:`restore_tables` brings the tables back in a new session.
+
 Tables replaced one slice at a time (a load day, a block of order ids) are
 appended to as new runs of the slices they touch; readers see the latest run
 of each slice. Nothing is ever deleted.
@@ -20,6 +23,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,6 +58,38 @@ class Namespace:
         return str(info["Location"]).rstrip("/")
 
 
+# Folder, inside a namespace's storage, logging every view definition, so a
+# new session (or a catalog that forgot its views) can restore the tables.
+CATALOG_LOG = "_catalog"
+
+
+def _define_view(spark: SparkSession, ns: Namespace, name: str, ddl: str) -> None:
+    """Run a view definition and append it to the namespace's catalog log."""
+    spark.sql(ddl)
+    entry = spark.createDataFrame(
+        [(name, ddl, time.time_ns())], "table_name string, definition string, defined_at bigint"
+    )
+    entry.write.mode("append").parquet(f"{ns.location(spark)}/{CATALOG_LOG}")
+
+
+def restore_tables(spark: SparkSession, ns: Namespace, location: str | None = None) -> list[str]:
+    """Re-create the namespace's tables from their latest logged definitions.
+
+    The session catalog may be in memory only; the versions and slices on
+    storage outlive it, and the log says which one each table shows.
+    Returns the restored table names.
+    """
+    root = ns.ensure(spark, location)
+    try:
+        log = spark.read.parquet(f"{root}/{CATALOG_LOG}")
+    except AnalysisException:
+        return []
+    latest = log.groupBy("table_name").agg(F.max_by("definition", "defined_at").alias("definition")).collect()
+    for row in latest:
+        spark.sql(row.definition)
+    return sorted(row.table_name for row in latest)
+
+
 def table_exists(spark: SparkSession, ns: Namespace, name: str) -> bool:
     return spark.catalog.tableExists(f"{ns.catalog}.{ns.schema}.{name}")
 
@@ -83,7 +119,7 @@ def point_view(
         props = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in properties.items())
         ddl += f" TBLPROPERTIES ({props})"
     ddl += f" AS SELECT {_select_list(schema)} FROM parquet.`{path}`"
-    spark.sql(ddl)
+    _define_view(spark, ns, name, ddl)
 
 
 def check_same_columns(stored: StructType, new: StructType, name: str) -> None:
@@ -228,5 +264,5 @@ def point_slice_view(
     if properties:
         props = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in properties.items())
         ddl += f" TBLPROPERTIES ({props})"
-    spark.sql(ddl + " AS " + _slice_view_sql(path, slice_columns, columns))
+    _define_view(spark, ns, name, ddl + " AS " + _slice_view_sql(path, slice_columns, columns))
     return spark.table(ns.table(name))

@@ -18,7 +18,15 @@ from orderlake.plans import jobs
 from orderlake.plans.daily_load import load_landing_day
 from orderlake.schemas import LANDED_BATCH_SCHEMA
 from orderlake.sources.batch_orders import read_landed_batch
-from orderlake.tables import SLICE_RUN, Namespace, SchemaMismatchError, append_slices, current_slices, publish_table
+from orderlake.tables import (
+    SLICE_RUN,
+    Namespace,
+    SchemaMismatchError,
+    append_slices,
+    current_slices,
+    publish_table,
+    restore_tables,
+)
 
 
 def _ns(spark, prefix):
@@ -222,3 +230,13 @@ def test_unlogged_slice_run_stays_invisible(spark, work_dir):
     assert sorted(tuple(r) for r in current_slices(spark, path, ["day"]).select("day", "v").collect()) == [(1, "a"), (2, "b")]
     append_slices(spark.createDataFrame([(1, "new")], "day int, v string"), path, ["day"])
     assert sorted(tuple(r) for r in current_slices(spark, path, ["day"]).select("day", "v").collect()) == [(1, "new"), (2, "b")]
+
+
+def test_tables_restore_in_a_fresh_catalog(spark):
+    ns = _ns(spark, "restore")
+    publish_table(spark, spark.createDataFrame([(1, "a")], "n bigint, s string"), ns, "t", comment="kept")
+    publish_table(spark, spark.createDataFrame([(2, "b")], "n bigint, s string"), ns, "t", comment="kept")
+    location = ns.location(spark)
+    spark.sql(f"DROP VIEW {ns.table('t')}")
+    assert restore_tables(spark, ns, location) == ["t"]
+    assert [tuple(r) for r in spark.table(ns.table("t")).collect()] == [(2, "b")]
