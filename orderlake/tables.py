@@ -73,10 +73,11 @@ def _define_view(spark: SparkSession, ns: Namespace, name: str, ddl: str) -> Non
 
 
 def restore_tables(spark: SparkSession, ns: Namespace, location: str | None = None) -> list[str]:
-    """Re-create the namespace's tables from their latest logged definitions.
+    """Re-create the namespace's missing tables from their latest logged definitions.
 
     The session catalog may be in memory only; the versions and slices on
-    storage outlive it, and the log says which one each table shows.
+    storage outlive it, and the log says which one each table shows. Tables
+    the catalog still knows are left as they are (one writer per table).
     Returns the restored table names.
     """
     root = ns.ensure(spark, location)
@@ -85,9 +86,12 @@ def restore_tables(spark: SparkSession, ns: Namespace, location: str | None = No
     except AnalysisException:
         return []
     latest = log.groupBy("table_name").agg(F.max_by("definition", "defined_at").alias("definition")).collect()
+    restored = []
     for row in latest:
-        spark.sql(row.definition)
-    return sorted(row.table_name for row in latest)
+        if not table_exists(spark, ns, row.table_name):
+            spark.sql(row.definition)
+            restored.append(row.table_name)
+    return sorted(restored)
 
 
 def table_exists(spark: SparkSession, ns: Namespace, name: str) -> bool:
