@@ -64,12 +64,15 @@ CATALOG_LOG = "_catalog"
 
 
 def _define_view(spark: SparkSession, ns: Namespace, name: str, ddl: str) -> None:
-    """Run a view definition and append it to the namespace's catalog log."""
+    """Run a view definition and add it to the namespace's catalog log.
+
+    Each entry is its own folder, so streams defining views at the same time
+    never share a write's temporary files.
+    """
     spark.sql(ddl)
-    entry = spark.createDataFrame(
-        [(name, ddl, time.time_ns())], "table_name string, definition string, defined_at bigint"
-    )
-    entry.write.mode("append").parquet(f"{ns.location(spark)}/{CATALOG_LOG}")
+    defined_at = time.time_ns()
+    entry = spark.createDataFrame([(name, ddl, defined_at)], "table_name string, definition string, defined_at bigint")
+    entry.write.mode("errorifexists").parquet(f"{ns.location(spark)}/{CATALOG_LOG}/{defined_at}_{uuid.uuid4().hex[:8]}")
 
 
 def restore_tables(spark: SparkSession, ns: Namespace, location: str | None = None) -> list[str]:
@@ -82,7 +85,7 @@ def restore_tables(spark: SparkSession, ns: Namespace, location: str | None = No
     """
     root = ns.ensure(spark, location)
     try:
-        log = spark.read.parquet(f"{root}/{CATALOG_LOG}")
+        log = spark.read.parquet(f"{root}/{CATALOG_LOG}/*")
     except AnalysisException:
         return []
     latest = log.groupBy("table_name").agg(F.max_by("definition", "defined_at").alias("definition")).collect()
