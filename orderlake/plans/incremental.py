@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.schemas import STREAM_GOLD_TABLE
-from orderlake.streaming.pipeline import FeedPipeline
+from orderlake.streaming.feed import FeedPipeline
 from orderlake.tables import Namespace, table_exists
 
 # Columns of the daily gold table.
