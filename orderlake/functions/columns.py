@@ -31,6 +31,15 @@ def order_amount(quantity: str | Column = "quantity", unit_price: str | Column =
     return (_col(quantity) * _col(unit_price)).cast("double")
 
 
+def exact_amount(quantity: str | Column = "quantity", unit_price: str | Column = "unit_price") -> Column:
+    """Quantity times unit price as DECIMAL, the price taken to two decimals.
+
+    Sums of it do not depend on addition order. NaN and out-of-range prices
+    give NULL.
+    """
+    return _col(quantity).try_cast("decimal(12,0)") * _col(unit_price).try_cast("decimal(18,2)")
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     day = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")

@@ -10,52 +10,71 @@ The SQL constants state the same results for DuckDB over the raw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.columns import exact_amount
 
-def daily_revenue(silver: DataFrame, sort: bool = True) -> DataFrame:
+
+def _money(exact: bool) -> tuple[Column, Column]:
+    """Sum and mean of the order amounts, as doubles or summed exactly as DECIMAL.
+
+    The exact form sums quantity x price in DECIMAL and converts once at
+    the end, so the result is the same however the rows are partitioned;
+    NaN prices then count as NULL instead of turning the sum into NaN.
+    """
+    if not exact:
+        return F.sum("total_amount"), F.avg("total_amount")
+    amount = exact_amount("quantity", "unit_price")
+    total = F.sum(amount)
+    return total.cast("double"), F.try_divide(total, F.count(amount)).cast("double")
+
+
+def daily_revenue(silver: DataFrame, sort: bool = True, exact_money: bool = False) -> DataFrame:
     """Per order_date: order rows with an id, revenue, mean amount, distinct customers.
 
     NULL dates form one row; with ``sort`` rows come back by date, NULL first.
     Stored tables keep no row order, so writers pass ``sort=False`` and save
-    the range shuffle.
+    the range shuffle. ``exact_money`` sums amounts exactly (see :func:`_money`).
     """
+    revenue, mean = _money(exact_money)
     out = silver.groupBy("order_date").agg(
         F.count("order_id").alias("total_orders"),
-        F.sum("total_amount").alias("daily_revenue"),
-        F.avg("total_amount").alias("avg_order_value"),
+        revenue.alias("daily_revenue"),
+        mean.alias("avg_order_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
     return out.orderBy(F.col("order_date").asc_nulls_first()) if sort else out
 
 
-def category_summary(silver: DataFrame, sort: bool = True) -> DataFrame:
+def category_summary(silver: DataFrame, sort: bool = True, exact_money: bool = False) -> DataFrame:
     """Per product category: orders, revenue, units (64-bit) and unweighted mean price.
 
     With ``sort`` rows come back by revenue, highest first, NULL last.
     """
+    revenue, _ = _money(exact_money)
     out = silver.groupBy("product_category").agg(
         F.count("order_id").alias("total_orders"),
-        F.sum("total_amount").alias("total_revenue"),
+        revenue.alias("total_revenue"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_units_sold"),
         F.avg("unit_price").alias("avg_unit_price"),
     )
     return out.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product_category")) if sort else out
 
 
-def customer_ltv(silver: DataFrame, sort: bool = True) -> DataFrame:
+def customer_ltv(silver: DataFrame, sort: bool = True, exact_money: bool = False) -> DataFrame:
     """Per customer: orders, historical spend, first and last order date, spend per order.
 
     A historical sum, not a forecast. Spend per order is NULL when the
     customer has no order with an id. With ``sort`` rows come back by spend,
     highest first.
     """
+    revenue, _ = _money(exact_money)
     out = (
         silver.groupBy("customer_id")
         .agg(
             F.count("order_id").alias("total_orders"),
-            F.sum("total_amount").alias("lifetime_value"),
+            revenue.alias("lifetime_value"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )

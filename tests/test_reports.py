@@ -7,6 +7,7 @@ import datetime as dt
 import math
 import unicodedata
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,3 +241,22 @@ def test_tables_restore_in_a_fresh_catalog(spark):
     spark.sql(f"DROP VIEW {ns.table('t')}")
     assert restore_tables(spark, ns, location) == ["t"]
     assert [tuple(r) for r in spark.table(ns.table("t")).collect()] == [(2, "b")]
+
+
+def test_exact_money_is_independent_of_partitioning(spark, data_root):
+    silver = jobs.batch_silver_rows(spark, f"{data_root}/sf0.01")
+
+    def daily(df):
+        return {r.order_date: (r.total_orders, r.daily_revenue, r.avg_order_value) for r in gold.daily_revenue(df, exact_money=True).collect()}
+
+    one, many = daily(silver.repartition(1)), daily(silver.repartition(13, "customer_id"))
+    assert one == many
+    duck = duckdb.connect()
+    duck.execute("SET TimeZone = 'UTC'")
+    exact = duck.execute(
+        f"""SELECT CAST(timezone('UTC', order_timestamp) AS DATE) AS d,
+                   CAST(sum(CAST(quantity AS DECIMAL(12,0)) * TRY_CAST(unit_price AS DECIMAL(18,2))) AS DOUBLE)
+            FROM read_parquet('{data_root}/sf0.01/order_batch.parquet')
+            WHERE NOT isnan(unit_price) OR unit_price IS NULL GROUP BY 1"""
+    ).fetchall()
+    assert {d: v for d, v in exact} == {d: v[1] for d, v in one.items()}
