@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from orderlake.functions.columns import (
     order_amount,
@@ -59,13 +60,25 @@ def to_bronze(orders: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     return orders.select(*ORDER_COLUMNS, _stamp(as_of).alias("ingestion_timestamp"))
 
 
+def _date_and_hour(orders: DataFrame, column: str) -> tuple[Column, Column]:
+    """UTC date and hour of a timestamp column of either kind.
+
+    An instant (``timestamp``) is converted to UTC; a wall-clock value
+    without zone (``timestamp_ntz``) is taken as UTC already.
+    """
+    if isinstance(orders.schema[column].dataType, TimestampNTZType):
+        return F.to_date(column), F.hour(column)
+    return utc_date(column), utc_hour(column)
+
+
 def enrich_orders(orders: DataFrame) -> DataFrame:
     """Add amount, UTC order date and hour, and product category; keep every row."""
+    order_date, order_hour = _date_and_hour(orders, "order_timestamp")
     return orders.withColumns(
         {
             "total_amount": order_amount("quantity", "unit_price"),
-            "order_date": utc_date("order_timestamp"),
-            "order_hour": utc_hour("order_timestamp"),
+            "order_date": order_date,
+            "order_hour": order_hour,
             "product_category": product_category("product_name"),
         }
     )

@@ -119,3 +119,15 @@ def test_required_column_nulls(edge):
     assert rows["order_id"] == (1, 12, False)
     assert rows["quantity"] == (1, 12, False)
     assert rows["unit_price"] == (0, 12, True)
+
+
+def test_wall_clock_timestamps_are_read_as_utc(spark):
+    rows = [(1, "C", "Mouse", 1, 2.0, dt.datetime(2025, 3, 2, 23, 30))]
+    schema = NULLABLE_ORDERS.replace("order_timestamp timestamp", "order_timestamp timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = to_silver(spark.createDataFrame(rows, schema)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.order_date, row.order_hour) == (dt.date(2025, 3, 2), 23)
