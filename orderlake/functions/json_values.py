@@ -23,6 +23,9 @@ JSON_OPTIONS = {
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# Text of a line holding one JSON object: braces at both ends, white space around.
+OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
+
 
 def is_blank(body: str | Column) -> Column:
     """True for an empty line or one of white space only."""
@@ -46,7 +49,7 @@ def is_json_object(body: Column, parsed: Column) -> Column:
     return (
         parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
-        & body.rlike(r"(?s)^\s*\{.*\}\s*$")
+        & body.rlike(OBJECT_TEXT)
     )
 
 
@@ -104,10 +107,22 @@ def value_kind(value: Column, raw_text: Column) -> Column:
     )
 
 
-def object_entries(body: str | Column) -> Column:
-    """Array of distinct (key, kind) structs of the top-level keys of a JSON object line."""
+def parse_object_map(body: str | Column) -> Column:
+    """The top-level keys of a JSON object line as a MAP of VARIANT values; NULL if not an object."""
+    body = F.col(body) if isinstance(body, str) else body
+    return F.from_json(body, "MAP<STRING, VARIANT>", JSON_OPTIONS)
+
+
+def object_entries(body: str | Column, as_variant: Column | None = None) -> Column:
+    """Array of distinct (key, kind) structs of the top-level keys of a JSON object line.
+
+    ``as_variant`` is :func:`parse_object_map` of ``body`` when the caller
+    already has it; the line's numbers are read once more as text to tell
+    ``1.0`` from ``1``.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    as_variant = F.from_json(body, "MAP<STRING, VARIANT>", JSON_OPTIONS)
+    if as_variant is None:
+        as_variant = parse_object_map(body)
     as_text = F.from_json(body, "MAP<STRING, STRING>", JSON_OPTIONS)
     pairs = F.arrays_zip(F.map_entries(as_variant).alias("v"), F.map_entries(as_text).alias("t"))
     entries = F.transform(

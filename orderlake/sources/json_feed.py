@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.json_values import (
     is_blank,
     is_json_object,
+    OBJECT_TEXT,
     object_entries,
     parse_object_fields,
+    parse_object_map,
     typed_feed_columns,
 )
 from orderlake.schemas import FEED_FIELDS
@@ -92,20 +94,19 @@ def corrupt_feed_lines(lines: DataFrame) -> DataFrame:
     return corrupt.select("file_name", "line_no", "arrived_at", "body")
 
 
-def with_object_flag(lines: DataFrame) -> DataFrame:
-    """Non-blank lines plus ``is_object``: whether the line holds exactly one JSON object."""
-    parsed = _parsed_lines(lines)
-    return parsed.withColumn("is_object", is_json_object(F.col("body"), F.col("_parsed"))).drop("_parsed")
-
-
 def feed_key_kinds(lines: DataFrame) -> DataFrame:
-    """One row per (object line, top-level key, value kind)."""
-    objects = with_object_flag(lines).where("is_object")
+    """One row per (object line, top-level key, value kind).
+
+    The map of keys parsed here also tells whether the line is one JSON
+    object, so each line is parsed twice, not three times.
+    """
+    mapped = lines.where(~is_blank("body")).withColumn("_map", parse_object_map("body"))
+    objects = mapped.where(F.col("_map").isNotNull() & F.col("body").rlike(OBJECT_TEXT))
     return objects.select(
         "file_name",
         "line_no",
         "arrived_at",
-        F.explode(object_entries("body")).alias("entry"),
+        F.explode(object_entries("body", F.col("_map"))).alias("entry"),
     ).select(
         "file_name",
         "line_no",
