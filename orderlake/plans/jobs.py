@@ -39,9 +39,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def scratch_namespace(spark: SparkSession, prefix: str = "orderlake") -> Namespace:
-    """A new schema stored below the session's shared checkpoint folder."""
+    """A new one-shot schema stored below the session's shared checkpoint folder.
+
+    Nothing reopens it in a later session, so its view definitions are not logged.
+    """
     name = unique_name(prefix)
-    ns = Namespace("spark_catalog", name)
+    ns = Namespace("spark_catalog", name, log_views=False)
     ns.ensure(spark, f"{shared_work_dir(spark)}/{name}")
     return ns
 

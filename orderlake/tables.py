@@ -33,12 +33,22 @@ class SchemaMismatchError(ValueError):
     """A replacement's columns differ from the stored table's."""
 
 
+# Storage folder of each namespace already looked up, by (catalog, schema).
+_LOCATIONS: dict[tuple[str, str], str] = {}
+
+
 @dataclass(frozen=True)
 class Namespace:
-    """Target ``catalog.schema`` of a job; every table it writes lives there."""
+    """Target ``catalog.schema`` of a job; every table it writes lives there.
+
+    ``log_views`` keeps every view definition in the namespace's folder so
+    :func:`restore_tables` can bring the tables back in a new session; a
+    throwaway namespace of a one-shot job can leave it off.
+    """
 
     catalog: str
     schema: str
+    log_views: bool = True
 
     def table(self, name: str) -> str:
         return f"`{self.catalog}`.`{self.schema}`.`{name}`"
@@ -50,12 +60,16 @@ class Namespace:
         if location:
             ddl += f" LOCATION '{location}'"
         spark.sql(ddl)
+        _LOCATIONS.pop((self.catalog, self.schema), None)
         return self.location(spark)
 
     def location(self, spark: SparkSession) -> str:
-        rows = spark.sql(f"DESCRIBE NAMESPACE `{self.catalog}`.`{self.schema}`").collect()
-        info = {r[0]: r[1] for r in rows}
-        return str(info["Location"]).rstrip("/")
+        key = (self.catalog, self.schema)
+        if key not in _LOCATIONS:
+            rows = spark.sql(f"DESCRIBE NAMESPACE `{self.catalog}`.`{self.schema}`").collect()
+            info = {r[0]: r[1] for r in rows}
+            _LOCATIONS[key] = str(info["Location"]).rstrip("/")
+        return _LOCATIONS[key]
 
 
 # Folder, inside a namespace's storage, logging every view definition, so a
@@ -70,6 +84,8 @@ def _define_view(spark: SparkSession, ns: Namespace, name: str, ddl: str) -> Non
     never share a write's temporary files.
     """
     spark.sql(ddl)
+    if not ns.log_views:
+        return
     defined_at = time.time_ns()
     entry = spark.createDataFrame([(name, ddl, defined_at)], "table_name string, definition string, defined_at bigint")
     entry.write.mode("errorifexists").parquet(f"{ns.location(spark)}/{CATALOG_LOG}/{defined_at}_{uuid.uuid4().hex[:8]}")
