@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pytest
 
 from orderlake.config import unique_name
+from orderlake.functions.columns import exact_amount
 from orderlake.operators import gold, quality
 from orderlake.operators.enrich import clean_feed_orders, to_silver
 from orderlake.plans.batch_etl import run_batch
@@ -131,3 +133,10 @@ def test_wall_clock_timestamps_are_read_as_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (row.order_date, row.order_hour) == (dt.date(2025, 3, 2), 23)
+
+
+def test_exact_amount_is_decimal_and_drops_nan(spark):
+    rows = [(3, 0.1), (2, float("nan")), (None, 1.0)]
+    df = spark.createDataFrame(rows, "quantity int, unit_price double")
+    got = [r.a for r in df.select(exact_amount().alias("a")).collect()]
+    assert got == [Decimal("0.30"), None, None]
