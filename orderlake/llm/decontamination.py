@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.graph import saved
-from orderlake.llm.texts import LOWER, WORD_BYTES, text_column
+from orderlake.llm.texts import LOWER, WORD_BYTES, text_column, unused
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # ASCII capitals become small letters, and all bytes outside words blanks.
@@ -150,5 +150,6 @@ def _scanned(docs: DataFrame, column: str, shared, window: int) -> DataFrame:
 
 def without_benchmark_passages(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """The documents that share no window of words with any item."""
-    found = benchmark_passages(docs, items, window, "_benchmark_passages")
-    return found.where(F.size("_benchmark_passages.word_spans") == 0).select(docs.columns)
+    column = unused(docs.columns, "passages")
+    found = benchmark_passages(docs, items, window, column)
+    return found.where(F.size(f"{column}.word_spans") == 0).select(docs.columns)

@@ -17,6 +17,7 @@ points. Without candidates there is no classifier and nothing to decide.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from math import exp, log
@@ -24,6 +25,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.texts import unused
+
 # The exact kinds, then those that only the classifier accepts; spans with the same start are in this order.
 EXACT_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*EXACT_KINDS, "account", "national_id", "iban", "person")
@@ -36,7 +39,7 @@ NUMBER = r"(?<![0-9])[0-9]++(?:[ -][0-9]++)*+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 OTHER = r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}\b|(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]++(?: [A-Z][a-z]++)?)"
 
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 _VALID_IP = rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"
 
 # What the lists know: domains in use, networks that belong to no person, and
@@ -97,16 +100,22 @@ def _number_kind(value: Column) -> Column:
     )
 
 
-def _kinds() -> dict[str, tuple[str, Column, object]]:
-    """For each pattern: column name, a cheap test whether a text can match at all, and the kind of a value."""
-    text = F.col("_text")
-    return {
-        EMAIL: ("_email", F.contains(text, F.lit("@")), lambda v: F.lit("email")),
-        IP: ("_ip", text.rlike(r"[0-9]\.[0-9]"), lambda v: F.when(v.rlike(_VALID_IP), "ip")),
-        NUMBER: ("_number", text.rlike(r"[0-9][ -]?[0-9][ -]?[0-9]"), _number_kind),
-        PHONE: ("_phone", F.contains(text, F.lit("+")), lambda v: F.when(F.length(_digits(v)).between(9, 15), "phone")),
-        OTHER: ("_other", text.rlike(OTHER), lambda v: F.when(v.rlike("^[A-Z]{2}[0-9]"), "iban").otherwise("person")),
-    }
+@dataclass(frozen=True)
+class Rule:
+    """A pattern, a cheap test whether a text can match it at all, and the kind of a matched value."""
+
+    pattern: str
+    possible: Callable[[Column], Column]
+    kind: Callable[[Column], Column]
+
+
+RULES = (
+    Rule(EMAIL, lambda text: F.contains(text, F.lit("@")), lambda v: F.lit("email")),
+    Rule(IP, lambda text: text.rlike(r"[0-9]\.[0-9]"), lambda v: F.when(v.rlike(_VALID_IP), "ip")),
+    Rule(NUMBER, lambda text: text.rlike(r"[0-9][ -]?[0-9][ -]?[0-9]"), _number_kind),
+    Rule(PHONE, lambda text: F.contains(text, F.lit("+")), lambda v: F.when(F.length(_digits(v)).between(9, 15), "phone")),
+    Rule(OTHER, lambda text: text.rlike(OTHER), lambda v: F.when(v.rlike("^[A-Z]{2}[0-9]"), "iban").otherwise("person")),
+)
 
 
 def _vote(yes: Column, no: Column) -> Column:
@@ -131,29 +140,26 @@ def _votes(kind: Column, span: Column) -> dict[str, Column]:
 LABELLERS = ("format", "lists", "context")
 
 
-def with_candidates(docs: DataFrame, column: str) -> DataFrame:
-    """The documents with their candidate spans (kind, start, stop, votes, long) as ``column``."""
-    found = docs.withColumn("_text", F.coalesce("text", F.lit("")))
-    kinds = _kinds()
-    for pattern, (name, possible, _) in kinds.items():
-        found = found.withColumn(name, F.when(possible, _matches(F.col("_text"), pattern)))
-
-    def candidates(name: str, kind_of) -> Column:
-        named = F.transform(F.col(name), lambda s: F.struct(kind_of(s["value"]).alias("kind"), s.alias("span")))
-        known = F.filter(named, lambda s: s["kind"].isNotNull())
-        return F.coalesce(
-            F.transform(known, lambda s: F.struct(
-                s["kind"].alias("kind"),
-                s["span"]["start"].alias("start"),
-                s["span"]["stop"].alias("stop"),
-                *(vote.alias(name) for name, vote in _votes(s["kind"], s["span"]).items()),
-                (F.length(s["span"]["value"]) > 16).cast("int").alias("long"),
-            )),
-            F.array(),
-        )
+def _candidates(text: Column, rule: Rule) -> Column:
+    """A text's candidate spans (kind, start, stop, votes, long) under one rule."""
+    spans = F.coalesce(F.when(rule.possible(text), _matches(text, rule.pattern)), F.array())
+    named = F.transform(spans, lambda s: F.struct(rule.kind(s["value"]).alias("kind"), s.alias("span")))
+    return F.transform(
+        F.filter(named, lambda s: s["kind"].isNotNull()),
+        lambda s: F.struct(
+            s["kind"].alias("kind"),
+            s["span"]["start"].alias("start"),
+            s["span"]["stop"].alias("stop"),
+            *(vote.alias(name) for name, vote in _votes(s["kind"], s["span"]).items()),
+            (F.length(s["span"]["value"]) > 16).cast("int").alias("long"),
+        ),
+    )
+
 
-    spans = F.concat(*(candidates(name, kind_of) for name, _, kind_of in kinds.values()))
-    return found.withColumn(column, spans).drop("_text", *(name for name, _, _ in kinds.values()))
+def with_candidates(docs: DataFrame, column: str) -> DataFrame:
+    """The documents with the candidate spans of all rules as ``column``."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.withColumn(column, F.concat(*(_candidates(text, rule) for rule in RULES)))
 
 
 @dataclass(frozen=True)
@@ -164,6 +170,8 @@ class SpanClassifier:
 
     def accepts(self, span: Column) -> Column:
         """Whether a candidate span is personal; exact kinds always are."""
+        if not self.weights:
+            return span["kind"].isin(*EXACT_KINDS)
         weights = F.create_map(*(F.lit(x) for pair in self.weights.items() for x in pair))
         total = reduce(
             lambda a, b: a + b,
@@ -218,7 +226,8 @@ def train(patterns: list[tuple[dict, int]], beliefs: list[float], rounds: int =
 
 def fit(docs: DataFrame) -> SpanClassifier:
     """Learn from the candidates of all documents; only counts of their feature values reach the driver."""
-    spans = with_candidates(docs.select("text"), "_candidates").select(F.explode_outer("_candidates").alias("span")).where("span is not null")
+    # explode() would have the array worked out twice, to test its size first.
+    spans = with_candidates(docs.select("text"), "spans").select(F.explode_outer("spans").alias("span")).where("span is not null")
     counts = spans.groupBy(*(F.col(f"span.{name}").alias(name) for name in FEATURES)).count().collect()
     patterns = [({name: row[name] for name in FEATURES}, row["count"]) for row in counts]
     patterns.sort(key=lambda p: tuple(str(p[0][name]) for name in FEATURES))
@@ -230,15 +239,16 @@ def with_personal_data(docs: DataFrame, classifier: SpanClassifier, column: str
 
     ``rank`` is the kind's place in :data:`KINDS`. A column of that name is replaced.
     """
-    found = with_candidates(docs.drop(column), "_candidates")
+    docs = docs.drop(column)
+    candidates = unused(docs.columns, "candidates")
     ranks = F.array(*map(F.lit, KINDS))
     accepted = F.transform(
-        F.filter("_candidates", classifier.accepts),
+        F.filter(candidates, classifier.accepts),
         lambda s: F.struct(
             s["start"].alias("start"), F.array_position(ranks, s["kind"]).alias("rank"), s["stop"].alias("stop"), s["kind"].alias("kind")
         ),
     )
-    return found.withColumn(column, F.array_sort(accepted)).drop("_candidates")
+    return with_candidates(docs, candidates).withColumn(column, F.array_sort(accepted)).drop(candidates)
 
 
 def masked(text: Column, spans: Column) -> Column:

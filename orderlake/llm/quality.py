@@ -54,8 +54,9 @@ def measures(column: pa.Array) -> np.ndarray:
     for gap in (1, 2, 3):
         same = (words.hashes[gap:] == words.hashes[:-gap]) & (words.rows[gap:] == words.rows[:-gap])
         repeats.append(np.bincount(words.rows[gap:][same], minlength=len(column)) / n)
-    pairs = pair_hashes(words.hashes[:-1], words.hashes[1:])
-    for hashes, rows in ((words.hashes, words.rows), (pairs, words.rows[1:])):
+    together = words.rows[1:] == words.rows[:-1]
+    pairs = pair_hashes(words.hashes[:-1][together], words.hashes[1:][together])
+    for hashes, rows in ((words.hashes, words.rows), (pairs, words.rows[1:][together])):
         order = np.lexsort((hashes, rows))
         new = np.ones(len(order), bool)
         new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (rows[order][1:] != rows[order][:-1])

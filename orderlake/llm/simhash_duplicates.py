@@ -83,8 +83,9 @@ def _signed(value: int) -> int:
 def near_links(nodes: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) between ``nodes`` (node, bits) that join everything within ``radius`` bits.
 
-    ``bits`` must be distinct. The links span each connected group; not every
-    linked pair has a link of its own.
+    ``bits`` must be distinct. The links span each group that is connected
+    within the radius: a link may join two nodes that others connect, and not
+    every near pair has a link of its own.
     """
     masks = covering_masks(radius)
     keys = F.array(*(F.struct(F.lit(t).alias("mask"), F.col("bits").bitwiseAND(F.lit(_signed(m))).alias("key")) for t, m in enumerate(masks)))

@@ -31,6 +31,13 @@ WORD_BYTES[ord("a") : ord("z") + 1] = True
 WORD_BYTES[128:] = True
 
 
+def unused(columns: list[str], name: str) -> str:
+    """``name``, with underscores before it until no column has that name."""
+    while name.lower() in {column.lower() for column in columns}:
+        name = "_" + name
+    return name
+
+
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """The named column with NULL replaced by the empty text."""
     column = batch.column(batch.schema.get_field_index(name))
