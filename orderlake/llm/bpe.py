@@ -16,6 +16,7 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -32,8 +33,9 @@ PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-# Encoded pieces a worker keeps; it starts over when they are full.
+# Encoded pieces and judged pairs of tokens a task keeps; it starts over when they are full.
 KEPT_PIECES = 400_000
+KEPT_PAIRS = 400_000
 KEPT_PIECE_LENGTH = 64
 
 
@@ -52,7 +54,7 @@ class Encoded(dict):
         self.encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(piece), "<u4").tobytes()
+        ids = self.encode(piece)
         if len(piece) <= KEPT_PIECE_LENGTH:
             if len(self) >= KEPT_PIECES:
                 self.clear()
@@ -88,8 +90,13 @@ class BytePairCodec:
         self.bytes_of |= {n: t.encode() for t, n in self.added.items()}
         self.split = regex.compile(PIECES).findall
         self.split_added = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
-        self.may_follow = lru_cache(1 << 20)(self._may_follow)
         self.encoded = Encoded(self._encode_piece)
+        self.judged: dict[int, bool] = {}
+
+    def forget(self) -> None:
+        """Free what was kept to speed up later texts."""
+        self.encoded.clear()
+        self.judged.clear()
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether byte-pair encoding can leave these two tokens side by side.
@@ -112,20 +119,33 @@ class BytePairCodec:
             else:
                 return True
 
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> bytes:
         symbols = piece.encode().decode("latin-1").translate(self.letters)
+        # The last token, with its length, of each prefix's encoding.
         last: list[tuple[int, int] | None] = [None] * len(symbols)
-        may_follow = self.may_follow
-        for end, (token, size) in self.matcher.iter(symbols):
-            before = end - size
-            if before < 0 or (last[before] is not None and may_follow(last[before][0], token)):
-                last[end] = token, size
+        judged = self.judged
+        for end, found in self.matcher.iter(symbols):
+            if last[end] is not None:
+                continue
+            before = end - found[1]
+            if before < 0:
+                last[end] = found
+            elif last[before] is not None:
+                left = last[before][0]
+                pair = left << 32 | found[0]
+                fits = judged.get(pair)
+                if fits is None:
+                    if len(judged) >= KEPT_PAIRS:
+                        judged.clear()
+                    fits = judged[pair] = self._may_follow(left, found[0])
+                if fits:
+                    last[end] = found
         ids, end = [], len(symbols) - 1
         while end >= 0:
             token, size = last[end]
             ids.append(token)
             end -= size
-        return ids[::-1]
+        return pack(f"<{len(ids)}I", *reversed(ids))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
@@ -183,5 +203,7 @@ def _mapped(rows: DataFrame, tokenizer: str, convert, result: tuple[str, str]) -
         for batch in slices(batches, value_name):
             values = [convert(codec, value.as_py()) for value in batch.column(1).fill_null(empty)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(values, arrow)], [*kept, name])
+        # The worker process may go on to other work.
+        codec.forget()
 
     return rows.mapInArrow(run, rows.select(*kept).withColumn(name, F.lit(None).cast(kind)).schema)

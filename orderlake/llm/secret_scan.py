@@ -67,10 +67,10 @@ abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789abcdef
 SURROUNDINGS = 256
 HINT_DISTANCE = 48
 # Added bytes per character from which a string is unexplained.
-NOVEL = 0.7
+NOVEL = 0.72
 
 _dictionary = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-_compressor = zstandard.ZstdCompressor(level=12, dict_data=_dictionary, write_content_size=False)
+_compressor = zstandard.ZstdCompressor(level=19, dict_data=_dictionary, write_content_size=False)
 
 
 def added_bytes(text: str, start: int, stop: int) -> int:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at a time; keeps the arrays of one task small.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Words hashed at a time.
 _HASH_WORDS = 100_000
 
