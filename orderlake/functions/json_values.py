@@ -50,9 +50,16 @@ def is_json_object(body: Column, parsed: Column) -> Column:
         parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
         & body.rlike(OBJECT_TEXT)
+        & _one_value(body)
     )
 
 
+def _one_value(body: Column) -> Column:
+    """Whether nothing follows the line's first JSON value: as an array, the line then has one element."""
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<VARIANT>", JSON_OPTIONS)
+    return F.coalesce(F.size(elements) == 1, F.lit(False))
+
+
 def _typed_value(value: Column, spark_type: str) -> tuple[Column, Column]:
     """The value as ``spark_type`` when its JSON kind fits, and a wrong-kind flag."""
     kind = F.schema_of_variant(value)
@@ -66,6 +73,10 @@ def _typed_value(value: Column, spark_type: str) -> tuple[Column, Column]:
         fits = kind == "STRING"
     present = value.isNotNull() & (kind != "VOID")
     typed = F.when(present & fits, F.try_variant_get(value, "$", spark_type))
+    if spark_type == "double":
+        # Of the tokens that are no JSON numbers only NaN is accepted.
+        infinite = F.coalesce(F.abs(typed) == float("inf"), F.lit(False))
+        return F.when(~infinite, typed), present & (~fits | infinite)
     return typed, present & ~fits
 
 

@@ -28,7 +28,7 @@ from orderlake.schemas import (
 from orderlake.tables import Namespace, StagedTable, commit_table, stage_table
 
 GOLD_TABLES = (
-    (GOLD_DAILY_TABLE, gold.daily_revenue, "Daily revenue aggregation for reporting"),
+    (GOLD_DAILY_TABLE, gold.daily_revenue, "Revenue and orders of each day"),
     (GOLD_CATEGORY_TABLE, gold.category_summary, "Revenue per product category"),
     (GOLD_CUSTOMER_TABLE, gold.customer_ltv, "Historical revenue per customer"),
 )
@@ -132,7 +132,7 @@ def run_batch(
     ``published``. With ``raise_on_failure`` a failed check raises after the
     report is made, carrying it as ``error.report``.
     """
-    stamp = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = as_of or dt.datetime.now(dt.timezone.utc)
     rows: list[tuple[str, int, bool]] = []
     failure: QualityCheckError | None = None
 

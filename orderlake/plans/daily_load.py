@@ -30,8 +30,10 @@ def load_landing_day(
 ) -> DataFrame:
     """Load the files landed for ``day`` into the bronze folder ``path``.
 
-    Fails, before writing, when the day has no rows or any NULL order_id,
-    unless ``raise_on_failure`` is off. Returns the bronze rows of ``day``.
+    A day without rows or with a NULL order_id fails before anything is
+    written, so the stored day stays as it is. With ``raise_on_failure`` off,
+    the rows that would have been loaded are returned then. Otherwise returns
+    the bronze rows of ``day``.
     """
     rows = landing_day(landed, day)
     results = evaluate_checks(rows, bronze_checks())
@@ -44,6 +46,8 @@ def load_landing_day(
         F.lit(day).cast("date").alias("load_date"),
         stamp.alias("ingestion_timestamp"),
     )
+    if any(results.values()):
+        return slice_rows.select(*DAILY_BRONZE_COLUMNS)
     append_slices(slice_rows, path, ["load_date"])
     current = current_slices(landed.sparkSession, path, ["load_date"])
     return current.where(F.col("load_date") == F.lit(day).cast("date")).select(*DAILY_BRONZE_COLUMNS)

@@ -136,7 +136,7 @@ def write_silver_by_date(silver: DataFrame, ns: Namespace, name: str = "silver_o
 
 def silver_date_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows written partitioned by order date and read back."""
-    run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_time = dt.datetime.now(dt.timezone.utc)
     silver = to_silver(read_batch_orders(spark, table_path(data_dir, "order_batch")), run_time)
     return write_silver_by_date(silver, scratch_namespace(spark))
 
@@ -354,7 +354,7 @@ def json_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaned,
         ns,
         STREAM_SILVER_TABLE,
-        comment="Cleaned orders with quality constraints",
+        comment="Feed orders that pass every drop rule, rebuilt from all landed lines",
         properties={"quality": "silver"},
     )
 

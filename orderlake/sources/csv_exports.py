@@ -21,7 +21,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'[^,"]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 WELL_QUOTED_LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
-FIELD_PATTERN = f'(?:^|,)({_QUOTED}|[^,]*+)'
+# Matched with a comma put before the line, so that an empty first field is found too.
+FIELD_PATTERN = f',({_QUOTED}|[^,]*+)'
 
 # Text forms accepted for the typed fields.
 INTEGER_TEXT = r"^-?\d+$"
@@ -53,15 +54,14 @@ def parse_csv_lines(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:
     and repeated header lines are skipped (a leading byte-order mark is
     ignored), a trailing carriage return is removed, and empty lines are
     skipped. ``reason`` is NULL for a loaded line, else the first of
-    :data:`BAD_LINE_REASONS` that applies. Copies of one (file, line) count once.
+    :data:`BAD_LINE_REASONS` that applies. Each (file, line) is expected once.
     """
     text = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\uFEFF", ""), "\r$", "")
     prepared = (
-        lines.dropDuplicates(["file_name", "line_no"])
-        .withColumn("_text", text)
+        lines.withColumn("_text", text)
         .where((F.col("line_no") != 1) & (F.col("_text") != "") & (F.col("_text") != header))
     )
-    raw_fields = F.regexp_extract_all(F.col("_text"), F.lit(FIELD_PATTERN), 1)
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), 1)
     fields = F.transform(raw_fields, lambda f: _unquote_field(f))
     parsed = prepared.withColumn("_fields", fields).withColumn(
         "_well_quoted", F.col("_text").rlike(WELL_QUOTED_LINE)

@@ -34,13 +34,8 @@ BRONZE_FEED_COLUMNS = tuple(name for name, _ in FEED_FIELDS) + (
 
 
 def read_feed_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Feed lines from a Parquet table of lines, one row per (file, line).
-
-    Copies of the same (file_name, line_no) are the same physical line and
-    are kept once.
-    """
-    lines = spark.read.parquet(path).select(*LINE_COLUMNS)
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """Feed lines from a Parquet table that holds each (file, line) once."""
+    return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
 def read_landed_feed(

@@ -81,6 +81,12 @@ QUARANTINE_COLUMNS = (
 )
 
 
+# A century: files count whatever their modification time, so copies that keep
+# an old one are read too. Spark remembers the name of every file it has seen
+# for as long, about 200 bytes a file on the driver.
+ANY_AGE = "36500d"
+
+
 @dataclass
 class FeedPipeline:
     """The streaming tables of one feed in one namespace.
@@ -103,7 +109,7 @@ class FeedPipeline:
     max_files_per_trigger: int | None = None
     gold_mode: str = "affected_dates"
     lateness: str = "3 days"
-    max_file_age: str | None = None
+    max_file_age: str = ANY_AGE
     state_partitions: int | None = None
     location: str | None = None
     metrics: list[dict] = field(default_factory=list)
@@ -124,10 +130,11 @@ class FeedPipeline:
 
     def _has_data(self, table: str) -> bool:
         try:
-            self.spark.read.parquet(self.data_path(table)).schema
-            return True
-        except Exception:
-            return False
+            return not self.spark.read.schema("order_id bigint").parquet(self.data_path(table)).isEmpty()
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
     # ----------------------------------------------------------- the streams
 
@@ -243,7 +250,7 @@ class FeedPipeline:
             self.ns,
             STREAM_GOLD_TABLE,
             keep_schema=True,
-            comment="Daily revenue aggregation for reporting",
+            comment="Revenue and orders of each day of the feed",
             properties={"quality": "gold"},
         )
 
@@ -266,7 +273,7 @@ class FeedPipeline:
             self.ns,
             STREAM_GOLD_TABLE,
             keep_schema=True,
-            comment="Daily revenue aggregation for reporting",
+            comment="Revenue and orders of each day of the feed",
             properties={"quality": "gold"},
         )
 
@@ -285,8 +292,7 @@ class FeedPipeline:
 
     def _merge_current(self, batch: DataFrame, batch_id: int) -> None:
         path = self.data_path(CURRENT_STREAM_TABLE)
-        exists = self._has_data(CURRENT_STREAM_TABLE)
-        merge_into_current(self.spark, batch.drop("order_month"), path, STREAM_ORDER, exists)
+        merge_into_current(self.spark, batch.drop("order_month"), path, STREAM_ORDER)
         if not table_exists(self.spark, self.ns, CURRENT_STREAM_TABLE):
             point_slice_view(
                 self.spark, self.ns, CURRENT_STREAM_TABLE, path, ["id_block"],
@@ -401,7 +407,6 @@ class FeedPipeline:
         self._record_rule_metrics(silver_q)
         if not self._ready(STREAM_SILVER_TABLE):
             return
-        new_silver_rows = sum(progress.numInputRows for progress in silver_q.recentProgress)
         starts = {
             "current_orders": self.start_current_orders,
             "hourly": self.start_hourly,
@@ -411,16 +416,20 @@ class FeedPipeline:
         queries = [starts[o]() for o in outputs if o in starts]
         if self.gold_mode == "affected_dates":
             queries.append(self.start_gold_incremental())
+        else:
+            queries.append(self._after_silver(f"{STREAM_GOLD_TABLE}_full", self.refresh_gold_full))
+        if "category_ltv" in outputs:
+            queries.append(self._after_silver(CATEGORY_TABLE, self.refresh_category_and_customers))
         self._await(queries)
-        if self.gold_mode != "affected_dates" and self._stale(STREAM_GOLD_TABLE, new_silver_rows):
-            self.refresh_gold_full()
-        if "category_ltv" in outputs and self._stale(CATEGORY_TABLE, new_silver_rows):
-            self.refresh_category_and_customers()
         self.publish_views()
 
-    def _stale(self, table: str, new_silver_rows: int) -> bool:
-        """Whether a table recomputed from silver needs rewriting."""
-        return new_silver_rows > 0 or not table_exists(self.spark, self.ns, table)
+    def _after_silver(self, name: str, recompute) -> StreamingQuery:
+        """Run ``recompute`` if silver has rows it has not seen.
+
+        Its own checkpoint remembers which, so a refresh that died between
+        silver and this step is made up for by the next one.
+        """
+        return self._foreach(self._silver_source(), name, lambda batch, batch_id: recompute())
 
     def _ready(self, table: str) -> bool:
         """Whether a streaming table has committed rows; cheap once its view exists."""
@@ -446,8 +455,8 @@ class FeedPipeline:
         """Catalog views over the committed rows of each streaming table."""
         bronze_cols = list(BRONZE_FEED_COLUMNS) + ["arrived_at"]
         silver_cols = list(STREAM_SILVER_COLUMNS) + ["arrived_at"]
-        self._view(STREAM_BRONZE_TABLE, bronze_cols, "Raw orders ingested from source", "bronze")
-        self._view(STREAM_SILVER_TABLE, silver_cols, "Cleaned orders with quality constraints", "silver")
+        self._view(STREAM_BRONZE_TABLE, bronze_cols, "One row per line of the landed feed files", "bronze")
+        self._view(STREAM_SILVER_TABLE, silver_cols, "Feed orders that pass every drop rule, enriched", "silver")
         self._view(STREAM_QUARANTINE_TABLE, None, "Orders removed by the drop rules", "quarantine")
         self._view(WATERMARKED_TABLE, None, "Daily revenue finalised after the lateness bound", "gold")
 

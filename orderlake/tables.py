@@ -239,8 +239,10 @@ def append_slices(df: DataFrame, path: str, slice_columns: list[str]) -> None:
     time, which assumes one writer per table at a time.
     """
     run = time.time_ns()
+    # Rows of a slice meet in few tasks, so each slice gets few files.
     (
-        df.withColumn(SLICE_RUN, F.lit(run))
+        df.hint("rebalance", *slice_columns)
+        .withColumn(SLICE_RUN, F.lit(run))
         .write.mode("append")
         .partitionBy(*slice_columns, SLICE_RUN)
         .parquet(path)
@@ -249,6 +251,16 @@ def append_slices(df: DataFrame, path: str, slice_columns: list[str]) -> None:
     spark.createDataFrame([(run,)], f"{SLICE_RUN} bigint").write.mode("append").parquet(f"{path}/{RUN_LOG}")
 
 
+def has_runs(spark: SparkSession, path: str) -> bool:
+    """Whether any run of the slice table is complete. Errors other than a missing table are raised."""
+    try:
+        return not spark.read.schema(f"{SLICE_RUN} bigint").parquet(f"{path}/{RUN_LOG}").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def _slice_view_sql(path: str, slice_columns: list[str], columns: list[str]) -> str:
     keys = ", ".join(f"`{c}`" for c in slice_columns)
     on = " AND ".join([f"t.`{c}` <=> l.`{c}`" for c in slice_columns] + [f"t.`{SLICE_RUN}` = l.`_latest`"])
