@@ -297,6 +297,15 @@ def csv_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(ns.table("bronze_orders_csv"))
 
 
+def csv_gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue over the loaded CSV export rows, to reconcile exports with the batch files."""
+    orders = enrich_orders(loaded_csv_orders(_csv_parsed(spark, data_dir)))
+    return publish_table(
+        spark, gold.daily_revenue(orders, sort=False), scratch_namespace(spark), "gold_daily_revenue_csv",
+        comment="Revenue and orders of each day of the CSV exports", properties={"quality": "gold"},
+    ).orderBy(F.col("order_date").asc_nulls_first())
+
+
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV export lines that do not load, with the first reason found."""
     return bad_csv_lines(_csv_parsed(spark, data_dir))
