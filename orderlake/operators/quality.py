@@ -91,6 +91,13 @@ def required_column_nulls(orders: DataFrame, columns=ORDER_COLUMNS) -> DataFrame
     )
 
 
+# The batch checks that single rows can break, as predicates that good rows meet.
+BATCH_ROW_RULES = (
+    ("bronze_order_id_not_null", "order_id IS NOT NULL"),
+    ("silver_amount_not_negative", "coalesce(quantity * unit_price >= 0, true)"),
+)
+
+
 def rule_passes(predicate: str) -> Column:
     """TRUE only when the predicate is TRUE; NULL and FALSE both fail."""
     return F.coalesce(F.expr(predicate), F.lit(False))

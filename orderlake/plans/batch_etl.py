@@ -11,21 +11,31 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import gold
 from orderlake.operators.enrich import to_bronze, to_silver
-from orderlake.operators.quality import Check, QualityCheckError, bronze_checks, silver_checks
+from orderlake.operators.quality import (
+    BATCH_ROW_RULES,
+    Check,
+    QualityCheckError,
+    apply_drop_rules,
+    bronze_checks,
+    dropped_rows,
+    silver_checks,
+)
 from orderlake.schemas import (
     BRONZE_TABLE,
     GOLD_CATEGORY_TABLE,
     GOLD_CUSTOMER_TABLE,
     GOLD_DAILY_TABLE,
+    QUARANTINE_TABLE,
     SILVER_TABLE,
 )
-from orderlake.tables import Namespace, StagedTable, commit_table, stage_table
+from orderlake.tables import Namespace, StagedTable, commit_table, publish_table, stage_table
 
 GOLD_TABLES = (
     (GOLD_DAILY_TABLE, gold.daily_revenue, "Revenue and orders of each day"),
@@ -160,3 +170,49 @@ def run_batch(
         failure.report = report
         raise failure
     return report
+
+
+def run_with_quarantine(
+    spark: SparkSession, orders: DataFrame, ns: Namespace, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Publish silver and gold although some rows are bad, and report each table's size.
+
+    Rows without an order id or with an amount below zero go to
+    ``orders_quarantine`` with the checks each one fails; all others become
+    silver and gold. The report has ``table_name``, ``row_count`` and
+    ``total_orders``, the order rows with an id that the table stands for.
+    """
+    stamp = as_of or dt.datetime.now(dt.timezone.utc)
+    bad = dropped_rows(to_bronze(orders, stamp), BATCH_ROW_RULES).withColumnRenamed("failed_rules", "failed_checks")
+    publish_table(
+        spark, bad, ns, QUARANTINE_TABLE, comment="Orders that fail a check", properties={"quality": "quarantine"}
+    )
+    silver = build_silver(spark, apply_drop_rules(orders, BATCH_ROW_RULES), ns, stamp)
+    publish_gold(spark, silver.table, ns)
+    counts = {SILVER_TABLE: F.count("order_id"), QUARANTINE_TABLE: F.count("order_id")}
+    counts |= {name: F.coalesce(F.sum("total_orders"), F.lit(0)) for name, _, _ in GOLD_TABLES}
+    sizes = [
+        spark.table(ns.table(name)).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), orders_held.alias("total_orders")
+        )
+        for name, orders_held in counts.items()
+    ]
+    return reduce(DataFrame.unionByName, sizes)
+
+
+# The sizes that ``run_with_quarantine`` reports.
+QUARANTINE_RUN_SQL = """
+WITH o AS (
+  SELECT *, CAST(timezone('UTC', order_timestamp) AS DATE) AS order_date,
+         CASE WHEN product_name IN ('Laptop', 'Tablet') THEN 'Computing'
+              WHEN product_name IN ('Monitor', 'Webcam') THEN 'Peripherals'
+              WHEN product_name IN ('Mouse', 'Keyboard', 'Headset') THEN 'Accessories' ELSE 'Other' END AS category,
+         order_id IS NULL OR coalesce(quantity * unit_price < 0, false) AS bad
+  FROM order_batch
+), g AS (SELECT * FROM o WHERE NOT bad)
+SELECT 'silver_orders' AS table_name, count(*) AS row_count, count(order_id) AS total_orders FROM g
+UNION ALL SELECT 'orders_quarantine', count(*), count(order_id) FROM o WHERE bad
+UNION ALL SELECT 'gold_daily_revenue', (SELECT count(*) FROM (SELECT DISTINCT order_date FROM g)), count(*) FROM g
+UNION ALL SELECT 'gold_category_summary', (SELECT count(*) FROM (SELECT DISTINCT category FROM g)), count(*) FROM g
+UNION ALL SELECT 'gold_customer_ltv', (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM g)), count(*) FROM g
+"""

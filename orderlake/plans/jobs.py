@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from orderlake.config import shared_work_dir, unique_name
-from orderlake.operators import approx, audit, duplicates, forecast, gold, quality, reports
+from orderlake.operators import approx, audit, corrections, customers, duplicates, forecast, gold, quality, reports
 from orderlake.operators.enrich import clean_feed_orders, enrich_orders, to_silver
 from orderlake.operators.merge import merge_current_orders
-from orderlake.plans.batch_etl import build_silver, load_bronze, publish_gold, run_batch
+from orderlake.plans.batch_etl import build_silver, load_bronze, publish_gold, run_batch, run_with_quarantine
 from orderlake.plans.daily_load import load_landing_day
 from orderlake.schemas import STREAM_QUARANTINE_TABLE, STREAM_SILVER_TABLE
 from orderlake.sources.batch_orders import file_date, read_batch_orders, read_landed_batch
@@ -112,6 +112,12 @@ def batch_etl_run(
     return run_batch(spark, orders, ns, raise_on_failure=False)
 
 
+def batch_quarantine_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver and gold from the good rows, set the others aside, and report each table's size."""
+    orders = read_batch_orders(spark, table_path(data_dir, "order_batch"))
+    return run_with_quarantine(spark, orders, scratch_namespace(spark))
+
+
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations and pass or fail of the bronze and silver checks, in one pass."""
     return quality.batch_quality_checks(to_silver(read_batch_orders(spark, table_path(data_dir, "order_batch"))))
@@ -258,6 +264,30 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_daily_revenue(daily)
 
 
+def price_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows priced over ten times, or under a tenth of, their product's median price."""
+    return corrections.price_outlier_rows(read_landed_batch(spark, table_path(data_dir, "order_batch")))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders and revenue as loaded, and with each order counted once in its latest version."""
+    return corrections.revenue_restatement(read_landed_batch(spark, table_path(data_dir, "order_batch")))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, order count and spend of each customer, scored from 1 to 5."""
+    landed = read_landed_batch(spark, table_path(data_dir, "order_batch"))
+    measures = stage_table(spark, customers.customer_measures(landed), scratch_namespace(spark), "customer_measures")
+    return customers.rfm_scores(measures.read(spark))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the same customers buy, with how much more often than chance."""
+    orders = read_batch_orders(spark, table_path(data_dir, "order_batch"))
+    baskets = stage_table(spark, customers.customer_baskets(orders), scratch_namespace(spark), "customer_baskets")
+    return customers.products_bought_together(baskets.read(spark))
+
+
 def silver_upsert_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed batch files into the current-orders table keyed by order id."""
     ns = scratch_namespace(spark)

@@ -78,6 +78,7 @@ CSV_HEADER = "order_id,customer_id,product_name,quantity,unit_price,order_timest
 # Table names of the batch layers and the streaming layers.
 BRONZE_TABLE = "bronze_orders"
 SILVER_TABLE = "silver_orders"
+QUARANTINE_TABLE = "orders_quarantine"
 GOLD_DAILY_TABLE = "gold_daily_revenue"
 GOLD_CATEGORY_TABLE = "gold_category_summary"
 GOLD_CUSTOMER_TABLE = "gold_customer_ltv"

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from orderlake.operators import audit, duplicates, gold, quality, reports
-from orderlake.plans import jobs
+from orderlake.operators import audit, corrections, customers, duplicates, gold, quality, reports
+from orderlake.plans import batch_etl, jobs
 from tests.compare import assert_same_rows, duck_rows
 
 CASES = [
@@ -28,6 +28,11 @@ CASES = [
     ("exact_duplicate_rows", duplicates.EXACT_DUPLICATE_ROWS_SQL, None),
     ("batch_file_audit", audit.BATCH_FILE_AUDIT_SQL, ["source_file"]),
     ("quality_checks", quality.QUALITY_CHECKS_SQL, ["check_name"]),
+    ("batch_quarantine_run", batch_etl.QUARANTINE_RUN_SQL, ["table_name"]),
+    ("price_outlier_rows", corrections.PRICE_OUTLIER_ROWS_SQL, None),
+    ("revenue_restatement", corrections.REVENUE_RESTATEMENT_SQL, ["order_date"]),
+    ("customer_rfm_scores", customers.CUSTOMER_RFM_SCORES_SQL, ["customer_id"]),
+    ("products_bought_together", customers.PRODUCTS_BOUGHT_TOGETHER_SQL, ["product_a", "product_b"]),
     ("required_column_nulls", quality.REQUIRED_COLUMN_NULLS_SQL, ["column_name"]),
 ]
 
