@@ -46,10 +46,13 @@ from orderlake.tables import (
     Namespace,
     append_slices,
     current_slices,
+    define_view,
+    folder_query,
     point_slice_view,
     point_view,
     publish_table,
     restore_tables,
+    stage_table,
     table_exists,
 )
 
@@ -67,6 +70,8 @@ RULE_METRICS_SCHEMA = (
     "valid_order_id bigint, valid_quantity bigint, valid_price bigint"
 )
 CUSTOMER_TABLE = "gold_customer_ltv_stream"
+# Log, in the cleaned table's folder, of the times the table was rebuilt.
+REBUILD_LOG = "rebuilds"
 
 QUARANTINE_COLUMNS = (
     "file_name",
@@ -179,10 +184,14 @@ class FeedPipeline:
         """Append cleaned rows to silver, partitioned by order month.
 
         Month partitions keep files few per micro-batch while letting gold
-        refreshes read only the months they recompute.
+        refreshes read only the months they recompute. Above them,
+        ``generation`` counts the rebuilds before the rows were written.
         """
-        silver = self.silver_stream().withColumn("order_month", F.trunc("order_date", "month"))
-        return self._sink(silver, STREAM_SILVER_TABLE, ["order_month"])
+        generation, _ = self._last_rebuild()
+        silver = self.silver_stream().withColumns(
+            {"generation": F.lit(generation), "order_month": F.trunc("order_date", "month")}
+        )
+        return self._sink(silver, STREAM_SILVER_TABLE, ["generation", "order_month"])
 
     def start_quarantine(self) -> StreamingQuery:
         dropped = quality.dropped_rows(self._bronze_source()).select(*QUARANTINE_COLUMNS)
@@ -190,14 +199,62 @@ class FeedPipeline:
 
     def _silver_schema(self) -> StructType:
         schema = self.silver_stream().schema
-        return schema.add("order_month", "date")
+        return schema.add("generation", "integer").add("order_month", "date")
 
     def _silver_source(self) -> DataFrame:
         return self.spark.readStream.schema(self._silver_schema()).parquet(self.data_path(STREAM_SILVER_TABLE))
 
     def silver_batch(self) -> DataFrame:
-        """All committed silver rows, read in batch; ``order_month`` is the partition column."""
-        return self.spark.read.schema(self._silver_schema()).parquet(self.data_path(STREAM_SILVER_TABLE))
+        """All committed silver rows, read in batch; ``order_month`` is a partition column.
+
+        After a rebuild these are the rebuilt rows and those streamed since.
+        """
+        generation, rebuilt = self._last_rebuild()
+        reader = self.spark.read.schema(self._silver_schema())
+        streamed = reader.parquet(self.data_path(STREAM_SILVER_TABLE)).where(F.col("generation") == generation)
+        return streamed.unionByName(reader.parquet(rebuilt)) if rebuilt else streamed
+
+    # --------------------------------------------------------------- rebuilds
+
+    def _last_rebuild(self) -> tuple[int, str | None]:
+        """How often silver was rebuilt, and the folder of the latest rebuilt rows."""
+        log = self.spark.read.schema("generation int, path string")
+        try:
+            last = log.parquet(f"{self.location}/{STREAM_SILVER_TABLE}/{REBUILD_LOG}").agg(
+                F.max(F.struct("generation", "path")).alias("last")
+            )
+            found = last.first()["last"]
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return 0, None
+            raise
+        return (found["generation"], found["path"]) if found else (0, None)
+
+    def rebuild_silver(self) -> None:
+        """Replace the rows of the cleaned table by those of every line landed so far.
+
+        A refresh first brings all landed files into bronze, from which the
+        rows are built anew. The streams' checkpoints stay as they are, so
+        later refreshes add only lines landed since. Rows streamed before the
+        rebuild stay on storage but are read no more. Daily gold is recomputed,
+        and so are the category and customer tables if the feed has them; the
+        other optional outputs keep what they took from the earlier rows. No
+        other refresh may run meanwhile. If a rebuild dies, run it again.
+        """
+        self.refresh()
+        if not self._ready(STREAM_SILVER_TABLE):
+            return
+        bronze = self.spark.read.schema(self.bronze_stream().schema).parquet(self.data_path(STREAM_BRONZE_TABLE))
+        rows = clean_feed_orders(quality.apply_drop_rules(bronze), keep_arrival=True)
+        rows = rows.withColumn("order_month", F.trunc("order_date", "month"))
+        staged = stage_table(self.spark, rows, self.ns, STREAM_SILVER_TABLE, partition_by=["order_month"])
+        generation = self._last_rebuild()[0] + 1
+        entry = self.spark.createDataFrame([(generation, staged.path)], "generation int, path string")
+        entry.write.mode("append").parquet(f"{self.location}/{STREAM_SILVER_TABLE}/{REBUILD_LOG}")
+        self.publish_views()
+        self.refresh_gold_full()
+        if table_exists(self.spark, self.ns, CATEGORY_TABLE):
+            self.refresh_category_and_customers()
 
     def _foreach(self, df: DataFrame, table: str, fn, mode: str = "append") -> StreamingQuery:
         writer = (
@@ -292,7 +349,7 @@ class FeedPipeline:
 
     def _merge_current(self, batch: DataFrame, batch_id: int) -> None:
         path = self.data_path(CURRENT_STREAM_TABLE)
-        merge_into_current(self.spark, batch.drop("order_month"), path, STREAM_ORDER)
+        merge_into_current(self.spark, batch.drop("generation", "order_month"), path, STREAM_ORDER)
         if not table_exists(self.spark, self.ns, CURRENT_STREAM_TABLE):
             point_slice_view(
                 self.spark, self.ns, CURRENT_STREAM_TABLE, path, ["id_block"],
@@ -451,12 +508,31 @@ class FeedPipeline:
             schema = StructType([schema[c] for c in columns])
         point_view(self.spark, self.ns, table, self.data_path(table), schema, comment, {"quality": layer})
 
+    def _silver_view(self) -> None:
+        """The cleaned table's view: rows streamed since the latest rebuild, and the rebuilt ones."""
+        name = STREAM_SILVER_TABLE
+        generation, rebuilt = self._last_rebuild()
+        if table_exists(self.spark, self.ns, name):
+            stored = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.ns.table(name)}").collect()}
+            if stored.get("generation") == str(generation):
+                return
+        elif not self._has_data(name):
+            return
+        columns = self._silver_schema()
+        columns = StructType([columns[c] for c in (*STREAM_SILVER_COLUMNS, "arrived_at")])
+        query = f"{folder_query(self.data_path(name), columns)} WHERE `generation` = {generation}"
+        if rebuilt:
+            query += f" UNION ALL {folder_query(rebuilt, columns)}"
+        define_view(
+            self.spark, self.ns, name, query, "Feed orders that pass every drop rule, enriched",
+            {"quality": "silver", "generation": str(generation)},
+        )
+
     def publish_views(self) -> None:
         """Catalog views over the committed rows of each streaming table."""
         bronze_cols = list(BRONZE_FEED_COLUMNS) + ["arrived_at"]
-        silver_cols = list(STREAM_SILVER_COLUMNS) + ["arrived_at"]
         self._view(STREAM_BRONZE_TABLE, bronze_cols, "One row per line of the landed feed files", "bronze")
-        self._view(STREAM_SILVER_TABLE, silver_cols, "Feed orders that pass every drop rule, enriched", "silver")
+        self._silver_view()
         self._view(STREAM_QUARANTINE_TABLE, None, "Orders removed by the drop rules", "quarantine")
         self._view(WATERMARKED_TABLE, None, "Daily revenue finalised after the lateness bound", "gold")
 

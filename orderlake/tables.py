@@ -125,24 +125,40 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def point_view(
+def define_view(
     spark: SparkSession,
     ns: Namespace,
     name: str,
-    path: str,
-    schema: StructType,
+    query: str,
     comment: str | None = None,
     properties: dict[str, str] | None = None,
 ) -> None:
-    """Create or replace the catalog view ``name`` over the Parquet folder ``path``."""
+    """Create or replace the catalog view ``name`` over a SQL query."""
     ddl = f"CREATE OR REPLACE VIEW {ns.table(name)}"
     if comment:
         ddl += f" COMMENT '{_quote(comment)}'"
     if properties:
         props = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in properties.items())
         ddl += f" TBLPROPERTIES ({props})"
-    ddl += f" AS SELECT {_select_list(schema)} FROM parquet.`{path}`"
-    _define_view(spark, ns, name, ddl)
+    _define_view(spark, ns, name, f"{ddl} AS {query}")
+
+
+def folder_query(path: str, schema: StructType) -> str:
+    """SQL that reads the columns of ``schema`` from a Parquet folder."""
+    return f"SELECT {_select_list(schema)} FROM parquet.`{path}`"
+
+
+def point_view(
+    spark: SparkSession,
+    ns: Namespace,
+    name: str,
+    path: str,
+    schema: StructType,
+    comment: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> None:
+    """Create or replace the catalog view ``name`` over the Parquet folder ``path``."""
+    define_view(spark, ns, name, folder_query(path, schema), comment, properties)
 
 
 def check_same_columns(stored: StructType, new: StructType, name: str) -> None:
@@ -293,11 +309,5 @@ def point_slice_view(
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Create or replace a catalog view over the current slices of ``path``."""
-    ddl = f"CREATE OR REPLACE VIEW {ns.table(name)}"
-    if comment:
-        ddl += f" COMMENT '{_quote(comment)}'"
-    if properties:
-        props = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in properties.items())
-        ddl += f" TBLPROPERTIES ({props})"
-    _define_view(spark, ns, name, ddl + " AS " + _slice_view_sql(path, slice_columns, columns))
+    define_view(spark, ns, name, _slice_view_sql(path, slice_columns, columns), comment, properties)
     return spark.table(ns.table(name))

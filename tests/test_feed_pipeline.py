@@ -7,8 +7,10 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderlake.config import unique_name
+from orderlake.operators.enrich import clean_feed_orders
 from orderlake.streaming.feed import FeedPipeline
 from orderlake.tables import Namespace
 
@@ -29,6 +31,37 @@ def _orders(feed):
     return feed.table("gold_daily_revenue_stream").first()["total_orders"]
 
 
+def _ids(feed):
+    return sorted(r["order_id"] for r in feed.table("silver_orders_cleaned").collect())
+
+
+def test_a_rebuilt_table_holds_every_line_once_and_the_feed_carries_on(spark, work_dir, monkeypatch):
+    folder = f"{work_dir}/landing"
+    os.makedirs(folder)
+    ns = Namespace("spark_catalog", unique_name("feed"))
+    ns.ensure(spark)
+    feed = FeedPipeline(spark, folder, folder, ns)
+    _land(folder, "a", range(4))
+    with monkeypatch.context() as patch:
+        # A first refresh that loses a row and repeats the others.
+        def faulty(rows, **kwargs):
+            good = clean_feed_orders(rows, **kwargs).where("order_id > 0")
+            return good.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))).drop("copy")
+
+        patch.setattr("orderlake.streaming.feed.clean_feed_orders", faulty)
+        feed.refresh()
+    assert _ids(feed) == [1, 1, 2, 2, 3, 3]
+    _land(folder, "b", range(10, 12))
+    for _ in range(2):
+        feed.rebuild_silver()
+        assert _ids(feed) == [0, 1, 2, 3, 10, 11]
+        assert _orders(feed) == 6
+    _land(folder, "c", range(20, 23))
+    feed.refresh()
+    assert _ids(feed) == [0, 1, 2, 3, 10, 11, 20, 21, 22]
+    assert _orders(feed) == 9
+
+
 def test_old_files_count_and_gold_catches_up_after_a_crash(spark, work_dir, monkeypatch):
     folder = f"{work_dir}/landing"
     os.makedirs(folder)
