@@ -50,11 +50,11 @@ def is_json_object(body: Column, parsed: Column) -> Column:
         parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
         & body.rlike(OBJECT_TEXT)
-        & _one_value(body)
+        & holds_one_value(body)
     )
 
 
-def _one_value(body: Column) -> Column:
+def holds_one_value(body: Column) -> Column:
     """Whether nothing follows the line's first JSON value: as an array, the line then has one element."""
     elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<VARIANT>", JSON_OPTIONS)
     return F.coalesce(F.size(elements) == 1, F.lit(False))

@@ -2,8 +2,8 @@
 
 Row equality follows Spark grouping: NULL equals NULL, NaN equals NaN and
 text compares byte for byte. The current version of an order is picked with
-``max_by`` over an ordering key, a hash aggregate with map-side combining,
-instead of a window sort over every row of the key.
+``max_by`` over an ordering key, which combines rows before the shuffle,
+instead of a window over every row of the key.
 """
 
 from __future__ import annotations

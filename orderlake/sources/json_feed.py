@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.json_values import (
+    holds_one_value,
     is_blank,
     is_json_object,
     OBJECT_TEXT,
@@ -92,11 +93,11 @@ def corrupt_feed_lines(lines: DataFrame) -> DataFrame:
 def feed_key_kinds(lines: DataFrame) -> DataFrame:
     """One row per (object line, top-level key, value kind).
 
-    The map of keys parsed here also tells whether the line is one JSON
-    object, so each line is parsed twice, not three times.
+    Lines that are not exactly one JSON object have no keys.
     """
     mapped = lines.where(~is_blank("body")).withColumn("_map", parse_object_map("body"))
-    objects = mapped.where(F.col("_map").isNotNull() & F.col("body").rlike(OBJECT_TEXT))
+    one_object = F.col("body").rlike(OBJECT_TEXT) & holds_one_value(F.col("body"))
+    objects = mapped.where(F.col("_map").isNotNull() & one_object)
     return objects.select(
         "file_name",
         "line_no",
