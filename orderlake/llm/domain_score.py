@@ -5,10 +5,12 @@ and one from all documents, give every word a loss. A document's score is its
 mean background loss minus its mean target loss, in bits a word: the higher,
 the closer to the target.
 
-Vocabulary and word pairs are those that make up at least ``rarest`` of all
-words. There are at most 1 / ``rarest`` of each, whatever the corpus, which
-bounds what is broadcast. Rarer words share one entry, rarer pairs fall back to
-their second word; both still count and are scored.
+The models know every word and word pair that occurs at least twice. Those that
+make up at least ``rarest`` of all words, at most 1 / ``rarest`` of each, are
+broadcast. All others stay in a table that grows with the corpus, and the words
+and pairs of documents are joined to it. As each of them is rare, none makes a
+join uneven. Words that occur once share one entry; pairs that occur once fall
+back to their second word. Both still count and are scored.
 
 Defined results: texts without words score 0 with 0 losses. Without target
 words both models are the same and every score is 0.
@@ -16,72 +18,126 @@ words both models are the same and every score is 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.texts import read_words, slices, text_column
+from orderlake.config import shared_work_dir, unique_name
+from orderlake.llm.texts import pair_hashes, read_words, slices, text_column
 
 # Distinct keys a task adds up before passing their counts on.
 KEPT_KEYS = 1_000_000
+# Occurrences from which the models know a word or pair.
+LEAST = 2
 # Weight of the word pair against the single word.
 PAIR_WEIGHT = 0.6
 # Words of the whole corpus's distribution added to each model, and to each word's followers.
 WORD_SMOOTHING = 1000.0
 PAIR_SMOOTHING = 5.0
+# Stands for any word, so that single words have keys like pairs.
+ANY = np.uint64(0)
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sums of their rows of counts."""
-    key, count = np.concatenate(keys), np.concatenate(counts)
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Rows (before, word, target, total) with the counts of equal pairs added up."""
+    rows = np.concatenate(parts)
+    key = pair_hashes(rows[:, 0].view(np.uint64), rows[:, 1].view(np.uint64))
     order = np.argsort(key, kind="stable")
-    key, count = key[order], count[order]
+    key, rows = key[order], rows[order]
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-    return key[first], np.add.reduceat(count, first) if len(first) else count
+    return np.column_stack([rows[first, :2], np.add.reduceat(rows[:, 2:], first)]) if len(first) else rows
 
 
-def _counted(docs: DataFrame, read) -> DataFrame:
-    """(key, target, total) over all documents (text, target), from the keys ``read`` finds in a slice."""
+def _counted(docs: DataFrame, read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """(before, word, target, total) over all documents (text, target), from the pairs ``read`` finds in a slice."""
+    names = ["before", "word", "target", "total"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, held = [], [], 0
-
-        def passed_on() -> pa.RecordBatch:
-            key, sums = _summed(keys, counts)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(sums[:, 0]), pa.array(sums[:, 1])], ["key", "target", "total"]
-            )
-
+        parts, held = [], 0
         for batch in slices(batches, "text"):
-            key, row = read(text_column(batch, "text"))
+            before, word, row = read(text_column(batch, "text"))
             target = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(np.int64)
-            key, count = _summed([key], [np.column_stack([target[row], np.ones(len(row), np.int64)])])
-            keys.append(key)
-            counts.append(count)
-            held += len(key)
+            pairs = before.view(np.int64), word.view(np.int64)
+            parts.append(_summed([np.column_stack([*pairs, target[row], np.ones(len(row), np.int64)])]))
+            held += len(parts[-1])
             if held > 2 * KEPT_KEYS:
-                key, count = _summed(keys, counts)
-                keys, counts, held = [key], [count], len(key)
+                parts = [_summed(parts)]
+                held = len(parts[0])
                 if held > KEPT_KEYS:
-                    yield passed_on()
-                    keys, counts, held = [], [], 0
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts[0].T], names)
+                    parts, held = [], 0
         if held:
-            yield passed_on()
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(parts).T], names)
+
+    rows = docs.select("text", "target").mapInArrow(count, "before long, word long, target long, total long")
+    return rows.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
+
+
+def word_numbers(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Numbers of words in the sorted vocabulary from 1 on; 0 for all others."""
+    if not len(words):
+        return np.zeros(len(hashes), np.uint64)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, at + 1, 0).astype(np.uint64)
+
+
+def read_pairs(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each word, the word, and its row.
 
-    rows = docs.select("text", "target").mapInArrow(count, "key long, target long, total long")
-    return rows.groupBy("key").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
+    Common words are given by number, others by hash. Texts begin after a word
+    of their own.
+    """
+    found = read_words(column)
+    number = word_numbers(found.hashes, words)
+    word = np.where(number > 0, number, found.hashes)
+    before = np.empty_like(word)
+    before[1:] = word[:-1]
+    before[found.bounds[:-1][found.counts > 0]] = len(words) + 1
+    return before, word, found.rows
 
 
 @dataclass(frozen=True)
-class Models:
-    """Log2 probabilities of both models (target, background).
+class Chances:
+    """Smoothed probabilities in both models (target, background), from counts (target, total).
+
+    ``sums`` are the counts of all words and ``entries`` is the size of the
+    vocabulary. The models match in size: the background's counts are scaled to
+    the target's words.
+    """
+
+    sums: np.ndarray
+    entries: int
+
+    @property
+    def matched(self) -> np.ndarray:
+        return np.array([1.0, self.sums[0] / self.sums[1]])
+
+    def word(self, counts: np.ndarray) -> np.ndarray:
+        prior = (counts[:, 1:] + 1) / (self.sums[1] + self.entries)
+        return (counts * self.matched + WORD_SMOOTHING * prior) / (self.sums * self.matched + WORD_SMOOTHING)
+
+    def rest(self, starts: np.ndarray) -> np.ndarray:
+        """What a word leaves to unknown pairs; ``starts`` counts the known pairs it begins."""
+        return PAIR_WEIGHT * PAIR_SMOOTHING / (starts * self.matched + PAIR_SMOOTHING) + 1 - PAIR_WEIGHT
+
+    def pair_term(self, counts: np.ndarray, word: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Bits by which a known pair exceeds an unknown one of the same words."""
+        chance = self.word(word)
+        follows = (counts * self.matched + PAIR_SMOOTHING * chance) / (starts * self.matched + PAIR_SMOOTHING)
+        return np.log2((PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * chance) / (chance * self.rest(starts)))
+
 
-    A known word pair has its own; any other word has that of the word plus
-    what the word before it leaves to unknown pairs.
+@dataclass(frozen=True)
+class CommonTerms:
+    """Log2 probabilities of both models (target, background) for common words and pairs.
+
+    A word has its own bits plus what the word before it leaves to unknown
+    pairs; a known pair adds its term. Entry 0 stands for words that occur once.
     """
 
     words: np.ndarray
@@ -90,97 +146,159 @@ class Models:
     pairs: np.ndarray
     pair_bits: np.ndarray
 
-    def losses(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Word count of each text, and its mean loss under both models."""
-        keys, rows = pair_keys(column, self.words)
-        at = np.minimum(np.searchsorted(self.pairs, keys), max(len(self.pairs) - 1, 0))
-        bits = self.word_bits[(keys & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-        bits = bits + self.rest_bits[(keys >> np.uint64(32)).astype(np.int64)]
+    def losses(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Word count and summed bits of each text, and keys and rows of the rare terms still to be added."""
+        before, word, rows = read_pairs(column, self.words)
+        numbers = [np.where(x < len(self.word_bits), x, 0).astype(np.int64) for x in (before, word)]
+        bits = self.rest_bits[numbers[0]] + self.word_bits[numbers[1]]
+        keys = pair_hashes(before, word)
+        known = np.zeros(len(keys), bool)
         if len(self.pairs):
-            bits = np.where((self.pairs[at] == keys)[:, None], self.pair_bits[at], bits)
+            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+            known = self.pairs[at] == keys
+            bits[known] += self.pair_bits[at[known]]
+        begins, ends = numbers[0] == 0, numbers[1] == 0
+        rare = [keys[~known], pair_hashes(before[begins], ANY), pair_hashes(ANY, word[ends])]
+        sums = [np.bincount(rows, bits[:, i], len(column)) for i in (0, 1)]
         counts = np.bincount(rows, minlength=len(column))
-        sums = [np.bincount(rows, -bits[:, i], len(column)) for i in (0, 1)]
-        return counts, np.column_stack(sums) / np.maximum(counts, 1)[:, None]
+        return counts, np.column_stack(sums), np.concatenate(rare), np.concatenate([rows[~known], rows[begins], rows[ends]])
 
 
-def word_numbers(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Numbers of words in the sorted vocabulary from 1 on; 0 for all others."""
-    if not len(words):
-        return np.zeros(len(hashes), np.uint64)
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, at + 1, 0).astype(np.uint64)
+@dataclass(frozen=True)
+class Models:
+    """Both models: common terms to broadcast, and the table (key, target_term, background_term) of all others."""
 
+    common: CommonTerms
+    rare: DataFrame
 
-def pair_keys(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the word before it, as one number, and its row. Texts begin after a word of their own."""
-    found = read_words(column)
-    number = word_numbers(found.hashes, words)
-    before = np.empty_like(number)
-    before[1:] = number[:-1]
-    before[found.bounds[:-1][found.counts > 0]] = len(words) + 1
-    return before << np.uint64(32) | number, found.rows
+    @property
+    def word_bits(self) -> np.ndarray:
+        return self.common.word_bits
+
+
+def _terms(rows: DataFrame, terms: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """(key, target_term, background_term) from the keys and bits ``terms`` gives for each part of the rows."""
+
+    def convert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            key, bits = terms(frame)
+            yield pd.DataFrame({"key": key.view(np.int64), "target_term": bits[:, 0], "background_term": bits[:, 1]})
+
+    return rows.mapInPandas(convert, "key long, target_term double, background_term double")
+
+
+def _pair_keys(frame: pd.DataFrame) -> np.ndarray:
+    return pair_hashes(*(frame[name].to_numpy(np.int64).view(np.uint64) for name in ("before", "word")))
 
 
 def fit(docs: DataFrame, target: DataFrame, rarest: float = 1e-6) -> Models:
     """Count words, then word pairs, over all of ``docs``; ``target`` names the target documents by doc_id."""
-    everything = docs.select("text", F.lit(False).alias("target"))
-    words = _counted(everything, lambda column: (lambda w: (w.hashes, w.rows))(read_words(column)))
+    spark = docs.sparkSession
+
+    def single_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = read_words(column)
+        return np.zeros_like(found.hashes), found.hashes, found.rows
+
+    words = _counted(docs.select("text", F.lit(False).alias("target")), single_words).select("word", "total")
     words.persist()
-    total = words.agg(F.sum("total")).first()[0] or 0
-    known = words.where(F.col("total") >= max(2, rarest * total)).select("key").toPandas()["key"].to_numpy(np.int64)
+    common = max(LEAST, rarest * (words.agg(F.sum("total")).first()[0] or 0))
+    known = words.where(F.col("total") >= common).select("word").toPandas()["word"].to_numpy(np.int64)
     words.unpersist()
     vocabulary = np.sort(known.view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     marked = docs.select("doc_id", "text").join(
         target.select("doc_id", F.lit(True).alias("target")).dropDuplicates(["doc_id"]).hint("shuffle_hash"), "doc_id", "left"
     )
-    pairs = _counted(marked, lambda column: pair_keys(column, shared.value))
-    pairs.persist()
-    number = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word")
-    single = pairs.groupBy(number).agg(F.sum("target"), F.sum("total")).toPandas().to_numpy(np.int64)
-    often = pairs.where(F.col("total") >= max(2, rarest * total)).toPandas().to_numpy(np.int64)
-    pairs.unpersist()
-    return _models(vocabulary, single, often[np.argsort(often[:, 0])])
-
-
-def _models(vocabulary: np.ndarray, single: np.ndarray, often: np.ndarray) -> Models:
-    """Probabilities from counts (key, target, total), both models smoothed alike."""
-    words = np.zeros((len(vocabulary) + 2, 2))
-    words[single[:, 0]] = single[:, 1:]
-    if not words[:, 0].any():
-        words[:, 0], often = words[:, 1], often[:, [0, 2, 2]]
-    # The models match in size: the background's counts are scaled to the target's words.
-    sums = np.maximum(words.sum(axis=0), 1)
-    matched = np.array([1.0, sums[0] / sums[1]])
-    prior = (words[:, 1:] + 1) / (words[:, 1] + 1).sum()
-    chance = (words * matched + WORD_SMOOTHING * prior) / (sums * matched + WORD_SMOOTHING)
-    before, word = often[:, 0] >> 32, often[:, 0] & 0xFFFFFFFF
-    starts = np.zeros_like(words)
-    np.add.at(starts, before, often[:, 1:])
-    room = starts * matched + PAIR_SMOOTHING
-    follows = (often[:, 1:] * matched + PAIR_SMOOTHING * chance[word]) / room[before]
+    counted = _counted(marked, lambda column: read_pairs(column, shared.value))
+    counted.persist()
+    sums = np.array([x or 0 for x in counted.agg(F.sum("target"), F.sum("total")).first()], np.float64)
+    pairs = counted
+    if not sums[0]:
+        pairs, sums = counted.withColumn("target", F.col("total")), sums[[1, 1]]
+
+    def numbered(code: str) -> Column:
+        return F.col(code).between(1, len(vocabulary) + 1)
+
+    def by_number(rows: DataFrame, code: str) -> np.ndarray:
+        found, counts = rows.where(numbered(code)).toPandas().to_numpy(np.int64), np.zeros((len(vocabulary) + 2, 2))
+        counts[found[:, 0]] = found[:, 1:]
+        return counts
+
+    repeated = pairs.where(F.col("total") >= LEAST)
+    single = pairs.groupBy("word").agg(F.sum("target").alias("word_target"), F.sum("total").alias("word_total"))
+    starts = repeated.groupBy("before").agg(F.sum("target").alias("start_target"), F.sum("total").alias("start_total"))
+    rare = single.where(~numbered("word") & (F.col("word_total") >= LEAST))
+    rare = rare.join(starts.withColumnRenamed("before", "word"), "word", "left").fillna(0)
+    rare.persist()
+    size, *rare_sums = (x or 0 for x in rare.agg(F.count("word"), F.sum("word_target"), F.sum("word_total")).first())
+    word_counts, start_counts = by_number(single, "word"), by_number(starts, "before")
+    word_counts[0] = sums - word_counts.sum(axis=0) - rare_sums
+    chances = Chances(np.maximum(sums, 1), len(word_counts) + size)
+    tables = spark.sparkContext.broadcast((word_counts, start_counts))
+
+    def pair_terms(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of common words come from the broadcast tables, those of rare words from the row."""
+        sides = []
+        for counts, code, kind in zip(tables.value, ("word", "before"), ("word", "start")):
+            number = frame[code].to_numpy(np.int64)
+            inside = (number > 0) & (number < len(counts))
+            own = frame[[f"{kind}_target", f"{kind}_total"]].to_numpy(np.float64) if f"{kind}_total" in frame else np.zeros((len(frame), 2))
+            sides.append(np.where(inside[:, None], counts[np.where(inside, number, 0)], own))
+        return _pair_keys(frame), chances.pair_term(frame[["target", "total"]].to_numpy(np.float64), *sides)
+
+    def word_terms(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        word = frame["word"].to_numpy(np.int64).view(np.uint64)
+        own = chances.word(frame[["word_target", "word_total"]].to_numpy(np.float64)) / chances.word(tables.value[0][:1])
+        rest = chances.rest(frame[["start_target", "start_total"]].to_numpy(np.float64))
+        return np.concatenate([pair_hashes(ANY, word), pair_hashes(word, ANY)]), np.log2(np.concatenate([own, rest]))
+
+    often = repeated.where(F.col("total") >= common).toPandas()
+    seldom = repeated.where(F.col("total") < common)
+    of_common = numbered("before") & numbered("word")
+    of_rare = seldom.where(~of_common).join(rare.select("word", "word_target", "word_total"), "word", "left").join(
+        rare.select(F.col("word").alias("before"), "start_target", "start_total"), "before", "left"
+    )
+    path = f"{shared_work_dir(spark)}/{unique_name('terms')}"
+    _terms(seldom.where(of_common), pair_terms).union(_terms(of_rare, pair_terms)).union(_terms(rare, word_terms)).write.parquet(path)
+    rare.unpersist()
+    counted.unpersist()
+    keys, bits = pair_terms(often)
+    order = np.argsort(keys)
     return Models(
-        vocabulary,
-        np.log2(chance),
-        np.log2(PAIR_WEIGHT * PAIR_SMOOTHING / room + 1 - PAIR_WEIGHT),
-        often[:, 0].astype(np.uint64),
-        np.log2(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * chance[word]),
+        CommonTerms(vocabulary, np.log2(chances.word(word_counts)), np.log2(chances.rest(start_counts)), keys[order], bits[order]),
+        spark.read.parquet(path),
     )
 
 
 def score(docs: DataFrame, models: Models) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, score) of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = docs.sparkSession.sparkContext.broadcast(models.common)
+    names = ["row", "key", "doc_id", "n_words", "target_bits", "background_bits"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row with the common terms of each document, and one for each rare term it may have."""
         for batch in slices(batches, "text"):
-            counts, losses = shared.value.losses(text_column(batch, "text"))
-            values = [counts, losses[:, 0], losses[:, 1], losses[:, 1] - losses[:, 0]]
-            names = ["doc_id", "n_words", "target_loss", "background_loss", "score"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, values)], names)
+            counts, bits, keys, rows = shared.value.losses(text_column(batch, "text"))
+            number = batch.column(2)
+            yield pa.RecordBatch.from_arrays([number, number, batch.column(0), *map(pa.array, (counts, bits[:, 0], bits[:, 1]))], names)
+            none = [pa.nulls(len(keys), kind) for kind in (batch.column(0).type, pa.int64(), pa.float64(), pa.float64())]
+            yield pa.RecordBatch.from_arrays([number.take(pa.array(rows)), pa.array(keys.view(np.int64)), *none], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        rate, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
+    parts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        rate, f"row long, key long, doc_id {kind}, n_words long, target_bits double, background_bits double"
+    )
+    whole = F.col("n_words").isNotNull()
+    joined = parts.join(models.rare.hint("shuffle_hash"), "key", "left").where(whole | F.col("target_term").isNotNull())
+
+    def loss(model: str) -> Column:
+        bits = F.sum(F.when(whole, F.col(f"{model}_bits")).otherwise(F.col(f"{model}_term")))
+        return (-bits / F.greatest(F.sum("n_words"), F.lit(1))).alias(f"{model}_loss")
+
+    scored = joined.groupBy("row").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum("n_words").alias("n_words"), loss("target"), loss("background")
+    )
+    return scored.select(
+        "doc_id", "n_words", "target_loss", "background_loss", (F.col("background_loss") - F.col("target_loss")).alias("score")
     )

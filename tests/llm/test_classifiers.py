@@ -78,3 +78,16 @@ def test_domain_losses_are_proper_and_odd_rows_defined(spark, make_docs):
     same = domain_score.fit(docs, target.limit(0))
     assert all(abs(r["score"]) < 1e-9 for r in domain_score.score(docs, same).collect())
     assert domain_score.score(docs.limit(0), domain_score.fit(docs.limit(0), target)).collect() == []
+
+
+def test_domain_scores_do_not_depend_on_what_is_broadcast(spark, make_docs):
+    # Words of a small domain are rare in a large corpus and must still tell its documents.
+    docs = make_docs([f"common words here term{i % 7} and term{i % 5} once{i}" for i in range(40)] + ["common words only"] * 40 + [None])
+    target = spark.createDataFrame([(i,) for i in range(0, 40, 7)], "doc_id long")
+    found = []
+    for rarest in (1e-6, 0.05, 1.0):
+        rows = domain_score.score(docs, domain_score.fit(docs, target, rarest)).collect()
+        found.append({r["doc_id"]: (r["n_words"], r["target_loss"], r["background_loss"]) for r in rows})
+    assert len(found[0]) == 81 and found[0][0][1] < found[0][0][2]
+    for other in found[1:]:
+        assert all(other[i] == pytest.approx(found[0][i]) for i in found[0])
