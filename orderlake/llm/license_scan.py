@@ -4,7 +4,8 @@ Every run of three words is hashed and joined to the places where notices hold
 the same run. A copied notice puts all its matches at one offset between
 document and notice, its diagonal; a missing or added word shifts the rest to
 a neighbouring diagonal. The share of a notice's runs found on neighbouring
-diagonals is its score. Only column expressions and joins are used.
+diagonals is its score. Licences that differ in a name or version only are told
+apart by runs that a copy must hold. Only column expressions and joins are used.
 
 Defined results: NULL texts have no words. Rows with equal ids are read as one
 document. Word positions count from 0.
@@ -27,11 +28,15 @@ ENOUGH = 0.8
 
 @dataclass(frozen=True)
 class Notice:
-    """A licence's label, words that announce it, and whether all of them must stand together."""
+    """A licence's label, words that announce it, and whether all of them must stand together.
+
+    ``needed`` are runs of the words without which a text announces another licence.
+    """
 
     label: str
     words: str
     exact: bool = False
+    needed: tuple[str, ...] = ()
 
 
 PHRASES = (
@@ -56,6 +61,88 @@ NOTICES = (
     Notice("unlicense", "this is free and unencumbered software released into the public domain"),
 )
 
+
+def _gnu_headers(label: str, name: str, version: str, any_version: bool = False) -> tuple[Notice, ...]:
+    """The file header of a GNU licence: whole, its core alone, and for one version only."""
+    core = f"gnu {name} public license as published by the free software foundation"
+    named = " ".join(f"gnu {name} public".split()[:RUN])
+    later, only = ((named,), (named,)) if any_version else ((named, f"either version {version}"), (named, f"foundation version {version}"))
+    return (
+        Notice(
+            label,
+            f"you can redistribute it and or modify it under the terms of the {core} either version {version} of the license"
+            " or at your option any later version",
+            needed=later,
+        ),
+        Notice(label, f"{core} either version {version}", needed=later),
+        Notice(label, f"{core} version {version}", needed=only),
+    )
+
+
+HEADERS = (
+    *_gnu_headers("gpl-2", "general", "2"),
+    *_gnu_headers("gpl-3", "general", "3"),
+    *_gnu_headers("lgpl", "lesser general", "3", any_version=True),
+    *_gnu_headers("lgpl", "library general", "2", any_version=True),
+    *_gnu_headers("agpl-3", "affero general", "3"),
+    Notice(
+        "mpl-2",
+        "this source code form is subject to the terms of the mozilla public license v 2 0"
+        " if a copy of the mpl was not distributed with this file you can obtain one at",
+    ),
+    Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", needed=("license v 2",)),
+    *(
+        Notice(
+            "epl-2",
+            "this program and the accompanying materials are made available under the terms of the"
+            f" eclipse public license {version} which is available at",
+            needed=(" ".join(f"license {version}".split()[:RUN]),),
+        )
+        for version in ("2 0", "v 2 0", "v2 0")
+    ),
+)
+OPENINGS = (
+    Notice(
+        "gpl-2",
+        "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general"
+        " public license is intended to guarantee your freedom to share and change free software",
+        needed=("public license is",),
+    ),
+    Notice(
+        "gpl-3",
+        "the gnu general public license is a free copyleft license for software and other kinds of works the licenses for most"
+        " software and other practical works are designed to take away your freedom to share and change the works",
+        needed=("gnu general public",),
+    ),
+    Notice(
+        "lgpl",
+        "this license the lesser general public license applies to some specially designated software packages typically libraries"
+        " of the free software foundation and other authors who decide to use it",
+    ),
+    Notice(
+        "lgpl",
+        "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu"
+        " general public license supplemented by the additional permissions listed below",
+    ),
+    Notice(
+        "agpl-3",
+        "the gnu affero general public license is a free copyleft license for software and other kinds of works specifically"
+        " designed to ensure cooperation with the community in the case of network server software",
+        needed=("gnu affero general",),
+    ),
+    Notice(
+        "mpl-2",
+        "1 1 contributor means each individual or legal entity that creates contributes to the creation of or owns covered software"
+        " 1 2 contributor version means the combination of the contributions of others if any used by a contributor",
+    ),
+    Notice(
+        "epl-2",
+        "eclipse public license v 2 0 the accompanying program is provided under the terms of this eclipse public license agreement"
+        " any use reproduction or distribution of the program constitutes recipient s acceptance of this agreement",
+        needed=("license v 2",),
+    ),
+)
+
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The join key under which every document meets one row, with its word count as position.
 _WHOLE = 0
@@ -80,6 +167,13 @@ def _run_hashes(column: str) -> Column:
     return F.concat(runs, F.array(whole))
 
 
+def _needed_places(notice: Notice) -> Column:
+    """Places of the runs that a copy of the notice must hold."""
+    split = notice.words.split()
+    runs = [" ".join(split[i : i + RUN]) for i in range(len(split) - RUN + 1)]
+    return F.array(*(F.lit(runs.index(run)) for run in notice.needed)).cast("array<int>")
+
+
 def _rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """A small table of constants."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
@@ -94,7 +188,7 @@ def _notice_runs(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame:
     return runs.union(_rows(spark, [{"run": _WHOLE, "notice": -1, "place": 0}]))
 
 
-def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = PHRASES + NOTICES) -> DataFrame:
+def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = PHRASES + NOTICES + HEADERS + OPENINGS) -> DataFrame:
     """(doc_id, n_words, found) of every document.
 
     ``found`` lists the notices with label, first word, share of runs found and
@@ -108,22 +202,25 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = PHRASES + NOTICE
         F.collect_set("place").alias("places"), F.sum("at").alias("words")
     )
     facts = _rows(docs.sparkSession, [
-        {"notice": i, "label": n.label, "exact": n.exact, "runs": len(n.words.split()) - RUN + 1} for i, n in enumerate(notices)
+        {"notice": i, "label": n.label, "exact": n.exact, "runs": len(n.words.split()) - RUN + 1, "needed": _needed_places(n)}
+        for i, n in enumerate(notices)
     ])
     # An exact phrase needs one diagonal, so copies side by side are not merged.
     in_order = Window.partitionBy("doc_id", "notice").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.when(F.col("exact"), 0).otherwise(DRIFT)
     copies = diagonals.join(F.broadcast(facts), "notice", "left").withColumn("apart", apart.cast("int"))
     copies = copies.withColumn("copy", F.sum(F.coalesce("apart", F.lit(0))).over(in_order))
+    held = F.array_distinct(F.flatten(F.collect_list("places")))
     found = copies.groupBy("doc_id", "notice", "copy").agg(
         F.first("label").alias("label"),
         F.first("exact").alias("exact"),
         F.min(F.greatest("diagonal", F.lit(0))).alias("first_word"),
-        (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("runs")).alias("share"),
+        (F.size(held) / F.first("runs")).alias("share"),
+        (F.size(F.array_except(F.first("needed"), held)) == 0).alias("told"),
         F.sum("words").alias("words"),
     )
     enough = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(ENOUGH)
-    notice = F.when(enough, F.struct("label", "exact", "first_word", "share"))
+    notice = F.when(enough & F.col("told"), F.struct("label", "exact", "first_word", "share"))
     return found.groupBy("doc_id").agg(
         F.sum(F.when(F.col("notice") < 0, F.col("words"))).alias("n_words"), F.collect_list(notice).alias("found")
     )
