@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import acos, ceil, log, pi
 
 import numpy as np
 import pandas as pd
@@ -28,16 +29,23 @@ class Settings:
     """Least cosine of a link, and the shape of the index.
 
     ``sample`` bounds the vectors the rotations are learned from.
-    ``rotations`` x (code bits / ``key_bits``) tables are kept. ``block`` is
-    the largest number of vectors compared with each other in one step.
+    As many tables are kept as find the share ``found`` of the links at the
+    least cosine; closer vectors are found more often. ``block`` is the largest
+    number of vectors compared with each other in one step.
     """
 
     cosine: float = 0.93
     sample: int = 10_000
-    rotations: int = 2
+    found: float = 0.99
     key_bits: int = 10
     block: int = 1000
 
+    def rotations(self, length: int) -> int:
+        """Codes needed for vectors of this length: a shorter code has fewer keys, so more codes are needed."""
+        agree = (1 - acos(min(1.0, self.cosine)) / pi) ** min(length, self.key_bits)
+        tables = log(1 - self.found) / log(max(1e-9, 1 - agree))
+        return max(1, ceil(tables / max(1, length // self.key_bits)))
+
 
 def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Centre and projection whose signs are the code: principal axes, rotated towards the corners of a cube."""
@@ -88,7 +96,7 @@ def _indexed(nodes: DataFrame, settings: Settings) -> DataFrame:
         rows = drawn.select("embedding").toPandas()["embedding"]
         # The axes themselves complete samples smaller than the vectors are long.
         vectors = np.concatenate([unit_vectors(rows), np.eye(length), -np.eye(length)]) if len(rows) else np.eye(length)
-        projections[length] = [learn_rotation(vectors, seed) for seed in range(settings.rotations)]
+        projections[length] = [learn_rotation(vectors, seed) for seed in range(settings.rotations(length))]
     shared = nodes.sparkSession.sparkContext.broadcast(projections)
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

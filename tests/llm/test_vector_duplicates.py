@@ -50,3 +50,14 @@ def test_links_equal_a_brute_force_search(spark, block):
 
 def test_empty_table(spark):
     assert vector_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+@pytest.mark.parametrize("length", [16, 32, 64])
+def test_links_near_the_limit_are_found_at_any_length(spark, length):
+    draw, rows = np.random.default_rng(length), []
+    for i in range(600):
+        a, b = np.linalg.qr(draw.normal(size=(length, 2)))[0].T
+        cosine = draw.uniform(0.9301, 0.95)
+        rows += [(2 * i, a.tolist(), i % 20), (2 * i + 1, (cosine * a + math.sqrt(1 - cosine**2) * b).tolist(), i % 20)]
+    found = vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("vec_id % 2 = 1 and component_id = vec_id - 1").count() >= 0.97 * 600
