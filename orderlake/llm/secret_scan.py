@@ -3,8 +3,9 @@
 Known formats are assignments to names such as ``password``, cloud access keys
 and long hexadecimal runs. Further candidates are mixed strings near a word
 that hints at a secret. Each is compressed after its surrounding text, with a
-dictionary of common identifiers: an ordinary identifier or a repeated string
-adds few bytes, a random key adds about as many as it is long.
+dictionary of common identifiers: an ordinary identifier adds few bytes, a
+random key adds about as many as it is long. Other mentions of the same string
+do not explain it, but a string repeated back to back is filler, not a secret.
 
 Defined results: NULL and empty texts have no spans. Positions count code
 points.
@@ -74,9 +75,13 @@ _compressor = zstandard.ZstdCompressor(level=19, dict_data=_dictionary, write_co
 
 
 def added_bytes(text: str, start: int, stop: int) -> int:
-    """Compressed bytes a string adds to its surroundings."""
-    around = (text[max(0, start - SURROUNDINGS) : start] + text[stop : stop + SURROUNDINGS]).encode()
-    return len(_compressor.compress(around + text[start:stop].encode())) - len(_compressor.compress(around))
+    """Compressed bytes a string adds to its surroundings, in which other mentions of it are blanked out."""
+    value, reach = text[start:stop], SURROUNDINGS + stop - start
+    before, after = text[max(0, start - reach) : start], text[stop : stop + reach]
+    if not (before[:-1].endswith(value) or after[1:].startswith(value)):
+        before, after = (part.replace(value, " " * len(value)) for part in (before, after))
+    around = (before[-SURROUNDINGS:] + after[:SURROUNDINGS]).encode()
+    return len(_compressor.compress(around + value.encode())) - len(_compressor.compress(around))
 
 
 def _mixes(value: str) -> bool:
