@@ -24,7 +24,7 @@ from orderlake.llm.texts import pair_hashes, read_words, slices, text_column
 
 @dataclass(frozen=True)
 class Settings:
-    """Learning rate, L1 and L2 strength, passes over the sample, and tasks that learn side by side.
+    """Learning rate, L1 and L2 strength, and passes over the sample.
 
     A feature needs ``least`` sample texts; rarer ones carry no evidence.
     """
@@ -35,7 +35,6 @@ class Settings:
     l2: float = 1.0
     passes: int = 5
     least: int = 3
-    shards: int = 6
 
 
 # Lengths in bytes of the word beginnings that count as features, so that
@@ -102,7 +101,7 @@ def learn_weights(texts: list[np.ndarray], labels: list[float], settings: Settin
     examples = []
     for features in texts:
         at = np.minimum(np.searchsorted(known, features), len(known) - 1)
-        examples.append(np.append(at[known[at] == features], 0))
+        examples.append(np.append(at[known[at] == features], 0).astype(np.int32))
     model, order = FollowTheLeader(len(known), settings), np.random.default_rng(0)
     for _ in range(settings.passes):
         for i in order.permutation(len(examples)):
@@ -136,8 +135,8 @@ class Model:
 def fit(sample: DataFrame, settings: Settings = Settings()) -> Model | None:
     """Learn from a bounded sample (doc_id, text, label).
 
-    Shards of the sample train a model each in tasks of their own; the mean of
-    their weights is the result. Only non-zero weights leave a task.
+    One task learns from the whole sample, so that rare words keep all their
+    evidence. Only non-zero weights leave it.
     """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,17 +148,11 @@ def fit(sample: DataFrame, settings: Settings = Settings()) -> Model | None:
         if {0.0, 1.0} <= set(labels):
             features, weights = learn_weights([features for _, features, _ in rows], labels, settings)
             yield pa.RecordBatch.from_arrays([pa.array(features.astype(np.int64)), pa.array(weights)], ["feature", "weight"])
-            yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([1.0])], ["feature", "weight"])
 
-    # Few examples make one model; many are dealt over the shards.
-    shards = max(1, min(settings.shards, sample.count() // 1000))
-    rows = sample.select("doc_id", "text", "label").repartition(shards, F.xxhash64("doc_id")).mapInArrow(train, "feature long, weight double")
-    found = rows.groupBy("feature").agg(F.sum("weight").alias("weight")).toPandas().sort_values("feature")
-    if len(found) < 2:
+    found = sample.select("doc_id", "text", "label").repartition(1).mapInArrow(train, "feature long, weight double").toPandas()
+    if found.empty:
         return None
-    # Feature -1 counts the models.
-    features, weights = found["feature"].to_numpy(), found["weight"].to_numpy()
-    return Model(features[1:].astype(np.uint32), weights[1:] / weights[0])
+    return Model(found["feature"].to_numpy().astype(np.uint32), found["weight"].to_numpy())
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:

@@ -91,3 +91,11 @@ def test_domain_scores_do_not_depend_on_what_is_broadcast(spark, make_docs):
     assert len(found[0]) == 81 and found[0][0][1] < found[0][0][2]
     for other in found[1:]:
         assert all(other[i] == pytest.approx(found[0][i]) for i in found[0])
+
+
+def test_a_rare_toxic_word_counts_in_large_samples_too(spark, make_docs):
+    # Made-up texts; one word stands in 12 of them, all toxic.
+    rows = [(i, f"plain text number {i % 50}" + " zorgle" * (i % 500 == 0), float(i % 500 == 0)) for i in range(6000)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label double"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(make_docs(["some zorgle here", "some text here"]), model).collect()}
+    assert scores[0] > 0.5 > scores[1]
