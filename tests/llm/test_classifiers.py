@@ -94,8 +94,8 @@ def test_domain_scores_do_not_depend_on_what_is_broadcast(spark, make_docs):
 
 
 def test_a_rare_toxic_word_counts_in_large_samples_too(spark, make_docs):
-    # Made-up texts; one word stands in 12 of them, all toxic.
-    rows = [(i, f"plain text number {i % 50}" + " zorgle" * (i % 500 == 0), float(i % 500 == 0)) for i in range(6000)]
+    # Made-up texts; one word stands in 6 of them, all toxic.
+    rows = [(i, f"plain text number {i % 50}" + " zorgle" * (i % 1000 == 0), float(i % 1000 == 0)) for i in range(6000)]
     model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label double"))
     scores = {r["doc_id"]: r["score"] for r in toxicity.score(make_docs(["some zorgle here", "some text here"]), model).collect()}
-    assert scores[0] > 0.5 > scores[1]
+    assert scores[0] > 0.9 and scores[1] < 0.5
