@@ -49,14 +49,14 @@ def byte_letters() -> list[str]:
 class Encoded(dict):
     """Ids of pieces as little-endian 32-bit bytes, worked out when first asked for."""
 
-    def __init__(self, encode) -> None:
+    def __init__(self, encode, kept: int = KEPT_PIECES) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode, self.kept = encode, kept
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.encode(piece)
         if len(piece) <= KEPT_PIECE_LENGTH:
-            if len(self) >= KEPT_PIECES:
+            if len(self) >= self.kept:
                 self.clear()
             self[piece] = ids
         return ids

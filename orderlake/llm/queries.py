@@ -11,16 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.config import shared_work_dir, unique_name
 from orderlake.llm import (
     bpe,
     decontamination,
     domain_score,
+    importance_sample,
     labelled,
     license_scan,
     personal_data,
     quality,
     secret_scan,
     simhash_duplicates,
+    token_files,
     toxicity,
     vector_duplicates,
 )
@@ -35,6 +38,13 @@ SHINGLE_WORDS = 4
 SIMHASH_RADIUS = 4
 PASSAGE_WORDS = 10
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Follows each document in token files.
+END_ID = 2
+
+# Documents drawn for a target: their share in percent, the fewest words they have, and the seed of the draw.
+DRAWN_PERCENT = 10
+DRAWN_WORDS = 20
+DRAW_SEED = 2024
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -166,3 +176,19 @@ def target_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much closer each document is to the documents labelled good than to the whole corpus."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     return domain_score.score(docs, domain_score.fit(docs, labels.where("quality = 1").select("doc_id")))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to files; the place, length and checksum of each document as read back."""
+    path = f"{shared_work_dir(spark)}/{unique_name('tokens')}"
+    token_files.write_token_files(table(spark, data_dir, "documents"), default_tokenizer(), END_ID, path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by how its words are distributed in the benchmark, and draw a tenth of them by it."""
+    docs, target = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    drawn = importance_sample.resample(docs, target, DRAWN_PERCENT, DRAWN_WORDS, seed=DRAW_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
