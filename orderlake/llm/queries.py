@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.config import shared_work_dir, unique_name
 from orderlake.llm import (
     bpe,
+    collocations,
     decontamination,
     domain_score,
     importance_sample,
@@ -41,6 +42,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Follows each document in token files.
 END_ID = 2
 
+# Occurrences from which phrases are looked at, and phrases listed for each language.
+PHRASE_LEAST = 100
+PHRASES_LISTED = 2000
+
 # Documents drawn for a target: their share in percent, the fewest words they have, and the seed of the draw.
 DRAWN_PERCENT = 10
 DRAWN_WORDS = 20
@@ -178,6 +183,11 @@ def target_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return domain_score.score(docs, domain_score.fit(docs, labels.where("quality = 1").select("doc_id")))
 
 
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most above chance."""
+    return collocations.collocations(table(spark, data_dir, "documents"), PHRASE_LEAST, PHRASES_LISTED)
+
+
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to files; the place, length and checksum of each document as read back."""
     path = f"{shared_work_dir(spark)}/{unique_name('tokens')}"

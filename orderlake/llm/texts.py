@@ -70,11 +70,14 @@ class Words:
     """Words of a slice of texts: byte spans, the row of each word, and 64-bit hashes of the lower-cased words.
 
     ``beginnings`` asks for hashes of each word's first so many bytes as well.
+    ``word_bytes`` marks the byte values that words consist of.
     """
 
-    def __init__(self, data: np.ndarray, rows: np.ndarray, beginnings: tuple[int, ...] = ()) -> None:
+    def __init__(
+        self, data: np.ndarray, rows: np.ndarray, beginnings: tuple[int, ...] = (), word_bytes: np.ndarray = WORD_BYTES
+    ) -> None:
         inside = np.zeros(len(data) + 2, dtype=bool)
-        inside[1:-1] = WORD_BYTES[data]
+        inside[1:-1] = word_bytes[data]
         opens, closes = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
         # A word also ends where its text does, even if the next text begins with a word.
         edges = np.unique(rows[1:-1])
