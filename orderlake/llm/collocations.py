@@ -4,14 +4,16 @@ Texts are cut into pieces at punctuation and line ends. The longest phrase that
 begins at each word, up to five words, is an edge of a weighted de Bruijn graph:
 it leads from its first words to its last ones. Only edges are counted over the
 texts. The count of a shorter phrase is the flow through its node: the edges
-that leave it, plus the phrases that end there with their piece. A node whose
-whole flow runs along one edge says nothing that the edge doesn't say, so it is
+that leave it, plus the phrases that end there with their piece. In the order
+of the alphabet the edges of a node stand side by side, so one pass over the
+sorted edges finds all flows, however many edges a node has. A node whose whole
+flow runs along one edge says nothing that the edge doesn't say, so it is
 compacted into the edge.
 
-Phrases matter from ``least`` occurrences on, and so do their words and word
-pairs. Two passes before count words and pairs by hash and mark the frequent
-ones in bitmaps of fixed size. A phrase ends early where a mark is missing. A
-hash collision can only keep too much, so counts stay exact at any size.
+Phrases matter from ``least`` occurrences on, and so do their words. A pass
+before counts words by hash and marks the frequent ones in a bitmap of fixed
+size. Phrases end before a word without a mark. A hash collision can only keep
+too much, so counts stay exact at any size.
 
 Defined results: NULL texts count as empty, NULL languages as ``und``. Repeated
 rows count each time. Texts without frequent phrases give no rows.
@@ -19,11 +21,12 @@ rows count each time. Texts without frequent phrases give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +36,7 @@ from orderlake.llm.texts import LOWER, Words, pair_hashes, slices, text_buffer,
 
 LONGEST = 5
 NO_LANGUAGE = "und"
-# Bits of each bitmap of frequent words or pairs.
+# Bits of the bitmap of frequent words.
 MARKS = 1 << 26
 # Different keys a task adds up before passing their counts on.
 KEPT_KEYS = 1_000_000
@@ -55,12 +58,6 @@ class Pieces:
     keys: np.ndarray
     last: np.ndarray
 
-    @property
-    def pair_keys(self) -> np.ndarray:
-        """A key for each word with the next one."""
-        return pair_hashes(self.keys[:-1], self.words.hashes[1:])
-
-
 def read_pieces(batch: pa.RecordBatch) -> Pieces:
     """The pieces of a slice of rows (text, lang)."""
     data, at = text_buffer(text_column(batch, "text"))
@@ -88,13 +85,13 @@ def _totals(parts: list[np.ndarray]) -> np.ndarray:
     return np.column_stack([rows[first, 0], np.add.reduceat(rows[:, 1], first)])
 
 
-def frequent_marks(docs: DataFrame, keys_of: Callable[[Pieces], np.ndarray], least: int) -> np.ndarray:
-    """A bitmap with a mark for every key that occurs ``least`` times or more in all documents (text, lang)."""
+def frequent_words(docs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap with a mark for every word that occurs ``least`` times or more in its language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in slices(batches, "text"):
-            keys, counts = np.unique(keys_of(read_pieces(batch)), return_counts=True)
+            keys, counts = np.unique(read_pieces(batch).keys, return_counts=True)
             parts.append(np.column_stack([keys.view(np.int64), counts]))
             held += len(keys)
             if held > 2 * KEPT_KEYS:
@@ -117,34 +114,35 @@ def frequent_marks(docs: DataFrame, keys_of: Callable[[Pieces], np.ndarray], lea
     return marks
 
 
-def phrases_from(pieces: Pieces, known: np.ndarray, linked: np.ndarray, longest: int) -> pa.Table:
-    """(lang, phrase, n) of the longest phrase from each known word on; the empty phrase counts all words of a language.
+def longest_phrases(pieces: Pieces, known: np.ndarray, longest: int) -> pa.Table:
+    """(lang, phrase, n) of the longest phrase of known words from each word on, with a space after every word.
 
-    ``linked`` tells whether a word may continue with the next one of its piece.
+    The empty phrase counts the words of a language from which no phrase begins.
     """
     words, size = pieces.words, len(pieces.keys)
     stops = np.ones(size, bool)
-    stops[:-1] = pieces.last[:-1] | ~known[1:] | ~linked
+    stops[:-1] = pieces.last[:-1] | ~known[1:]
     next_stop = np.minimum.accumulate(np.where(stops, np.arange(size), size)[::-1])[::-1]
     first = np.flatnonzero(known)
     final = np.minimum(next_stop[first], first + longest - 1)
 
     # All words in a row, a space after each; a phrase is a part of it.
     lengths = words.stops - words.starts + 1
-    ends = np.cumsum(lengths)
-    source = np.repeat(words.starts - ends + lengths, lengths) + np.arange(ends[-1] if size else 0)
-    joined = pieces.data[np.minimum(source, len(pieces.data) - 1)] if size else pieces.data
-    joined[ends - 1] = ord(" ")
-    begins, sizes = ends[first] - lengths[first], ends[final] - 1 - (ends[first] - lengths[first])
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    source = np.repeat(words.starts - ends[:-1], lengths) + np.arange(ends[-1])
+    source[ends[1:] - 1] = 0
+    joined = pieces.data[source]
+    joined[ends[1:] - 1] = ord(" ")
+    sizes = ends[final + 1] - ends[first]
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    text = joined[np.repeat(begins - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    text = joined[np.repeat(ends[first] - offsets[:-1], sizes) + np.arange(offsets[-1])]
     phrases = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text))
 
     spoken = pieces.languages.indices.to_numpy()[words.rows]
-    totals = np.bincount(spoken, minlength=len(pieces.languages.dictionary))
-    languages = pieces.languages.dictionary.take(pa.array(np.concatenate([spoken[first], np.arange(len(totals))])))
-    phrases = pa.concat_arrays([phrases, pa.array([""] * len(totals), pa.string())])
-    return pa.table({"lang": languages, "phrase": phrases, "n": np.concatenate([np.ones(len(first), np.int64), totals])})
+    others = np.bincount(spoken[~known], minlength=len(pieces.languages.dictionary))
+    languages = pieces.languages.dictionary.take(pa.array(np.concatenate([spoken[first], np.arange(len(others))])))
+    phrases = pa.concat_arrays([phrases, pa.array([""] * len(others), pa.string())])
+    return pa.table({"lang": languages, "phrase": phrases, "n": np.concatenate([np.ones(len(first), np.int64), others])})
 
 
 def _grouped(tables: list[pa.Table]) -> pa.Table:
@@ -153,22 +151,14 @@ def _grouped(tables: list[pa.Table]) -> pa.Table:
 
 
 def edges(docs: DataFrame, least: int, longest: int = LONGEST) -> DataFrame:
-    """(lang, phrase, n): how often each phrase is the longest one from some word on, in all documents (text, lang)."""
-    spark = docs.sparkSession.sparkContext
-    words = spark.broadcast(frequent_marks(docs, lambda pieces: pieces.keys, least))
-
-    def known_pairs(pieces: Pieces) -> np.ndarray:
-        known = marked(pieces.keys, words.value)
-        return pieces.pair_keys[known[:-1] & known[1:] & ~pieces.last[:-1]]
-
-    pairs = spark.broadcast(frequent_marks(docs, known_pairs, least))
+    """(lang, phrase, n): occurrences of longest phrases in all documents (text, lang), added up within each task."""
+    marks = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, held = [], 0
         for batch in slices(batches, "text"):
             pieces = read_pieces(batch)
-            linked = marked(pieces.pair_keys, pairs.value)
-            tables.append(_grouped([phrases_from(pieces, marked(pieces.keys, words.value), linked, longest)]))
+            tables.append(_grouped([longest_phrases(pieces, marked(pieces.keys, marks.value), longest)]))
             held += len(tables[-1])
             if held > 2 * KEPT_PHRASES:
                 tables = [_grouped(tables)]
@@ -179,12 +169,58 @@ def edges(docs: DataFrame, least: int, longest: int = LONGEST) -> DataFrame:
         if held:
             yield from _grouped(tables).to_batches()
 
-    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "lang string, phrase string, n long")
+
+
+def batch_flows(batch: pa.RecordBatch, least: int) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, n): the flows through the nodes of a batch of sorted edges, for each number of words.
+
+    Nodes with less than ``least`` are left out, except the first and last of
+    each number of words, as they may go on in other batches.
+    """
+    text, at = text_buffer(batch.column(1))
+    sizes, n = np.diff(at), batch.column(2).to_numpy()
+    changed = np.ones(batch.num_rows, bool)
+    changed[1:] = pc.not_equal(batch.column(0)[1:], batch.column(0)[:-1]).to_numpy(zero_copy_only=False)
+
+    # Bytes that each phrase shares with the one before it.
+    common = np.minimum(sizes[1:], sizes[:-1])
+    offsets = np.concatenate([[0], np.cumsum(common)])
+    within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], common)
+    differ = np.flatnonzero(text[np.repeat(at[1:-1], common) + within] != text[np.repeat(at[:-2], common) + within])
+    next_differ = np.append(differ, offsets[-1])[np.searchsorted(differ, offsets[:-1])]
+    shared = np.concatenate([[0], np.minimum(next_differ - offsets[:-1], common)])
+
+    spaces = np.flatnonzero(text == ord(" "))
+    first_space = np.searchsorted(spaces, at)
+    n_words = np.diff(first_space)
+    for words in range(int(n_words.max(initial=0)) + 1):
+        rows = np.flatnonzero(n_words >= words)
+        # Where the phrase's first so many words end, with the space after them.
+        ends = spaces[first_space[rows] + words - 1] - at[rows] + 1 if words else np.zeros(len(rows), np.int64)
+        starts = np.flatnonzero(changed[rows] | (shared[rows] < ends) | (np.arange(len(rows)) == 0))
+        flows = np.add.reduceat(n[rows], starts)
+        kept = np.flatnonzero((flows >= least) | (words == 0) | (np.arange(len(starts)) % max(1, len(starts) - 1) == 0))
+        chosen = pa.array(rows[starts[kept]])
+        letters = np.maximum(ends[starts[kept]] - 1, 0)
+        phrases = [phrase[:size] for phrase, size in zip(batch.column(1).cast(pa.binary()).take(chosen).to_pylist(), letters.tolist())]
+        columns = [batch.column(0).take(chosen), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(flows[kept])]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+
+
+def node_flows(counted: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, size, n): occurrences of every phrase with ``least`` or more, and of the empty one, from edges."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield from batch_flows(batch, least)
 
-def _size(phrase: Column) -> Column:
-    """Words of a phrase."""
-    return F.when(phrase == "", 0).otherwise(F.length(phrase) - F.length(F.replace(phrase, F.lit(" "))) + 1)
+    order = ["lang", "phrase"]
+    parts = counted.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, counted.schema)
+    flows = parts.groupBy(*order).agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    size = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1
+    return flows.select(*order, F.when(F.col("phrase") == "", 0).otherwise(size).alias("size"), "n")
 
 
 def _first(phrase: Column, words: Column) -> Column:
@@ -195,17 +231,6 @@ def _rest(phrase: Column, first: Column) -> Column:
     return F.substring(phrase, F.length(first) + 2, F.length(phrase))
 
 
-def node_flows(counted: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase, size, n): occurrences of every phrase with ``least`` or more, and of the empty one, from edges."""
-    size = _size(F.col("phrase"))
-    nodes = F.when(size == 0, F.array(F.lit(""))).otherwise(
-        F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), lambda words: _first(F.col("phrase"), words))
-    )
-    flows = counted.select("lang", F.explode(nodes).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    flows = flows.where((F.col("n") >= least) | (F.col("phrase") == ""))
-    return flows.select("lang", "phrase", _size(F.col("phrase")).alias("size"), "n")
-
-
 def compacted(phrases: DataFrame, percent: int = 100) -> DataFrame:
     """The phrases of two words or more without the nodes of which one edge carries ``percent`` of the flow or more."""
     phrase, size = F.col("phrase"), F.col("size")

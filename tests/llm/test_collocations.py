@@ -42,8 +42,8 @@ def expected(rows, least, top, percent=100):
 
 def made_up_rows():
     draw = random.Random(5)
-    words = ["new", "York", "the", "ÉTÉ", "of", "été", "a", "x%", "日本", "(b)", "long" * 40]
-    rows = [(" ".join(draw.choices(words, weights=range(11, 0, -1), k=draw.randint(0, 40))), draw.choice(["en", "fr", None])) for _ in range(300)]
+    words = ["new", "York", "the", "ÉTÉ", "of", "été", "a", "x%", "日本", "(b)", "long" * 40, "a\x01", "a\x00b"]
+    rows = [(" ".join(draw.choices(words, weights=range(13, 0, -1), k=draw.randint(0, 40))), draw.choice(["en", "fr", None])) for _ in range(300)]
     rows += [("New York city hall stands. ".replace(".", draw.choice(".,;:!?\n\r\t ")) * 3, "en") for _ in range(60)]
     return rows + [(None, "en"), ("", None), (" ,. ", "de"), ("a a a a a a a a", "en"), ("of the", ""), ("of the " * 9, "")]
 
@@ -56,14 +56,23 @@ def test_phrases_equal_brute_force(spark, least, top, percent):
     assert sorted(map(tuple, found)) == expected(rows, least, top, percent)
 
 
-def test_crowded_bitmaps_change_nothing(spark, monkeypatch):
-    """With every mark set, all words and pairs count as frequent, and the counts must be the same."""
+def test_a_crowded_bitmap_changes_nothing(spark, monkeypatch):
+    """With every mark set, all words count as frequent, and the counts must be the same."""
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, "text string, lang string")
     full = collocations.np.full(collocations.MARKS // 8, 255, "uint8")
-    monkeypatch.setattr(collocations, "frequent_marks", lambda *_: full)
+    monkeypatch.setattr(collocations, "frequent_words", lambda *_: full)
     assert sorted(map(tuple, collocations.collocations(docs, 5, 10_000).collect())) == expected(rows, 5, 10_000)
 
 
+@pytest.mark.parametrize("rows", [1, 3, 17])
+def test_flows_add_up_across_batches(spark, rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    try:
+        test_phrases_equal_brute_force(spark, 12, 10_000, 100)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_no_documents_give_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string"), 1, 5).collect() == []
