@@ -4,16 +4,12 @@ Texts are cut into pieces at punctuation and line ends. The longest phrase that
 begins at each word, up to five words, is an edge of a weighted de Bruijn graph:
 it leads from its first words to its last ones. Only edges are counted over the
 texts. The count of a shorter phrase is the flow through its node: the edges
-that leave it, plus the phrases that end there with their piece. In the order
-of the alphabet the edges of a node stand side by side, so one pass over the
-sorted edges finds all flows, however many edges a node has. A node whose whole
-flow runs along one edge says nothing that the edge doesn't say, so it is
-compacted into the edge.
+that leave it, plus the phrases that end there with their piece.
 
-Phrases matter from ``least`` occurrences on, and so do their words. A pass
-before counts words by hash and marks the frequent ones in a bitmap of fixed
-size. Phrases end before a word without a mark. A hash collision can only keep
-too much, so counts stay exact at any size.
+In the order of the alphabet the edges of a node stand side by side. So one pass
+over the sorted edges finds all flows, even where a node's edges lie in several
+parts of the order. A node whose whole flow runs along one edge says nothing
+that the edge doesn't say, so it is compacted into the edge.
 
 Defined results: NULL texts count as empty, NULL languages as ``und``. Repeated
 rows count each time. Texts without frequent phrases give no rows.
@@ -21,26 +17,25 @@ rows count each time. Texts without frequent phrases give no rows.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.config import shared_work_dir, unique_name
-from orderlake.llm.texts import LOWER, Words, pair_hashes, slices, text_buffer, text_column
+from orderlake.llm.texts import LOWER, Words, slices, text_buffer, text_column
 
 LONGEST = 5
 NO_LANGUAGE = "und"
-# Bits of the bitmap of frequent words.
-MARKS = 1 << 26
-# Different keys a task adds up before passing their counts on.
-KEPT_KEYS = 1_000_000
+# Different phrases a task adds up before passing their counts on.
 KEPT_PHRASES = 400_000
+# The order is cut into parts by the phrases of about so many documents for each part, taking every so many-th phrase.
+SAMPLED_DOCS = 20
+SAMPLE_STEP = 50
 
 BREAKS = np.zeros(256, bool)
 BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -48,101 +43,30 @@ PHRASE_BYTES = ~BREAKS
 PHRASE_BYTES[list(b" \t")] = False
 
 
-@dataclass(frozen=True)
-class Pieces:
-    """The words of a slice of texts, with a key for each word and language; ``last`` marks the last words of pieces."""
-
-    data: np.ndarray
-    words: Words
-    languages: pa.Array
-    keys: np.ndarray
-    last: np.ndarray
-
-def read_pieces(batch: pa.RecordBatch) -> Pieces:
-    """The pieces of a slice of rows (text, lang)."""
+def longest_phrases(batch: pa.RecordBatch, longest: int) -> pa.Table:
+    """(lang, phrase, n) of the longest phrase from each word on in rows (text, lang), with a space after every word."""
     data, at = text_buffer(text_column(batch, "text"))
     words = Words(data, at, word_bytes=PHRASE_BYTES)
-    languages = batch.column(1).fill_null(NO_LANGUAGE).dictionary_encode()
-    numbers = np.array([xxhash.xxh64_intdigest(x.encode()) for x in languages.dictionary.to_pylist()], np.uint64)
-    keys = pair_hashes(numbers[languages.indices.to_numpy()[words.rows]], words.hashes)
+    first = np.arange(len(words.starts))
     breaks = np.concatenate([[0], np.cumsum(BREAKS[data])])
-    last = np.ones(len(keys), bool)
+    last = np.ones(len(first), bool)
     last[:-1] = (breaks[words.stops[:-1]] != breaks[words.starts[1:]]) | (words.rows[:-1] != words.rows[1:])
-    return Pieces(LOWER[data], words, languages, keys, last)
-
-
-def marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Whether the bitmap has a mark for each key."""
-    place = keys % np.uint64(MARKS)
-    return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def _totals(parts: list[np.ndarray]) -> np.ndarray:
-    """Rows (key, count) with the counts of equal keys added up."""
-    rows = np.concatenate(parts)
-    rows = rows[np.argsort(rows[:, 0], kind="stable")]
-    first = np.flatnonzero(np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]]))
-    return np.column_stack([rows[first, 0], np.add.reduceat(rows[:, 1], first)])
-
-
-def frequent_words(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with a mark for every word that occurs ``least`` times or more in its language."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in slices(batches, "text"):
-            keys, counts = np.unique(read_pieces(batch).keys, return_counts=True)
-            parts.append(np.column_stack([keys.view(np.int64), counts]))
-            held += len(keys)
-            if held > 2 * KEPT_KEYS:
-                parts = [_totals(parts)]
-                held = len(parts[0])
-                if held > KEPT_KEYS:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts[0].T], ["key", "n"])
-                    parts, held = [], 0
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _totals(parts).T], ["key", "n"])
-
-    counted = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    # The bitmap functions number places from 1. The size of the bitmap divides 2 ** 64, so signed keys have the same places.
-    place = (F.pmod("key", F.lit(MARKS)) + 1).alias("place")
-    found = counted.where(F.col("n") >= least).select(place).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-    marks = np.zeros(MARKS // 8, np.uint8)
-    for bucket, bits in found.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect():
-        part = np.frombuffer(bits, np.uint8)
-        marks[(bucket - 1) * len(part) : bucket * len(part)] = part
-    return marks
-
-
-def longest_phrases(pieces: Pieces, known: np.ndarray, longest: int) -> pa.Table:
-    """(lang, phrase, n) of the longest phrase of known words from each word on, with a space after every word.
-
-    The empty phrase counts the words of a language from which no phrase begins.
-    """
-    words, size = pieces.words, len(pieces.keys)
-    stops = np.ones(size, bool)
-    stops[:-1] = pieces.last[:-1] | ~known[1:]
-    next_stop = np.minimum.accumulate(np.where(stops, np.arange(size), size)[::-1])[::-1]
-    first = np.flatnonzero(known)
-    final = np.minimum(next_stop[first], first + longest - 1)
+    piece_end = np.minimum.accumulate(np.where(last, first, len(first))[::-1])[::-1]
+    final = np.minimum(piece_end, first + longest - 1)
 
     # All words in a row, a space after each; a phrase is a part of it.
     lengths = words.stops - words.starts + 1
     ends = np.concatenate([[0], np.cumsum(lengths)])
     source = np.repeat(words.starts - ends[:-1], lengths) + np.arange(ends[-1])
     source[ends[1:] - 1] = 0
-    joined = pieces.data[source]
+    joined = LOWER[data[source]]
     joined[ends[1:] - 1] = ord(" ")
-    sizes = ends[final + 1] - ends[first]
+    sizes = ends[final + 1] - ends[:-1]
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    text = joined[np.repeat(ends[first] - offsets[:-1], sizes) + np.arange(offsets[-1])]
-    phrases = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text))
-
-    spoken = pieces.languages.indices.to_numpy()[words.rows]
-    others = np.bincount(spoken[~known], minlength=len(pieces.languages.dictionary))
-    languages = pieces.languages.dictionary.take(pa.array(np.concatenate([spoken[first], np.arange(len(others))])))
-    phrases = pa.concat_arrays([phrases, pa.array([""] * len(others), pa.string())])
-    return pa.table({"lang": languages, "phrase": phrases, "n": np.concatenate([np.ones(len(first), np.int64), others])})
+    text = joined[np.repeat(ends[:-1] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    phrases = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(text))
+    languages = batch.column(1).fill_null(NO_LANGUAGE).take(pa.array(words.rows))
+    return pa.table({"lang": languages, "phrase": phrases, "n": np.ones(len(first), np.int64)})
 
 
 def _grouped(tables: list[pa.Table]) -> pa.Table:
@@ -150,77 +74,103 @@ def _grouped(tables: list[pa.Table]) -> pa.Table:
     return found.rename_columns({"n_sum": "n"}).select(["lang", "phrase", "n"])
 
 
-def edges(docs: DataFrame, least: int, longest: int = LONGEST) -> DataFrame:
-    """(lang, phrase, n): occurrences of longest phrases in all documents (text, lang), added up within each task."""
-    marks = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, least))
+def _bounds(docs: DataFrame, parts: int, longest: int) -> list[bytes]:
+    """Phrases that cut the order of the alphabet into about equal parts, judged by a sample of documents."""
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            phrases = longest_phrases(batch, longest)["phrase"].combine_chunks().cast(pa.large_binary())
+            shown = phrases.take(pa.array(np.arange(0, len(phrases), SAMPLE_STEP)))
+            yield pa.RecordBatch.from_arrays([pc.binary_slice(shown, 0, 64).cast(pa.binary())], ["phrase"])
+
+    share = min(1.0, SAMPLED_DOCS * parts / max(1, docs.count()))
+    found = sorted(bytes(row[0]) for row in docs.sample(share, seed=1).mapInArrow(some, "phrase binary").collect())
+    return [found[len(found) * part // parts] for part in range(1, parts)] if found else []
+
+
+def edges(docs: DataFrame, parts: int, longest: int = LONGEST) -> DataFrame:
+    """(part, lang, phrase, n): occurrences of longest phrases in all documents (text, lang), added up within each task.
+
+    ``part`` numbers the part of the alphabet's order that a phrase falls into.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_bounds(docs, parts, longest))
+
+    def in_order(counted: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Sorted, so that neighbours share their first words and are stored in little space."""
+        counted = counted.take(pc.sort_indices(counted["phrase"])).combine_chunks()
+        phrases = counted["phrase"].combine_chunks().cast(pa.large_binary())
+        cuts = [bisect_left(range(len(phrases)), bound, key=lambda row: phrases[row].as_py()) for bound in shared.value]
+        part = np.repeat(np.arange(len(cuts) + 1), np.diff([0, *cuts, len(phrases)]))
+        text = counted["phrase"].cast(pa.string())
+        yield from pa.table({"part": part, "lang": counted["lang"], "phrase": text, "n": counted["n"]}).to_batches(50_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, held = [], 0
         for batch in slices(batches, "text"):
-            pieces = read_pieces(batch)
-            tables.append(_grouped([longest_phrases(pieces, marked(pieces.keys, marks.value), longest)]))
+            tables.append(_grouped([longest_phrases(batch, longest)]))
             held += len(tables[-1])
             if held > 2 * KEPT_PHRASES:
                 tables = [_grouped(tables)]
                 held = len(tables[0])
                 if held > KEPT_PHRASES:
-                    yield from tables[0].to_batches()
+                    yield from in_order(tables[0])
                     tables, held = [], 0
         if held:
-            yield from _grouped(tables).to_batches()
+            yield from in_order(_grouped(tables))
 
-    return docs.mapInArrow(count, "lang string, phrase string, n long")
+    return docs.mapInArrow(count, "part long, lang string, phrase string, n long")
 
 
-def batch_flows(batch: pa.RecordBatch, least: int) -> Iterator[pa.RecordBatch]:
-    """(lang, phrase, n): the flows through the nodes of a batch of sorted edges, for each number of words.
+def batch_flows(lang: str, phrases: pa.Array, n: np.ndarray, least: int) -> pa.RecordBatch:
+    """(lang, phrase, n): the flows through the nodes of sorted edges of one language.
 
     Nodes with less than ``least`` are left out, except the first and last of
     each number of words, as they may go on in other batches.
     """
-    text, at = text_buffer(batch.column(1))
-    sizes, n = np.diff(at), batch.column(2).to_numpy()
-    changed = np.ones(batch.num_rows, bool)
-    changed[1:] = pc.not_equal(batch.column(0)[1:], batch.column(0)[:-1]).to_numpy(zero_copy_only=False)
-
+    text, at = text_buffer(phrases)
+    sizes = np.diff(at)
     # Bytes that each phrase shares with the one before it.
     common = np.minimum(sizes[1:], sizes[:-1])
     offsets = np.concatenate([[0], np.cumsum(common)])
     within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], common)
     differ = np.flatnonzero(text[np.repeat(at[1:-1], common) + within] != text[np.repeat(at[:-2], common) + within])
     next_differ = np.append(differ, offsets[-1])[np.searchsorted(differ, offsets[:-1])]
-    shared = np.concatenate([[0], np.minimum(next_differ - offsets[:-1], common)])
+    shared = np.concatenate([[-1], np.minimum(next_differ - offsets[:-1], common)])
 
     spaces = np.flatnonzero(text == ord(" "))
     first_space = np.searchsorted(spaces, at)
     n_words = np.diff(first_space)
-    for words in range(int(n_words.max(initial=0)) + 1):
+    found, flows = [b""], [np.array([n.sum()])]
+    for words in range(1, int(n_words.max()) + 1):
         rows = np.flatnonzero(n_words >= words)
         # Where the phrase's first so many words end, with the space after them.
-        ends = spaces[first_space[rows] + words - 1] - at[rows] + 1 if words else np.zeros(len(rows), np.int64)
-        starts = np.flatnonzero(changed[rows] | (shared[rows] < ends) | (np.arange(len(rows)) == 0))
-        flows = np.add.reduceat(n[rows], starts)
-        kept = np.flatnonzero((flows >= least) | (words == 0) | (np.arange(len(starts)) % max(1, len(starts) - 1) == 0))
-        chosen = pa.array(rows[starts[kept]])
-        letters = np.maximum(ends[starts[kept]] - 1, 0)
-        phrases = [phrase[:size] for phrase, size in zip(batch.column(1).cast(pa.binary()).take(chosen).to_pylist(), letters.tolist())]
-        columns = [batch.column(0).take(chosen), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(flows[kept])]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
-
-
-def node_flows(counted: DataFrame, least: int) -> DataFrame:
+        ends = spaces[first_space[rows] + words - 1] - at[rows] + 1
+        starts = np.flatnonzero(shared[rows] < ends)
+        sums = np.add.reduceat(n[rows], starts)
+        kept = np.unique(np.concatenate([[0], np.flatnonzero(sums >= least), [len(starts) - 1]]))
+        chosen = starts[kept]
+        begins = at[rows[chosen]]
+        found += [text[a:b].tobytes() for a, b in zip(begins.tolist(), (begins + ends[chosen] - 1).tolist())]
+        flows.append(sums[kept])
+    columns = [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()).cast(pa.string())]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(flows))], ["lang", "phrase", "n"])
+
+
+def node_flows(counted: DataFrame, parts: int, least: int) -> DataFrame:
     """(lang, phrase, size, n): occurrences of every phrase with ``least`` or more, and of the empty one, from edges."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield from batch_flows(batch, least)
+            for lang in batch.column(0).unique().to_pylist():
+                own = batch.filter(pc.equal(batch.column(0), lang))
+                yield batch_flows(lang, own.column(1), own.column(2).to_numpy(), least)
 
-    order = ["lang", "phrase"]
-    parts = counted.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, counted.schema)
-    flows = parts.groupBy(*order).agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    ordered = counted.repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("phrase").drop("part")
+    flows = ordered.mapInArrow(run, ordered.schema).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     size = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1
-    return flows.select(*order, F.when(F.col("phrase") == "", 0).otherwise(size).alias("size"), "n")
+    return flows.where((F.col("n") >= least) | (F.col("phrase") == "")).select(
+        "lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(size).alias("size"), "n"
+    )
 
 
 def _first(phrase: Column, words: Column) -> Column:
@@ -250,7 +200,8 @@ def collocations(docs: DataFrame, least: int, top: int, longest: int = LONGEST,
     """
     path = f"{shared_work_dir(docs.sparkSession)}/{unique_name('phrases')}"
     texts = docs.select("text", F.col("lang").cast("string").alias("lang"))
-    node_flows(edges(texts, least, longest), least).write.parquet(path)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    node_flows(edges(texts, parts, longest), parts, least).write.parquet(path)
     phrases = docs.sparkSession.read.parquet(path)
 
     cuts = compacted(phrases, percent).withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))

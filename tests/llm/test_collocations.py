@@ -56,15 +56,6 @@ def test_phrases_equal_brute_force(spark, least, top, percent):
     assert sorted(map(tuple, found)) == expected(rows, least, top, percent)
 
 
-def test_a_crowded_bitmap_changes_nothing(spark, monkeypatch):
-    """With every mark set, all words count as frequent, and the counts must be the same."""
-    rows = made_up_rows()
-    docs = spark.createDataFrame(rows, "text string, lang string")
-    full = collocations.np.full(collocations.MARKS // 8, 255, "uint8")
-    monkeypatch.setattr(collocations, "frequent_words", lambda *_: full)
-    assert sorted(map(tuple, collocations.collocations(docs, 5, 10_000).collect())) == expected(rows, 5, 10_000)
-
-
 @pytest.mark.parametrize("rows", [1, 3, 17])
 def test_flows_add_up_across_batches(spark, rows):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
