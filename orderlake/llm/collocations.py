@@ -31,6 +31,8 @@ from orderlake.llm.texts import LOWER, Words, slices, text_buffer, text_column
 
 LONGEST = 5
 NO_LANGUAGE = "und"
+# Bytes of text handled at a time; the phrases of a text take many times its space.
+SLICE = 1 << 18
 # Different phrases a task adds up before passing their counts on.
 KEPT_PHRASES = 400_000
 # The order is cut into parts by the phrases of about so many documents for each part, taking every so many-th phrase.
@@ -78,7 +80,7 @@ def _bounds(docs: DataFrame, parts: int, longest: int) -> list[bytes]:
     """Phrases that cut the order of the alphabet into about equal parts, judged by a sample of documents."""
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             phrases = longest_phrases(batch, longest)["phrase"].combine_chunks().cast(pa.large_binary())
             shown = phrases.take(pa.array(np.arange(0, len(phrases), SAMPLE_STEP)))
             yield pa.RecordBatch.from_arrays([pc.binary_slice(shown, 0, 64).cast(pa.binary())], ["phrase"])
@@ -106,17 +108,18 @@ def edges(docs: DataFrame, parts: int, longest: int = LONGEST) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, held = [], 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             tables.append(_grouped([longest_phrases(batch, longest)]))
             held += len(tables[-1])
             if held > 2 * KEPT_PHRASES:
                 tables = [_grouped(tables)]
                 held = len(tables[0])
                 if held > KEPT_PHRASES:
-                    yield from in_order(tables[0])
-                    tables, held = [], 0
+                    yield from in_order(tables.pop())
+                    held = 0
         if held:
             yield from in_order(_grouped(tables))
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(count, "part long, lang string, phrase string, n long")
 
