@@ -128,15 +128,6 @@ def rule_count_columns(rules=STREAM_DROP_RULES) -> list[Column]:
     return cols
 
 
-def observe_rules(df: DataFrame, name: str = "drop_rules", rules=STREAM_DROP_RULES) -> DataFrame:
-    """Attach rule counts to ``df`` as observed metrics, gathered in the same pass.
-
-    Works on streaming DataFrames: each micro-batch reports its counts in the
-    query progress under ``name``.
-    """
-    return df.observe(name, *rule_count_columns(rules))
-
-
 def rule_violation_counts(bronze: DataFrame, rules=STREAM_DROP_RULES) -> DataFrame:
     """One row per rule: its predicate, violations, and the input and kept totals."""
     counts = bronze.agg(*rule_count_columns(rules))

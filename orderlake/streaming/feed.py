@@ -5,8 +5,8 @@ One refresh processes the files landed since the last one and stops
 
 1. ``bronze_orders_stream``: new lines of new files, parsed, appended.
 2. ``silver_orders_cleaned``: bronze rows passing the three drop rules,
-   enriched and appended; rule counts are observed in the same pass.
-   ``silver_orders_quarantine`` gets the dropped rows with the rules broken.
+   enriched and appended. ``silver_orders_quarantine`` gets the dropped rows
+   with the rules broken, ``silver_rule_metrics`` the counts of each rule.
 3. ``gold_daily_revenue_stream``: rewritten, either in full or only for the
    order dates the new silver rows touch.
 4. Optional outputs fed by silver: a current-orders table keyed by order id,
@@ -21,7 +21,7 @@ batch after a failure leaves the same current rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,10 +65,7 @@ WATERMARKED_TABLE = "stream_watermarked_daily_revenue"
 SKETCH_TABLE = "stream_daily_customer_sketches"
 CATEGORY_TABLE = "gold_category_summary_stream"
 RULE_METRICS_TABLE = "silver_rule_metrics"
-RULE_METRICS_SCHEMA = (
-    "batch_id bigint, input_rows bigint, kept_rows bigint, "
-    "valid_order_id bigint, valid_quantity bigint, valid_price bigint"
-)
+RULE_METRICS_COLUMNS = ("batch_id", "input_rows", "kept_rows", "valid_order_id", "valid_quantity", "valid_price")
 CUSTOMER_TABLE = "gold_customer_ltv_stream"
 # Log, in the cleaned table's folder, of the times the table was rebuilt.
 REBUILD_LOG = "rebuilds"
@@ -104,6 +101,8 @@ class FeedPipeline:
     there are restored first. ``state_partitions`` sets how many state-store
     partitions a stateful stream gets when its checkpoint is first created;
     by default it is the session's shuffle partition count.
+    ``max_bronze_files_per_trigger`` bounds the micro-batches of the streams
+    that read the bronze table.
     """
 
     spark: SparkSession
@@ -117,7 +116,7 @@ class FeedPipeline:
     max_file_age: str = ANY_AGE
     state_partitions: int | None = None
     location: str | None = None
-    metrics: list[dict] = field(default_factory=list)
+    max_bronze_files_per_trigger: int | None = None
 
     def __post_init__(self):
         restore_tables(self.spark, self.ns, self.location)
@@ -173,12 +172,13 @@ class FeedPipeline:
         return self._sink(self.bronze_stream(), STREAM_BRONZE_TABLE)
 
     def _bronze_source(self) -> DataFrame:
-        schema = self.bronze_stream().schema
-        return self.spark.readStream.schema(schema).parquet(self.data_path(STREAM_BRONZE_TABLE))
+        reader = self.spark.readStream.schema(self.bronze_stream().schema)
+        if self.max_bronze_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(self.max_bronze_files_per_trigger))
+        return reader.parquet(self.data_path(STREAM_BRONZE_TABLE))
 
     def silver_stream(self) -> DataFrame:
-        observed = quality.observe_rules(self._bronze_source(), "drop_rules")
-        return clean_feed_orders(quality.apply_drop_rules(observed), keep_arrival=True)
+        return clean_feed_orders(quality.apply_drop_rules(self._bronze_source()), keep_arrival=True)
 
     def start_silver(self) -> StreamingQuery:
         """Append cleaned rows to silver, partitioned by order month.
@@ -425,28 +425,22 @@ class FeedPipeline:
             if q.exception() is not None:
                 raise q.exception()
 
-    def _record_rule_metrics(self, query: StreamingQuery) -> None:
-        """Keep the rule counts each silver micro-batch observed, one row per batch.
+    def _count_rules(self, batch: DataFrame, batch_id: int) -> None:
+        counts = batch.agg(*quality.rule_count_columns()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        append_slices(counts, self.data_path(RULE_METRICS_TABLE), ["batch_id"])
+
+    def start_rule_metrics(self) -> StreamingQuery:
+        """Count the rows that each drop rule removes, one stored row for each micro-batch of bronze rows.
 
-        The counts come from the same pass that filtered the batch. Rows are
-        appended as the batch's slice, so recording a batch twice keeps one row.
+        The counts are a table of their own checkpoint: a batch that died is
+        counted again and replaces its own row, so none is missed or doubled.
+        Only the columns that the rules name are read.
         """
-        rows = []
-        for progress in query.recentProgress:
-            observed = progress.observedMetrics.get("drop_rules") if progress.observedMetrics else None
-            if observed is not None:
-                record = {"batch_id": progress.batchId, **observed.asDict()}
-                self.metrics.append(record)
-                rows.append(tuple(int(record[c.split()[0]]) for c in RULE_METRICS_SCHEMA.split(", ")))
-        if rows:
-            batch_counts = self.spark.createDataFrame(rows, RULE_METRICS_SCHEMA)
-            append_slices(batch_counts, self.data_path(RULE_METRICS_TABLE), ["batch_id"])
+        return self._foreach(self._bronze_source(), RULE_METRICS_TABLE, self._count_rules)
 
     def rule_metrics(self) -> DataFrame:
-        """Drop-rule counts per silver micro-batch, as observed while filtering."""
-        return current_slices(self.spark, self.data_path(RULE_METRICS_TABLE), ["batch_id"]).select(
-            "batch_id", "input_rows", "kept_rows", "valid_order_id", "valid_quantity", "valid_price"
-        )
+        """Input and kept rows of each micro-batch of bronze rows, and the rows that break each drop rule."""
+        return current_slices(self.spark, self.data_path(RULE_METRICS_TABLE), ["batch_id"]).select(*RULE_METRICS_COLUMNS)
 
     def refresh(self, outputs: tuple[str, ...] = ()) -> None:
         """Process the files landed since the last refresh, then stop.
@@ -459,9 +453,7 @@ class FeedPipeline:
         self._await([self.start_bronze()])
         if not self._ready(STREAM_BRONZE_TABLE):
             return
-        silver_q = self.start_silver()
-        self._await([silver_q, self.start_quarantine()])
-        self._record_rule_metrics(silver_q)
+        self._await([self.start_silver(), self.start_quarantine(), self.start_rule_metrics()])
         if not self._ready(STREAM_SILVER_TABLE):
             return
         starts = {

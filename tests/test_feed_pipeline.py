@@ -83,3 +83,36 @@ def test_old_files_count_and_gold_catches_up_after_a_crash(spark, work_dir, monk
             feed.refresh()
     feed.refresh()
     assert _orders(feed) == 7
+
+
+def test_rule_counts_survive_a_crash_among_many_batches(spark, work_dir, monkeypatch):
+    """A refresh of more micro-batches than Spark remembers dies half-way; every batch has its counts once."""
+    folder, batches = f"{work_dir}/landing", 104
+    os.makedirs(folder)
+    ns = Namespace("spark_catalog", unique_name("feed"))
+    ns.ensure(spark)
+    feed = FeedPipeline(spark, folder, folder, ns, max_bronze_files_per_trigger=1)
+    _land(folder, "a", range(batches))
+    lines = spark.read.schema(feed.bronze_stream().schema)
+    feed._await([feed.start_bronze()])
+    # One bronze file for each batch.
+    rows = lines.parquet(feed.data_path("bronze_orders_stream")).repartitionByRange(batches, "order_id")
+    rows.write.parquet(f"{work_dir}/bronze")
+    monkeypatch.setattr(feed, "data_path", lambda table, own=feed.data_path: f"{work_dir}/bronze" if table.startswith("bronze") else own(table))
+    count, seen = feed._count_rules, []
+
+    def dies_once(batch, batch_id):
+        count(batch, batch_id)
+        seen.append(batch_id)
+        if len(seen) == batches // 2:
+            raise RuntimeError("the batch is stored, but its end was never recorded")
+
+    monkeypatch.setattr(feed, "_count_rules", dies_once)
+    with pytest.raises(StreamingQueryException):
+        feed._await([feed.start_rule_metrics()])
+    feed._await([feed.start_rule_metrics()])
+    counted = feed.rule_metrics().collect()
+    assert len(seen) == len(counted) + 1
+    assert sorted(r["batch_id"] for r in counted) == list(range(len(counted)))
+    assert len(counted) > 100
+    assert sum(r["input_rows"] for r in counted) == batches
