@@ -186,6 +186,30 @@ def category_mapping_coverage(silver_with_names: DataFrame, categories=PRODUCT_C
     )
 
 
+def monthly_category_report(silver: DataFrame) -> DataFrame:
+    """Revenue by month and category, with totals per month, per category and over all.
+
+    ``level`` tells total rows from rows without a date. Customers are counted
+    once at each level. Orders are first reduced to one row per month, category
+    and customer, from which all levels are formed in one pass.
+    """
+    amount = F.col("total_amount")
+    month, category = "order_month", "product_category"
+    customers = silver.groupBy(month_start("order_date").alias(month), category, "customer_id").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum(F.when(_is_number(amount), amount)).alias("revenue"),
+        F.count_if(~_is_number(amount)).alias("unpriced_rows"),
+    )
+    level = F.element_at(F.array(*map(F.lit, ("month_category", "month", "category", "all"))), F.grouping_id().cast("int") + 1)
+    return customers.groupingSets([[month, category], [month], [category], []], month, category).agg(
+        level.alias("level"),
+        F.sum("total_orders").alias("total_orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        F.sum("unpriced_rows").alias("unpriced_rows"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    ).select("level", month, category, "total_orders", "revenue", "unpriced_rows", "unique_customers")
+
+
 DAILY_CATEGORY_REVENUE_SQL = f"""
 WITH s AS ({SILVER_ROWS_SQL})
 SELECT order_date, product_category,
@@ -324,3 +348,17 @@ def channel_daily_revenue(feed_silver: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("revenue"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
+
+
+MONTHLY_CATEGORY_REPORT_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}), m AS (
+  SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+         total_amount IS NOT NULL AND NOT isnan(total_amount) AS priced FROM s
+)
+SELECT CASE grouping(order_month, product_category) WHEN 0 THEN 'month_category' WHEN 1 THEN 'month'
+            WHEN 2 THEN 'category' ELSE 'all' END AS level,
+       order_month, product_category, count(order_id) AS total_orders,
+       coalesce(sum(total_amount) FILTER (WHERE priced), 0) AS revenue,
+       count(*) FILTER (WHERE NOT priced) AS unpriced_rows, count(DISTINCT customer_id) AS unique_customers
+FROM m GROUP BY GROUPING SETS ((order_month, product_category), (order_month), (product_category), ())
+"""

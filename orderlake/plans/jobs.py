@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from orderlake.config import shared_work_dir, unique_name
-from orderlake.operators import approx, audit, corrections, customers, duplicates, forecast, gold, quality, reports
+from orderlake.operators import approx, audit, corrections, customers, duplicates, forecast, gold, quality, related, reports
 from orderlake.operators.enrich import clean_feed_orders, enrich_orders, to_silver
 from orderlake.operators.merge import merge_current_orders
 from orderlake.plans.batch_etl import build_silver, load_bronze, publish_gold, run_batch, run_with_quarantine
@@ -30,6 +30,7 @@ from orderlake.sources.json_feed import (
     feed_key_kinds,
     read_feed_line_table,
 )
+from orderlake.streaming.visits import VisitTable
 from orderlake.tables import Namespace, point_view, publish_table, stage_table, table_exists
 
 
@@ -295,6 +296,38 @@ def silver_upsert_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_current_orders(spark, landed, ns)
 
 
+def _current_batch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_landed_batch(spark, table_path(data_dir, "order_batch"))
+    return duplicates.latest_by_key(landed, "order_id", duplicates.BATCH_VERSION_ORDER)
+
+
+def returns_matched_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each returned order with the purchase it most likely returns, so that refunds follow the price paid."""
+    return related.returns_matched_to_purchases(_current_batch_orders(spark, data_dir))
+
+
+def double_order_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that repeat the same customer's order for a product within an hour, to check before they ship."""
+    return related.double_order_suspects(_current_batch_orders(spark, data_dir))
+
+
+def monthly_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish revenue by month and product category with subtotals and a grand total."""
+    report = reports.monthly_category_report(batch_silver_rows(spark, data_dir))
+    comment = "Revenue by month and category with totals"
+    return publish_table(
+        spark, report, scratch_namespace(spark), "gold_monthly_category_report", comment=comment, properties={"quality": "gold"}
+    )
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the events as a stream and return each user's visits with the purchases made in them."""
+    # Streams read folders and patterns; the pattern also finds a table that is a single file.
+    visits = VisitTable(spark, table_path(data_dir, "events") + "*", f"{shared_work_dir(spark)}/{unique_name('visits')}")
+    visits.refresh()
+    return visits.sessions()
+
+
 # ------------------------------------------------------------- CSV exports
 
 

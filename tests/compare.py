@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("order_batch", "order_json_lines", "order_csv_lines")
+TABLES = ("order_batch", "order_json_lines", "order_csv_lines", "events")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

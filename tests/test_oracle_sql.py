@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from orderlake.operators import audit, corrections, customers, duplicates, gold, quality, reports
+from orderlake.operators import audit, corrections, customers, duplicates, gold, quality, related, reports
 from orderlake.plans import batch_etl, jobs
+from orderlake.streaming import visits
 from tests.compare import assert_same_rows, duck_rows
 
 CASES = [
@@ -33,6 +34,10 @@ CASES = [
     ("revenue_restatement", corrections.REVENUE_RESTATEMENT_SQL, ["order_date"]),
     ("customer_rfm_scores", customers.CUSTOMER_RFM_SCORES_SQL, ["customer_id"]),
     ("products_bought_together", customers.PRODUCTS_BOUGHT_TOGETHER_SQL, ["product_a", "product_b"]),
+    ("returns_matched_to_purchases", related.RETURNS_MATCHED_TO_PURCHASES_SQL, ["order_id"]),
+    ("double_order_suspects", related.DOUBLE_ORDER_SUSPECTS_SQL, ["order_id"]),
+    ("monthly_category_report", reports.MONTHLY_CATEGORY_REPORT_SQL, ["level", "order_month", "product_category"]),
+    ("stream_user_sessions", visits.USER_SESSIONS_SQL, ["user_id", "session_start"]),
     ("required_column_nulls", quality.REQUIRED_COLUMN_NULLS_SQL, ["column_name"]),
 ]
 
