@@ -25,6 +25,8 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Text of a line holding one JSON object: braces at both ends, white space around.
 OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
+_ONE_BRACE = r"^[^}]*+\}\s*$"
+_END_MARK = "end of line"
 
 
 def is_blank(body: str | Column) -> Column:
@@ -55,9 +57,15 @@ def is_json_object(body: Column, parsed: Column) -> Column:
 
 
 def holds_one_value(body: Column) -> Column:
-    """Whether nothing follows the line's first JSON value: as an array, the line then has one element."""
-    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<VARIANT>", JSON_OPTIONS)
-    return F.coalesce(F.size(elements) == 1, F.lit(False))
+    """Whether nothing follows the JSON object that the line begins with.
+
+    That is so if the line's only closing brace ends it, as in most lines.
+    Others are read as an array before an end mark, which must then be the
+    second of two elements.
+    """
+    marked = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')), "ARRAY<VARIANT>", JSON_OPTIONS)
+    ends = (F.size(marked) == 2) & (F.try_variant_get(F.get(marked, F.lit(1)), "$", "string") == _END_MARK)
+    return F.when(body.rlike(_ONE_BRACE), F.lit(True)).otherwise(F.coalesce(ends, F.lit(False)))
 
 
 def _typed_value(value: Column, spark_type: str) -> tuple[Column, Column]:

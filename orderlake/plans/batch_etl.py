@@ -1,15 +1,16 @@
 """The batch ETL run: bronze, silver, then the three gold tables.
 
-Each layer is written as a new table version, its checks are observed while
-the rows are written (no extra pass), and it is published only when its
-checks pass. A failed check stops the run: later layers are not built and
-keep their previous content, and :class:`QualityCheckError` reports the
-violations.
+Each layer is written as a new table version, and its checks are observed while
+the rows are written (no extra pass). A failed check takes no row back: the
+layer's table holds the rows as written, for inspection. But it stops the run:
+later layers are not built and keep their previous content, and
+:class:`QualityCheckError` reports the violations.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -37,6 +38,8 @@ from orderlake.schemas import (
 )
 from orderlake.tables import Namespace, StagedTable, commit_table, publish_table, stage_table
 
+LOG = logging.getLogger(__name__)
+
 GOLD_TABLES = (
     (GOLD_DAILY_TABLE, gold.daily_revenue, "Revenue and orders of each day"),
     (GOLD_CATEGORY_TABLE, gold.category_summary, "Revenue per product category"),
@@ -46,12 +49,12 @@ GOLD_TABLES = (
 
 @dataclass
 class LayerResult:
-    """Outcome of one layer: its rows, whether it was published, its check results."""
+    """Outcome of one layer: its rows, whether its checks passed, and the violations of each."""
 
     name: str
     table: DataFrame
     row_count: int
-    published: bool
+    passed: bool
     checks: dict[str, int] = field(default_factory=dict)
 
 
@@ -66,7 +69,7 @@ def build_layer(
     keep_schema: bool = False,
     partition_by: list[str] | None = None,
 ) -> LayerResult:
-    """Write ``df`` as a new version of ``name``, check it, publish it if it passes.
+    """Write ``df`` as the new version of ``name`` and check it.
 
     The row count and every check are observed while the version is written,
     so checking costs no extra pass over the data.
@@ -78,9 +81,7 @@ def build_layer(
     rows = int(metrics["_rows"])
     results = {c.name: int(metrics[c.name]) for c in checks}
     passed = all(n == 0 for n in results.values())
-    written = staged.read(spark)
-    if passed:
-        written = commit_table(spark, staged, comment, {"quality": quality})
+    written = commit_table(spark, staged, comment, {"quality": quality})
     return LayerResult(name, written, rows, passed, results)
 
 
@@ -88,6 +89,16 @@ def _failures(result: LayerResult) -> list[tuple[str, int]]:
     return [(k, v) for k, v in result.checks.items() if v != 0]
 
 
+def _report_failure(result: LayerResult, raise_on_failure: bool) -> LayerResult:
+    """Raise the layer's violations, or log them if the caller goes on regardless."""
+    if not result.passed:
+        error = QualityCheckError(result.name, _failures(result))
+        if raise_on_failure:
+            raise error
+        LOG.warning("%s", error)
+    return result
+
+
 def load_bronze(
     spark: SparkSession,
     orders: DataFrame,
@@ -97,9 +108,7 @@ def load_bronze(
 ) -> LayerResult:
     """Bronze layer: order rows plus load stamp; fails when empty or any order_id is NULL."""
     result = build_layer(spark, to_bronze(orders, as_of), ns, BRONZE_TABLE, bronze_checks(), "Raw orders", "bronze")
-    if raise_on_failure and not result.published:
-        raise QualityCheckError(BRONZE_TABLE, _failures(result))
-    return result
+    return _report_failure(result, raise_on_failure)
 
 
 def build_silver(
@@ -113,9 +122,7 @@ def build_silver(
     result = build_layer(
         spark, to_silver(bronze, as_of), ns, SILVER_TABLE, silver_checks(), "Enriched orders", "silver"
     )
-    if raise_on_failure and not result.published:
-        raise QualityCheckError(SILVER_TABLE, _failures(result))
-    return result
+    return _report_failure(result, raise_on_failure)
 
 
 def publish_gold(spark: SparkSession, silver: DataFrame, ns: Namespace, only: str | None = None) -> list[LayerResult]:
@@ -147,8 +154,8 @@ def run_batch(
     failure: QualityCheckError | None = None
 
     bronze = load_bronze(spark, orders, ns, stamp, raise_on_failure=False)
-    rows.append((BRONZE_TABLE, bronze.row_count, bronze.published))
-    if not bronze.published:
+    rows.append((BRONZE_TABLE, bronze.row_count, bronze.passed))
+    if not bronze.passed:
         failure = QualityCheckError(BRONZE_TABLE, _failures(bronze))
         silver_df = to_silver(bronze.table, stamp)
         rows.append((SILVER_TABLE, bronze.row_count, False))
@@ -156,14 +163,14 @@ def run_batch(
             rows.append((name, build(silver_df, sort=False).count(), False))
     else:
         silver = build_silver(spark, bronze.table, ns, stamp, raise_on_failure=False)
-        rows.append((SILVER_TABLE, silver.row_count, silver.published))
-        if not silver.published:
+        rows.append((SILVER_TABLE, silver.row_count, silver.passed))
+        if not silver.passed:
             failure = QualityCheckError(SILVER_TABLE, _failures(silver))
             for name, build, _ in GOLD_TABLES:
                 rows.append((name, build(silver.table, sort=False).count(), False))
         else:
             for result in publish_gold(spark, silver.table, ns):
-                rows.append((result.name, result.row_count, result.published))
+                rows.append((result.name, result.row_count, result.passed))
 
     report = spark.createDataFrame(rows, "table_name string, row_count bigint, published boolean")
     if failure is not None and raise_on_failure:

@@ -9,6 +9,7 @@ and loading a day twice leaves one copy.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources.batch_orders import landing_day
 from orderlake.tables import append_slices, current_slices
 
+LOG = logging.getLogger(__name__)
+
 DAILY_BRONZE_COLUMNS = ORDER_COLUMNS + ("source_file", "load_date", "ingestion_timestamp")
 
 
@@ -47,6 +50,7 @@ def load_landing_day(
         stamp.alias("ingestion_timestamp"),
     )
     if any(results.values()):
+        LOG.warning("bronze load_date=%s not stored, violations: %s", day, results)
         return slice_rows.select(*DAILY_BRONZE_COLUMNS)
     append_slices(slice_rows, path, ["load_date"])
     current = current_slices(landed.sparkSession, path, ["load_date"])

@@ -58,23 +58,26 @@ def batch_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch layers
 
 
-def batch_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_bronze_ingest(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """Bronze rows as loaded: order columns plus one load stamp.
 
-    The bronze checks still run; when they fail the version is not published
-    and the loaded rows are returned for inspection.
+    The rows are written, then checked. Violations are raised with
+    ``raise_on_failure`` and logged otherwise; the table keeps the rows.
     """
     ns = scratch_namespace(spark)
     orders = read_batch_orders(spark, table_path(data_dir, "order_batch"))
-    return load_bronze(spark, orders, ns, raise_on_failure=False).table
+    return load_bronze(spark, orders, ns, raise_on_failure=raise_on_failure).table
 
 
-def batch_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows built from bronze: amount, UTC date and hour, category, run stamp."""
+def batch_silver_transform(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """Silver rows built from bronze: amount, UTC date and hour, category, run stamp.
+
+    Negative amounts are raised with ``raise_on_failure`` and logged otherwise.
+    """
     ns = scratch_namespace(spark)
     orders = read_batch_orders(spark, table_path(data_dir, "order_batch"))
     bronze = load_bronze(spark, orders, ns, raise_on_failure=False)
-    return build_silver(spark, bronze.table, ns, raise_on_failure=False).table
+    return build_silver(spark, bronze.table, ns, raise_on_failure=raise_on_failure).table
 
 
 def _gold_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -153,7 +156,9 @@ def gold_totals_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.totals_consistency(to_silver(read_batch_orders(spark, table_path(data_dir, "order_batch"))))
 
 
-def batch_daily_partition_load(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def batch_daily_partition_load(
+    spark: SparkSession, data_dir: str, day: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
     """Load one landing day into a bronze table partitioned by load date.
 
     ``day`` defaults to the latest landing day in the data. Only that day's
@@ -163,7 +168,7 @@ def batch_daily_partition_load(spark: SparkSession, data_dir: str, day: str | No
     if day is None:
         day = str(landed.agg(F.max(file_date())).first()[0])
     folder = f"{shared_work_dir(spark)}/{unique_name('bronze_by_day')}"
-    return load_landing_day(landed, day, folder, raise_on_failure=False)
+    return load_landing_day(landed, day, folder, raise_on_failure=raise_on_failure)
 
 
 # ------------------------------------------------------------- batch reports

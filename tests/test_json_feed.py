@@ -57,6 +57,25 @@ def test_bronze_fields_and_corrupt_marks(lines):
     assert rows[14].unit_price == 100.0 and rows[14]._corrupt_record is None
 
 
+@pytest.mark.parametrize(
+    ("body", "one_object"),
+    [
+        ('{"order_id": 3}] junk }', False),
+        ('{"order_id": 1}],[{"order_id": 2}', False),
+        ('{"order_id": 1},{"order_id": 2}', False),
+        ('{"order_id": 1}{"order_id": 2}', False),
+        ('{"order_id": 1, "note": "}"}', True),
+        ('{"order_id": 1, "note": {"a": {}, "b": "] }"}} ', True),
+        ('{"order_id": 1, "unit_price": NaN, "note": {}}', True),
+    ],
+)
+def test_a_line_holds_exactly_one_object(spark, body, one_object):
+    line = spark.createDataFrame([("f.json", ARRIVED, 1, body)], "file_name string, arrived_at timestamp, line_no int, body string")
+    row = bronze_from_lines(line).first()
+    assert (row.order_id is not None, row._corrupt_record is None) == (one_object, one_object)
+    assert feed_key_kinds(line).isEmpty() != one_object
+
+
 def test_corrupt_lines_are_non_objects(lines):
     assert sorted(r.line_no for r in corrupt_feed_lines(lines).collect()) == [6, 7, 8, 9, 13]
 

@@ -12,7 +12,7 @@ from orderlake.config import unique_name
 from orderlake.functions.columns import exact_amount
 from orderlake.operators import gold, quality
 from orderlake.operators.enrich import clean_feed_orders, to_silver
-from orderlake.plans.batch_etl import run_batch
+from orderlake.plans.batch_etl import build_silver, run_batch
 from orderlake.schemas import BATCH_ORDER_SCHEMA
 from orderlake.tables import Namespace
 
@@ -100,7 +100,7 @@ def test_stream_gold_over_edge_rows(spark, edge):
     assert rows[dt.date(2025, 3, 2)][2] == 2
 
 
-def test_failed_check_keeps_previous_tables(spark):
+def test_failed_check_keeps_its_rows_and_stops_later_layers(spark):
     ns = Namespace("spark_catalog", unique_name("quality"))
     ns.ensure(spark)
     good = spark.createDataFrame([(1, "C1", "Laptop", 1, 10.0, T(2025, 1, 1))], BATCH_ORDER_SCHEMA)
@@ -112,10 +112,24 @@ def test_failed_check_keeps_previous_tables(spark):
     assert report["bronze_orders"] == (1, False)
     assert report["gold_daily_revenue"] == (1, False)
     assert "bronze_order_id_not_null: 1" in str(err.value)
-    assert [r.order_id for r in spark.table(ns.table("bronze_orders")).collect()] == [1]
+    assert [(r.order_id, r.customer_id) for r in spark.table(ns.table("bronze_orders")).collect()] == [(None, "C1")]
+    assert [r.order_id for r in spark.table(ns.table("silver_orders")).collect()] == [1]
     assert spark.table(ns.table("gold_daily_revenue")).first().order_date == dt.date(2025, 1, 1)
 
 
+def test_violations_reach_callers_that_go_on(spark, caplog):
+    ns = Namespace("spark_catalog", unique_name("quality"))
+    ns.ensure(spark)
+    rows = [(1, "C1", "Laptop", -2, 10.0, T(2025, 1, 1)), (2, "C1", "Laptop", 1, 10.0, T(2025, 1, 1))]
+    orders = spark.createDataFrame(rows, NULLABLE_ORDERS)
+    result = build_silver(spark, orders, ns, raise_on_failure=False)
+    assert (result.passed, result.checks) == (False, {"silver_amount_not_negative": 1})
+    assert "silver_amount_not_negative: 1" in caplog.text
+    assert spark.table(ns.table("silver_orders")).count() == 2
+    with pytest.raises(quality.QualityCheckError, match="silver_amount_not_negative: 1"):
+        build_silver(spark, orders, ns)
+
+
 def test_required_column_nulls(edge):
     rows = {r.column_name: (r.null_rows, r.total_rows, r.conforms) for r in quality.required_column_nulls(edge).collect()}
     assert rows["order_id"] == (1, 12, False)
