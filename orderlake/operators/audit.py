@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import date_in_path, parse_feed_timestamp, utc_date
+from orderlake.functions.json_values import is_blank
 from orderlake.operators.quality import passes_all, rule_passes
 from orderlake.schemas import STREAM_DROP_RULES
 
@@ -31,16 +32,19 @@ def batch_file_audit(landed_silver: DataFrame) -> DataFrame:
     )
 
 
-def landing_file_audit(flagged: DataFrame) -> DataFrame:
+def landing_file_audit(flagged: DataFrame, lines: DataFrame) -> DataFrame:
     """Per landed JSON file: lines, corrupt lines, rows kept and dropped, order-date span.
 
     ``flagged`` is bronze with ``is_object``, ``kept`` and the silver
-    ``order_date`` (see :func:`flag_feed_rows`).
+    ``order_date`` (see :func:`flag_feed_rows`). The blank lines among
+    ``lines``, all lines of the feed, don't count, but a file that holds no
+    others has its row too.
     """
     kept_date = F.when(F.col("kept"), F.col("order_date"))
-    return flagged.groupBy("file_name").agg(
+    blank = lines.where(is_blank("body")).select("file_name", "arrived_at")
+    return flagged.unionByName(blank, allowMissingColumns=True).groupBy("file_name").agg(
         F.max("arrived_at").alias("arrived_at"),
-        F.count(F.lit(1)).alias("lines"),
+        F.count("is_object").alias("lines"),
         F.count_if(~F.col("is_object")).cast("bigint").alias("corrupt_lines"),
         F.count_if(F.col("kept")).cast("bigint").alias("kept_rows"),
         F.count_if(~F.col("kept")).cast("bigint").alias("dropped_rows"),

@@ -463,7 +463,8 @@ QUARANTINE_COLUMNS = (
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed JSON file: lines, corrupt lines, kept and dropped rows, order-date span."""
-    return audit.landing_file_audit(audit.flag_feed_rows(feed_bronze(spark, data_dir, with_object_flag=True)))
+    flagged = audit.flag_feed_rows(feed_bronze(spark, data_dir, with_object_flag=True))
+    return audit.landing_file_audit(flagged, feed_lines(spark, data_dir))
 
 
 def stream_daily_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

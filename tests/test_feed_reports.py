@@ -6,8 +6,11 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlake.operators import audit
 from orderlake.plans import jobs
+from orderlake.sources.json_feed import bronze_from_lines
 
 SCALE = "odd"
 
@@ -112,3 +115,14 @@ def test_unified_daily_revenue(spark, feed):
         assert (row.batch_orders, row.stream_orders) == (g["batch"], g["stream"])
         assert _same(row.daily_revenue, _nan_sum(amounts))
         assert row.unique_customers == len({r.customer_id for r in g["rows"] if r.customer_id is not None})
+
+
+def test_a_file_of_blank_lines_is_audited(spark):
+    """The lines are made up."""
+    rows = [("blank.json", 1, ""), ("blank.json", 2, " \t"), ("mixed.json", 1, ""), ("mixed.json", 2, "<html>")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, body string").withColumn("arrived_at", F.lit("2025-03-03").cast("timestamp"))
+    flagged = audit.flag_feed_rows(bronze_from_lines(lines, with_object_flag=True))
+    found = {r["file_name"]: r for r in audit.landing_file_audit(flagged, lines).collect()}
+    counts = ("lines", "corrupt_lines", "kept_rows", "dropped_rows")
+    assert [found["blank.json"][c] for c in counts] == [0, 0, 0, 0] and found["blank.json"]["arrived_at"] is not None
+    assert [found["mixed.json"][c] for c in counts] == [1, 1, 0, 1]
