@@ -7,10 +7,13 @@ the closer to the target.
 
 The models know every word and word pair that occurs at least twice. Those that
 make up at least ``rarest`` of all words, at most 1 / ``rarest`` of each, are
-broadcast. All others stay in a table that grows with the corpus, and the words
-and pairs of documents are joined to it. As each of them is rare, none makes a
-join uneven. Words that occur once share one entry; pairs that occur once fall
-back to their second word. Both still count and are scored.
+broadcast. All others stay in a table that grows with the corpus. It is dealt
+into buckets of bounded size by a hash of each pair, and the words and pairs of
+documents meet it there. As each of them is rare, no bucket is much larger than
+others. Most pairs of a corpus occur once; they travel in compressed blocks and
+drop out in their bucket, so that only counts of repeated pairs are stored and
+only sums go back to the documents. Words that occur once share one entry; pairs
+that occur once fall back to their second word. Both still count and are scored.
 
 Defined results: texts without words score 0 with 0 losses. Without target
 words both models are the same and every score is 0.
@@ -20,10 +23,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +38,8 @@ from orderlake.llm.texts import pair_hashes, read_words, slices, text_column
 
 # Distinct keys a task adds up before passing their counts on.
 KEPT_KEYS = 1_000_000
+# Words of the corpus for each bucket of pairs; a task holds one bucket at a time.
+BUCKET_WORDS = 1_000_000
 # Occurrences from which the models know a word or pair.
 LEAST = 2
 # Weight of the word pair against the single word.
@@ -53,29 +61,83 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
     return np.column_stack([rows[first, :2], np.add.reduceat(rows[:, 2:], first)]) if len(first) else rows
 
 
-def _counted(docs: DataFrame, read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
-    """(before, word, target, total) over all documents (text, target), from the pairs ``read`` finds in a slice."""
+Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _sums(batches: Iterator[pa.RecordBatch], read: Reader) -> Iterator[np.ndarray]:
+    """Rows (before, word, target, total) of the pairs ``read`` finds in texts; ``before`` is 0 for the count of a word.
+
+    Pairs are added up within a task as far as :data:`KEPT_KEYS` allows.
+    """
+    parts, held = [], 0
+    for batch in slices(batches, "text"):
+        before, word, row = read(text_column(batch, "text"))
+        target = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(np.int64)
+        pairs = _summed([np.column_stack([before.view(np.int64), word.view(np.int64), target[row], np.ones(len(row), np.int64)])])
+        words = pairs.copy()
+        words[:, 0] = ANY
+        parts += [pairs[pairs[:, 0] != 0], _summed([words])]
+        held += len(parts[-2]) + len(parts[-1])
+        if held > 2 * KEPT_KEYS:
+            parts = [_summed(parts)]
+            held = len(parts[0])
+            if held > KEPT_KEYS:
+                yield parts[0]
+                parts, held = [], 0
+    if held:
+        yield _summed(parts)
+
+
+def _blocks(rows: np.ndarray, buckets: int) -> list[pa.Array]:
+    """Bucket numbers, and the rows of each as a compressed block. Rows begin with (before, word)."""
+    bucket = (pair_hashes(rows[:, 0].view(np.uint64), rows[:, 1].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    numbers, first = np.unique(bucket[order], return_index=True)
+    # Bytes of the same place lie together; most are equal.
+    parts = (np.ascontiguousarray(part).view(np.uint8).T.tobytes() for part in np.split(rows[order], first[1:]))
+    return [pa.array(numbers), pa.array([zstandard.compress(part, 1) for part in parts], pa.binary())]
+
+
+def _block_rows(block: bytes, columns: int) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8 * columns, -1)
+    return np.ascontiguousarray(places.T).view(np.int64)
+
+
+def _word_totals(docs: DataFrame) -> DataFrame:
+    """(word, total) over all documents."""
+
+    def single_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = read_words(column)
+        return np.zeros_like(found.hashes), found.hashes, found.rows
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _sums(batches, single_words):
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 1]), pa.array(rows[:, 3])], ["word", "total"])
+
+    rows = docs.select("text", F.lit(False).alias("target")).mapInArrow(count, "word long, total long")
+    return rows.groupBy("word").agg(F.sum("total").alias("total"))
+
+
+def _repeated_pairs(docs: DataFrame, read: Reader, buckets: int) -> DataFrame:
+    """(before, word, target, total) of all pairs and words that occur at least :data:`LEAST` times in (text, target).
+
+    Words have 0 as ``before``. Those that occur less often are added up as word 0.
+    """
     names = ["before", "word", "target", "total"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in slices(batches, "text"):
-            before, word, row = read(text_column(batch, "text"))
-            target = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(np.int64)
-            pairs = before.view(np.int64), word.view(np.int64)
-            parts.append(_summed([np.column_stack([*pairs, target[row], np.ones(len(row), np.int64)])]))
-            held += len(parts[-1])
-            if held > 2 * KEPT_KEYS:
-                parts = [_summed(parts)]
-                held = len(parts[0])
-                if held > KEPT_KEYS:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts[0].T], names)
-                    parts, held = [], 0
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(parts).T], names)
+        for rows in _sums(batches, read):
+            yield pa.RecordBatch.from_arrays(_blocks(rows, buckets), ["bucket", "block"])
+
+    def repeated(bucket: pa.Table) -> pa.Table:
+        rows = _summed([_block_rows(block.as_py(), len(names)) for block in bucket.column("block")])
+        seldom = rows[:, 3] < LEAST
+        others = rows[seldom & (rows[:, 0] == 0), 2:].sum(axis=0)
+        kept = np.concatenate([rows[~seldom], [[0, 0, *others]]])
+        return pa.table([pa.array(x) for x in kept.T], names)
 
-    rows = docs.select("text", "target").mapInArrow(count, "before long, word long, target long, total long")
-    return rows.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
+    blocks = docs.select("text", "target").mapInArrow(count, "bucket long, block binary")
+    return blocks.groupBy("bucket").applyInArrow(repeated, ", ".join(f"{name} long" for name in names))
 
 
 def word_numbers(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -147,7 +209,7 @@ class CommonTerms:
     pair_bits: np.ndarray
 
     def losses(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Word count and summed bits of each text, and keys and rows of the rare terms still to be added."""
+        """Word count and summed bits of each text, and (before, word) and rows of the rare terms still to be added."""
         before, word, rows = read_pairs(column, self.words)
         numbers = [np.where(x < len(self.word_bits), x, 0).astype(np.int64) for x in (before, word)]
         bits = self.rest_bits[numbers[0]] + self.word_bits[numbers[1]]
@@ -158,33 +220,38 @@ class CommonTerms:
             known = self.pairs[at] == keys
             bits[known] += self.pair_bits[at[known]]
         begins, ends = numbers[0] == 0, numbers[1] == 0
-        rare = [keys[~known], pair_hashes(before[begins], ANY), pair_hashes(ANY, word[ends])]
+        rare = [
+            np.concatenate([before[~known], before[begins], np.full(ends.sum(), ANY)]),
+            np.concatenate([word[~known], np.full(begins.sum(), ANY), word[ends]]),
+        ]
         sums = [np.bincount(rows, bits[:, i], len(column)) for i in (0, 1)]
         counts = np.bincount(rows, minlength=len(column))
-        return counts, np.column_stack(sums), np.concatenate(rare), np.concatenate([rows[~known], rows[begins], rows[ends]])
+        return counts, np.column_stack(sums), np.column_stack(rare), np.concatenate([rows[~known], rows[begins], rows[ends]])
 
 
 @dataclass(frozen=True)
 class Models:
-    """Both models: common terms to broadcast, and the table (key, target_term, background_term) of all others."""
+    """Both models: common terms to broadcast, and the table (bucket, key, target_term, background_term) of all others."""
 
     common: CommonTerms
     rare: DataFrame
+    buckets: int
 
     @property
     def word_bits(self) -> np.ndarray:
         return self.common.word_bits
 
 
-def _terms(rows: DataFrame, terms: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """(key, target_term, background_term) from the keys and bits ``terms`` gives for each part of the rows."""
+def _terms(rows: DataFrame, buckets: int, terms: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """(bucket, key, target_term, background_term) from the keys and bits ``terms`` gives for each part of the rows."""
 
     def convert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             key, bits = terms(frame)
-            yield pd.DataFrame({"key": key.view(np.int64), "target_term": bits[:, 0], "background_term": bits[:, 1]})
+            bucket = (key % np.uint64(buckets)).astype(np.int64)
+            yield pd.DataFrame({"bucket": bucket, "key": key.view(np.int64), "target_term": bits[:, 0], "background_term": bits[:, 1]})
 
-    return rows.mapInPandas(convert, "key long, target_term double, background_term double")
+    return rows.mapInPandas(convert, "bucket long, key long, target_term double, background_term double")
 
 
 def _pair_keys(frame: pd.DataFrame) -> np.ndarray:
@@ -195,27 +262,24 @@ def fit(docs: DataFrame, target: DataFrame, rarest: float = 1e-6) -> Models:
     """Count words, then word pairs, over all of ``docs``; ``target`` names the target documents by doc_id."""
     spark = docs.sparkSession
 
-    def single_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = read_words(column)
-        return np.zeros_like(found.hashes), found.hashes, found.rows
-
-    words = _counted(docs.select("text", F.lit(False).alias("target")), single_words).select("word", "total")
-    words.persist()
-    common = max(LEAST, rarest * (words.agg(F.sum("total")).first()[0] or 0))
+    folder = f"{shared_work_dir(spark)}/{unique_name('terms')}"
+    _word_totals(docs).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    n_words = words.agg(F.sum("total")).first()[0] or 0
+    common, buckets = max(LEAST, rarest * n_words), 1 + n_words // BUCKET_WORDS
     known = words.where(F.col("total") >= common).select("word").toPandas()["word"].to_numpy(np.int64)
-    words.unpersist()
     vocabulary = np.sort(known.view(np.uint64))
     shared = spark.sparkContext.broadcast(vocabulary)
 
     marked = docs.select("doc_id", "text").join(
         target.select("doc_id", F.lit(True).alias("target")).dropDuplicates(["doc_id"]).hint("shuffle_hash"), "doc_id", "left"
     )
-    counted = _counted(marked, lambda column: read_pairs(column, shared.value))
-    counted.persist()
-    sums = np.array([x or 0 for x in counted.agg(F.sum("target"), F.sum("total")).first()], np.float64)
-    pairs = counted
+    _repeated_pairs(marked, lambda column: read_pairs(column, shared.value), buckets).write.parquet(f"{folder}/pairs")
+    counted = spark.read.parquet(f"{folder}/pairs")
+    of_words = F.col("before") == 0
+    sums = np.array([x or 0 for x in counted.where(of_words).agg(F.sum("target"), F.sum("total")).first()], np.float64)
     if not sums[0]:
-        pairs, sums = counted.withColumn("target", F.col("total")), sums[[1, 1]]
+        counted, sums = counted.withColumn("target", F.col("total")), sums[[1, 1]]
 
     def numbered(code: str) -> Column:
         return F.col(code).between(1, len(vocabulary) + 1)
@@ -225,12 +289,13 @@ def fit(docs: DataFrame, target: DataFrame, rarest: float = 1e-6) -> Models:
         counts[found[:, 0]] = found[:, 1:]
         return counts
 
-    repeated = pairs.where(F.col("total") >= LEAST)
-    single = pairs.groupBy("word").agg(F.sum("target").alias("word_target"), F.sum("total").alias("word_total"))
+    repeated = counted.where(~of_words)
+    single = counted.where(of_words).groupBy("word").agg(F.sum("target").alias("word_target"), F.sum("total").alias("word_total"))
     starts = repeated.groupBy("before").agg(F.sum("target").alias("start_target"), F.sum("total").alias("start_total"))
-    rare = single.where(~numbered("word") & (F.col("word_total") >= LEAST))
+    rare = single.where(~numbered("word") & (F.col("word") != 0))
     rare = rare.join(starts.withColumnRenamed("before", "word"), "word", "left").fillna(0)
-    rare.persist()
+    rare.write.parquet(f"{folder}/rare")
+    rare = spark.read.parquet(f"{folder}/rare")
     size, *rare_sums = (x or 0 for x in rare.agg(F.count("word"), F.sum("word_target"), F.sum("word_total")).first())
     word_counts, start_counts = by_number(single, "word"), by_number(starts, "before")
     word_counts[0] = sums - word_counts.sum(axis=0) - rare_sums
@@ -259,44 +324,80 @@ def fit(docs: DataFrame, target: DataFrame, rarest: float = 1e-6) -> Models:
     of_rare = seldom.where(~of_common).join(rare.select("word", "word_target", "word_total"), "word", "left").join(
         rare.select(F.col("word").alias("before"), "start_target", "start_total"), "before", "left"
     )
-    path = f"{shared_work_dir(spark)}/{unique_name('terms')}"
-    _terms(seldom.where(of_common), pair_terms).union(_terms(of_rare, pair_terms)).union(_terms(rare, word_terms)).write.parquet(path)
-    rare.unpersist()
-    counted.unpersist()
+    parts = (seldom.where(of_common), pair_terms), (of_rare, pair_terms), (rare, word_terms)
+    reduce(DataFrame.union, (_terms(rows, buckets, terms) for rows, terms in parts)).write.parquet(f"{folder}/terms")
     keys, bits = pair_terms(often)
     order = np.argsort(keys)
     return Models(
         CommonTerms(vocabulary, np.log2(chances.word(word_counts)), np.log2(chances.rest(start_counts)), keys[order], bits[order]),
-        spark.read.parquet(path),
+        spark.read.parquet(f"{folder}/terms"),
+        buckets,
     )
 
 
 def score(docs: DataFrame, models: Models) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, score) of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(models.common)
-    names = ["row", "key", "doc_id", "n_words", "target_bits", "background_bits"]
+    buckets = models.buckets
+    names = ["row", "doc_id", "n_words", "target_bits", "background_bits"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"row long, doc_id {kind}, n_words long, target_bits double, background_bits double"
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the common terms of each document, and one for each rare term it may have."""
+        """A row with the common terms of each document, and blocks (before, word, row) of the rare terms they may have."""
+        parts, held, doc_id = [], 0, None
+
+        def held_blocks() -> pa.RecordBatch:
+            blocks = _blocks(np.concatenate(parts), buckets)
+            none = [pa.nulls(len(blocks[0]), x) for x in (pa.int64(), doc_id, pa.int64(), pa.float64(), pa.float64())]
+            return pa.RecordBatch.from_arrays([*none, *blocks], [*names, "bucket", "block"])
+
         for batch in slices(batches, "text"):
-            counts, bits, keys, rows = shared.value.losses(text_column(batch, "text"))
-            number = batch.column(2)
-            yield pa.RecordBatch.from_arrays([number, number, batch.column(0), *map(pa.array, (counts, bits[:, 0], bits[:, 1]))], names)
-            none = [pa.nulls(len(keys), kind) for kind in (batch.column(0).type, pa.int64(), pa.float64(), pa.float64())]
-            yield pa.RecordBatch.from_arrays([number.take(pa.array(rows)), pa.array(keys.view(np.int64)), *none], names)
+            counts, bits, pairs, rows = shared.value.losses(text_column(batch, "text"))
+            number, doc_id = batch.column(2), batch.column(0).type
+            row = number.to_numpy()
+            sums = [number, batch.column(0), *map(pa.array, (counts, bits[:, 0], bits[:, 1], row % buckets))]
+            yield pa.RecordBatch.from_arrays([*sums, pa.nulls(len(row), pa.binary())], [*names, "bucket", "block"])
+            parts.append(np.column_stack([pairs.view(np.int64), row[rows]]))
+            held += len(rows)
+            if held > KEPT_KEYS:
+                yield held_blocks()
+                parts, held = [], 0
+        if held:
+            yield held_blocks()
+
+    def add_rare(bucket: pa.Table, terms: pa.Table) -> pa.Table:
+        """The documents' rows as they are, and the sums of the bucket's terms for each document that has any."""
+        is_sum = bucket.column("block").is_null()
+        sums = bucket.filter(is_sum).select(names)
+        if not len(terms):
+            return sums
+        keys = terms.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, bits = keys[order], [terms.column(name).to_numpy()[order] for name in ("target_term", "background_term")]
+        rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for block in bucket.filter(pc.invert(is_sum)).column("block"):
+            pairs = _block_rows(block.as_py(), 3)
+            key = pair_hashes(pairs[:, 0].view(np.uint64), pairs[:, 1].view(np.uint64))
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            known = keys[at] == key
+            rows.append(pairs[known, 2])
+            found.append(at[known])
+        row, place = np.unique(np.concatenate(rows), return_inverse=True)
+        at = np.concatenate(found)
+        none = pa.nulls(len(row), sums.schema.field("doc_id").type), pa.nulls(len(row), pa.int64())
+        added = [pa.array(np.bincount(place, x[at], len(row))) for x in bits]
+        return pa.concat_tables([sums, pa.table([pa.array(row), *none, *added], schema=sums.schema)])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     parts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        rate, f"row long, key long, doc_id {kind}, n_words long, target_bits double, background_bits double"
+        rate, f"{schema}, bucket long, block binary"
     )
-    whole = F.col("n_words").isNotNull()
-    joined = parts.join(models.rare.hint("shuffle_hash"), "key", "left").where(whole | F.col("target_term").isNotNull())
+    added = parts.groupBy("bucket").cogroup(models.rare.groupBy("bucket")).applyInArrow(add_rare, schema)
 
     def loss(model: str) -> Column:
-        bits = F.sum(F.when(whole, F.col(f"{model}_bits")).otherwise(F.col(f"{model}_term")))
-        return (-bits / F.greatest(F.sum("n_words"), F.lit(1))).alias(f"{model}_loss")
+        return (-F.sum(f"{model}_bits") / F.greatest(F.sum("n_words"), F.lit(1))).alias(f"{model}_loss")
 
-    scored = joined.groupBy("row").agg(
+    scored = added.groupBy("row").agg(
         F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum("n_words").alias("n_words"), loss("target"), loss("background")
     )
     return scored.select(
