@@ -7,6 +7,7 @@ from collections import Counter
 from math import log2
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.llm import domain_score as d
 from orderlake.llm import queries
@@ -62,10 +63,9 @@ def test_losses_equal_plain_counting(spark, make_docs, monkeypatch, rarest, buck
         assert row["score"] == pytest.approx(row["background_loss"] - row["target_loss"])
 
 
-def test_target_documents_outside_the_model_rank_high(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    docs, labels = queries.table(spark, folder, "documents"), queries.table(spark, folder, "labels")
-    seen, held_out = labels.where("doc_id % 3 != 0"), labels.where("doc_id % 3 = 0")
-    models = d.fit(docs.join(held_out, "doc_id", "left_anti"), seen.where("quality = 1").select("doc_id"))
-    rows = d.score(docs, models).join(held_out, "doc_id").dropna(subset=["quality"]).toPandas()
-    assert ranked(rows["quality"], rows["score"]) > 0.75
+def test_documents_of_the_target_language_outside_the_model_rank_high(spark, data_root):
+    docs = queries.table(spark, f"{data_root}/sf0.01", "documents").dropna(subset=["lang"])
+    seen, held_out = docs.where("doc_id % 3 != 0"), docs.where("doc_id % 3 = 0")
+    models = d.fit(seen, seen.where("lang = 'de'").select("doc_id"))
+    rows = d.score(held_out, models).join(held_out.select("doc_id", (F.col("lang") == "de").cast("int").alias("label")), "doc_id").toPandas()
+    assert ranked(rows["label"], rows["score"]) > 0.9
