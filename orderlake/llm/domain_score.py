@@ -40,6 +40,10 @@ from orderlake.llm.texts import pair_hashes, read_words, slices, text_column
 KEPT_KEYS = 1_000_000
 # Words of the corpus for each bucket of pairs; a task holds one bucket at a time.
 BUCKET_WORDS = 1_000_000
+# Bits of a key that need not travel: within a bucket, the others tell its pairs apart.
+SPARE_BITS = np.uint64(16)
+# Documents that get their sums together, as a power of 2.
+RANGE_BITS = 17
 # Occurrences from which the models know a word or pair.
 LEAST = 2
 # Weight of the word pair against the single word.
@@ -55,7 +59,7 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
     """Rows (before, word, target, total) with the counts of equal pairs added up."""
     rows = np.concatenate(parts)
     key = pair_hashes(rows[:, 0].view(np.uint64), rows[:, 1].view(np.uint64))
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     key, rows = key[order], rows[order]
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
     return np.column_stack([rows[first, :2], np.add.reduceat(rows[:, 2:], first)]) if len(first) else rows
@@ -73,10 +77,13 @@ def _sums(batches: Iterator[pa.RecordBatch], read: Reader) -> Iterator[np.ndarra
     for batch in slices(batches, "text"):
         before, word, row = read(text_column(batch, "text"))
         target = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(np.int64)
-        pairs = _summed([np.column_stack([before.view(np.int64), word.view(np.int64), target[row], np.ones(len(row), np.int64)])])
-        words = pairs.copy()
-        words[:, 0] = ANY
-        parts += [pairs[pairs[:, 0] != 0], _summed([words])]
+        words = np.column_stack([before.view(np.int64), word.view(np.int64), target[row], np.ones(len(row), np.int64)])
+        pairs = words[words[:, 0] != 0]
+        if len(pairs):
+            pairs = _summed([pairs])
+            words = pairs.copy()
+            words[:, 0] = ANY
+        parts += [pairs, _summed([words])]
         held += len(parts[-2]) + len(parts[-1])
         if held > 2 * KEPT_KEYS:
             parts = [_summed(parts)]
@@ -88,14 +95,19 @@ def _sums(batches: Iterator[pa.RecordBatch], read: Reader) -> Iterator[np.ndarra
         yield _summed(parts)
 
 
-def _blocks(rows: np.ndarray, buckets: int) -> list[pa.Array]:
-    """Bucket numbers, and the rows of each as a compressed block. Rows begin with (before, word)."""
-    bucket = (pair_hashes(rows[:, 0].view(np.uint64), rows[:, 1].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+def _block(rows: np.ndarray) -> bytes:
+    """Rows of integers, compressed. Bytes of the same place lie together; most are equal."""
+    return zstandard.compress(np.ascontiguousarray(rows).view(np.uint8).T.tobytes(), 1)
+
+
+def _blocks(rows: np.ndarray, keys: np.ndarray, buckets: int) -> list[pa.Array]:
+    """Bucket numbers of the keys, and the rows of each bucket as a compressed block."""
+    # NumPy sorts small integer types in linear time.
+    bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     numbers, first = np.unique(bucket[order], return_index=True)
-    # Bytes of the same place lie together; most are equal.
-    parts = (np.ascontiguousarray(part).view(np.uint8).T.tobytes() for part in np.split(rows[order], first[1:]))
-    return [pa.array(numbers), pa.array([zstandard.compress(part, 1) for part in parts], pa.binary())]
+    parts = np.split(rows[order], first[1:]) if len(rows) else []
+    return [pa.array(numbers.astype(np.int64)), pa.array(map(_block, parts), pa.binary())]
 
 
 def _block_rows(block: bytes, columns: int) -> np.ndarray:
@@ -127,7 +139,8 @@ def _repeated_pairs(docs: DataFrame, read: Reader, buckets: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sums(batches, read):
-            yield pa.RecordBatch.from_arrays(_blocks(rows, buckets), ["bucket", "block"])
+            keys = pair_hashes(rows[:, 0].view(np.uint64), rows[:, 1].view(np.uint64))
+            yield pa.RecordBatch.from_arrays(_blocks(rows, keys, buckets), ["bucket", "block"])
 
     def repeated(bucket: pa.Table) -> pa.Table:
         rows = _summed([_block_rows(block.as_py(), len(names)) for block in bucket.column("block")])
@@ -209,7 +222,7 @@ class CommonTerms:
     pair_bits: np.ndarray
 
     def losses(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Word count and summed bits of each text, and (before, word) and rows of the rare terms still to be added."""
+        """Word count and summed bits of each text, and keys and rows of the rare terms still to be added."""
         before, word, rows = read_pairs(column, self.words)
         numbers = [np.where(x < len(self.word_bits), x, 0).astype(np.int64) for x in (before, word)]
         bits = self.rest_bits[numbers[0]] + self.word_bits[numbers[1]]
@@ -220,13 +233,10 @@ class CommonTerms:
             known = self.pairs[at] == keys
             bits[known] += self.pair_bits[at[known]]
         begins, ends = numbers[0] == 0, numbers[1] == 0
-        rare = [
-            np.concatenate([before[~known], before[begins], np.full(ends.sum(), ANY)]),
-            np.concatenate([word[~known], np.full(begins.sum(), ANY), word[ends]]),
-        ]
+        rare = [keys[~known], pair_hashes(before[begins], ANY), pair_hashes(ANY, word[ends])]
         sums = [np.bincount(rows, bits[:, i], len(column)) for i in (0, 1)]
         counts = np.bincount(rows, minlength=len(column))
-        return counts, np.column_stack(sums), np.column_stack(rare), np.concatenate([rows[~known], rows[begins], rows[ends]])
+        return counts, np.column_stack(sums), np.concatenate(rare), np.concatenate([rows[~known], rows[begins], rows[ends]])
 
 
 @dataclass(frozen=True)
@@ -336,29 +346,36 @@ def fit(docs: DataFrame, target: DataFrame, rarest: float = 1e-6) -> Models:
 
 
 def score(docs: DataFrame, models: Models) -> DataFrame:
-    """(doc_id, n_words, target_loss, background_loss, score) of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(models.common)
-    buckets = models.buckets
+    """(doc_id, n_words, target_loss, background_loss, score) of every document.
+
+    Keys of rare terms go to their buckets, and each bucket's sums go back to
+    ranges of documents, both in compressed blocks.
+    """
+    shared, buckets = docs.sparkSession.sparkContext.broadcast(models.common), models.buckets
     names = ["row", "doc_id", "n_words", "target_bits", "background_bits"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {kind}, n_words long, target_bits double, background_bits double"
 
+    def with_blocks(number: pa.Array, block: pa.Array, doc_id: pa.DataType) -> list[pa.Array]:
+        """Columns of rows that hold blocks only."""
+        return [*(pa.nulls(len(block), x) for x in (pa.int64(), doc_id, pa.int64(), pa.float64(), pa.float64())), number, block]
+
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the common terms of each document, and blocks (before, word, row) of the rare terms they may have."""
-        parts, held, doc_id = [], 0, None
+        """A row with the common terms of each document, and blocks (key, row) of the rare terms they may have."""
+        columns, parts, held, doc_id = [*names, "bucket", "block"], [], 0, None
 
         def held_blocks() -> pa.RecordBatch:
-            blocks = _blocks(np.concatenate(parts), buckets)
-            none = [pa.nulls(len(blocks[0]), x) for x in (pa.int64(), doc_id, pa.int64(), pa.float64(), pa.float64())]
-            return pa.RecordBatch.from_arrays([*none, *blocks], [*names, "bucket", "block"])
+            keys, rows = (np.concatenate(x) for x in zip(*parts))
+            blocks = _blocks(np.column_stack([(keys >> SPARE_BITS).view(np.int64), rows]), keys, buckets)
+            return pa.RecordBatch.from_arrays(with_blocks(*blocks, doc_id), columns)
 
         for batch in slices(batches, "text"):
-            counts, bits, pairs, rows = shared.value.losses(text_column(batch, "text"))
+            counts, bits, keys, rows = shared.value.losses(text_column(batch, "text"))
             number, doc_id = batch.column(2), batch.column(0).type
             row = number.to_numpy()
             sums = [number, batch.column(0), *map(pa.array, (counts, bits[:, 0], bits[:, 1], row % buckets))]
-            yield pa.RecordBatch.from_arrays([*sums, pa.nulls(len(row), pa.binary())], [*names, "bucket", "block"])
-            parts.append(np.column_stack([pairs.view(np.int64), row[rows]]))
+            yield pa.RecordBatch.from_arrays([*sums, pa.nulls(len(row), pa.binary())], columns)
+            parts.append((keys, row[rows]))
             held += len(rows)
             if held > KEPT_KEYS:
                 yield held_blocks()
@@ -367,39 +384,54 @@ def score(docs: DataFrame, models: Models) -> DataFrame:
             yield held_blocks()
 
     def add_rare(bucket: pa.Table, terms: pa.Table) -> pa.Table:
-        """The documents' rows as they are, and the sums of the bucket's terms for each document that has any."""
-        is_sum = bucket.column("block").is_null()
-        sums = bucket.filter(is_sum).select(names)
-        if not len(terms):
+        """The documents' rows as they are, and blocks (row, both sums) of the bucket's terms for each range of documents."""
+        columns, is_sum = [*names, "range", "block"], bucket.column("block").is_null()
+        sums = bucket.filter(is_sum).select([*names, "row", "block"]).rename_columns(columns)
+        ranges = pa.array(sums.column("row").to_numpy() >> RANGE_BITS)
+        sums = sums.set_column(len(names), "range", ranges)
+        if not len(terms) or len(sums) == len(bucket):
             return sums
-        keys = terms.column("key").to_numpy().view(np.uint64)
+        keys = terms.column("key").to_numpy().view(np.uint64) >> SPARE_BITS
         order = np.argsort(keys)
         keys, bits = keys[order], [terms.column(name).to_numpy()[order] for name in ("target_term", "background_term")]
-        rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        rows, found = [], []
         for block in bucket.filter(pc.invert(is_sum)).column("block"):
-            pairs = _block_rows(block.as_py(), 3)
-            key = pair_hashes(pairs[:, 0].view(np.uint64), pairs[:, 1].view(np.uint64))
+            pairs = _block_rows(block.as_py(), 2)
+            key = pairs[:, 0].view(np.uint64)
             at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             known = keys[at] == key
-            rows.append(pairs[known, 2])
+            rows.append(pairs[known, 1])
             found.append(at[known])
         row, place = np.unique(np.concatenate(rows), return_inverse=True)
         at = np.concatenate(found)
-        none = pa.nulls(len(row), sums.schema.field("doc_id").type), pa.nulls(len(row), pa.int64())
-        added = [pa.array(np.bincount(place, x[at], len(row))) for x in bits]
-        return pa.concat_tables([sums, pa.table([pa.array(row), *none, *added], schema=sums.schema)])
+        added = np.column_stack([np.bincount(place, x[at], len(row)) for x in bits]).astype(np.float32)
+        number, first = np.unique(row >> RANGE_BITS, return_index=True)
+        parts = np.split(np.column_stack([row, added.view(np.int64)[:, 0]]), first[1:]) if len(row) else []
+        block = pa.array(map(_block, parts), pa.binary())
+        return pa.concat_tables([sums, pa.table(with_blocks(pa.array(number), block, sums.schema.field("doc_id").type), schema=sums.schema)])
+
+    def finish(part: pa.Table) -> pa.Table:
+        """All sums of a range's documents."""
+        is_sum = part.column("block").is_null()
+        docs = part.filter(is_sum).select(names).sort_by("row")
+        row, bits = docs.column("row").to_numpy(), [docs.column(name).to_numpy().copy() for name in names[3:]]
+        for block in part.filter(pc.invert(is_sum)).column("block"):
+            added = _block_rows(block.as_py(), 2)
+            at, terms = np.searchsorted(row, added[:, 0]), np.ascontiguousarray(added[:, 1:]).view(np.float32)
+            # A block names each document once.
+            for total, term in zip(bits, terms.T):
+                total[at] += term
+        return pa.table([*docs.select(names[:3]).columns, *map(pa.array, bits)], names)
 
     parts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         rate, f"{schema}, bucket long, block binary"
     )
-    added = parts.groupBy("bucket").cogroup(models.rare.groupBy("bucket")).applyInArrow(add_rare, schema)
+    added = parts.groupBy("bucket").cogroup(models.rare.groupBy("bucket")).applyInArrow(add_rare, f"{schema}, range long, block binary")
+    summed = added.groupBy("range").applyInArrow(finish, schema)
 
     def loss(model: str) -> Column:
-        return (-F.sum(f"{model}_bits") / F.greatest(F.sum("n_words"), F.lit(1))).alias(f"{model}_loss")
+        return (-F.col(f"{model}_bits") / F.greatest("n_words", F.lit(1))).alias(f"{model}_loss")
 
-    scored = added.groupBy("row").agg(
-        F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum("n_words").alias("n_words"), loss("target"), loss("background")
-    )
-    return scored.select(
-        "doc_id", "n_words", "target_loss", "background_loss", (F.col("background_loss") - F.col("target_loss")).alias("score")
+    return summed.select("doc_id", "n_words", loss("target"), loss("background")).withColumn(
+        "score", F.col("background_loss") - F.col("target_loss")
     )
