@@ -1,4 +1,4 @@
-"""Customer reports for sales and marketing: RFM scores and products bought together."""
+"""Customer reports for sales and marketing: RFM scores, products bought together and recommendations."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.duplicates import BATCH_VERSION_ORDER, latest_by_key
+from orderlake.functions.text import normalized_name
 from orderlake.operators.enrich import enrich_orders
 
 # Scores run from 1 to this number.
 TOP_SCORE = 5
 # Ranges that each measure's values are dealt into, so that ranking them is spread over many tasks.
 RANK_RANGES = 64
+# Products recommended to each customer.
+RECOMMENDED = 3
 
 
 def customer_measures(landed: DataFrame) -> DataFrame:
@@ -93,13 +96,58 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
     return measured.select("customer_id", "recency_days", "orders", "spend", *scores)
 
 
-def customer_baskets(orders: DataFrame) -> DataFrame:
-    """Each distinct set of products that customers bought, with how many customers bought just that set."""
+def _products_of_customers(orders: DataFrame) -> DataFrame:
+    """The products that each customer bought, in order. Returns and rows without a customer or product are left out."""
     bought = orders.where(
         (F.col("quantity") > 0) & F.col("customer_id").isNotNull() & F.col("product_name").isNotNull()
     )
-    per_customer = bought.groupBy("customer_id").agg(F.array_sort(F.collect_set("product_name")).alias("products"))
-    return per_customer.groupBy("products").agg(F.count(F.lit(1)).alias("customers"))
+    return bought.groupBy("customer_id").agg(F.array_sort(F.collect_set("product_name")).alias("products"))
+
+
+def customer_baskets(orders: DataFrame) -> DataFrame:
+    """Each distinct set of products that customers bought, with how many customers bought just that set."""
+    return _products_of_customers(orders).groupBy("products").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def customer_products(orders: DataFrame) -> DataFrame:
+    """(customer_id, products, basket): what each customer bought, and a digest that equal sets of products share.
+
+    Spelling variants of a product name count as one product.
+    """
+    spelled = orders.where("quantity > 0").dropDuplicates(["customer_id", "product_name"])
+    found = _products_of_customers(spelled.withColumn("product_name", normalized_name("product_name")))
+    return found.withColumn("basket", F.sha2(F.to_json("products"), 256))
+
+
+def product_recommendations(bought: DataFrame, together: DataFrame) -> DataFrame:
+    """Up to three products for each customer that buyers of the same products buy, best first.
+
+    Each product a customer bought gives another one the share of its buyers, in
+    whole thousandths, who bought that one too. Customers with the same products
+    get the same advice, so it is worked out once for each distinct basket.
+    ``bought`` holds :func:`customer_products` and ``together`` the pairs that
+    :func:`products_bought_together` finds in their baskets; both are read
+    several times, so pass stored tables.
+    """
+
+    def links(source: str, other: str) -> DataFrame:
+        share = F.expr(f"1000 * customers_both DIV customers_{source}")
+        return together.select(F.col(f"product_{source}").alias("known"), F.col(f"product_{other}").alias("product"), share.alias("share"))
+
+    shares = links("a", "b").union(links("b", "a")).where("share > 0")
+    baskets = bought.select("basket", "products").dropDuplicates(["basket"])
+    scored = (
+        baskets.select("basket", F.explode("products").alias("known"))
+        .join(shares, "known")
+        .groupBy("basket", "product")
+        .agg(F.sum("share").alias("score"))
+    )
+    owned = baskets.select("basket", F.explode("products").alias("product"))
+    best = Window.partitionBy("basket").orderBy(F.desc("score"), "product")
+    ranked = scored.join(owned, ["basket", "product"], "left_anti").withColumn("rank", F.row_number().over(best))
+    return bought.select("customer_id", "basket").join(ranked.where(F.col("rank") <= RECOMMENDED), "basket").select(
+        "customer_id", "rank", "product", "score"
+    )
 
 
 def products_bought_together(baskets: DataFrame) -> DataFrame:

@@ -294,6 +294,17 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.products_bought_together(baskets.read(spark))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three products for each customer that buyers of the same products buy."""
+    ns = scratch_namespace(spark)
+    orders = read_batch_orders(spark, table_path(data_dir, "order_batch"))
+    bought = stage_table(spark, customers.customer_products(orders), ns, "customer_products").read(spark)
+    baskets = bought.groupBy("basket").agg(F.first("products").alias("products"), F.count(F.lit(1)).alias("customers"))
+    baskets = stage_table(spark, baskets, ns, "customer_baskets").read(spark)
+    together = stage_table(spark, customers.products_bought_together(baskets), ns, "products_bought_together")
+    return customers.product_recommendations(bought, together.read(spark))
+
+
 def silver_upsert_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed batch files into the current-orders table keyed by order id."""
     ns = scratch_namespace(spark)
