@@ -6,7 +6,7 @@ import pytest
 
 from orderlake.operators import audit, corrections, customers, duplicates, gold, quality, related, reports
 from orderlake.plans import batch_etl, jobs
-from orderlake.streaming import visits
+from orderlake.streaming import conversions, visits
 from tests.compare import assert_same_rows, duck_rows
 
 CASES = [
@@ -38,6 +38,7 @@ CASES = [
     ("double_order_suspects", related.DOUBLE_ORDER_SUSPECTS_SQL, ["order_id"]),
     ("monthly_category_report", reports.MONTHLY_CATEGORY_REPORT_SQL, ["level", "order_month", "product_category"]),
     ("stream_user_sessions", visits.USER_SESSIONS_SQL, ["user_id", "session_start"]),
+    ("stream_click_conversions", conversions.CLICK_CONVERSIONS_SQL, None),
     ("required_column_nulls", quality.REQUIRED_COLUMN_NULLS_SQL, ["column_name"]),
 ]
 
