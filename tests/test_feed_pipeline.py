@@ -116,3 +116,14 @@ def test_rule_counts_survive_a_crash_among_many_batches(spark, work_dir, monkeyp
     assert sorted(r["batch_id"] for r in counted) == list(range(len(counted)))
     assert len(counted) > 100
     assert sum(r["input_rows"] for r in counted) == batches
+
+
+def test_stored_rows_are_read_without_listing_the_landed_files(spark, work_dir):
+    folder = f"{work_dir}/landing-once"
+    os.makedirs(folder)
+    ns = Namespace("spark_catalog", unique_name("feed"))
+    ns.ensure(spark)
+    _land(folder, "a", range(1, 4))
+    FeedPipeline(spark, folder, folder, ns).refresh()
+    archived = FeedPipeline(spark, f"{work_dir}/archived-since", folder, ns)
+    assert sorted(r["order_id"] for r in archived.silver_batch().collect()) == [1, 2, 3]
