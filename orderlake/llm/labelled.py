@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents, for fitting classifiers."""
+"""Labelled documents for fitting classifiers: all of them, or a bounded sample."""
 
 from __future__ import annotations
 
@@ -11,6 +11,14 @@ def fold(doc_id: str, folds: int):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def known_labels(labels: DataFrame, label: str, held_out: tuple[int, int]) -> DataFrame:
+    """(doc_id, label) of every labelled document outside the held-out fold, as (number of folds, held-out fold)."""
+    folds, out = held_out
+    return labels.where(F.col(label).isNotNull() & (fold("doc_id", folds) != out)).select(
+        "doc_id", F.col(label).cast("double").alias("label")
+    )
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: tuple[int, int], bound: int) -> DataFrame:
     """Up to ``bound`` labelled documents outside the held-out fold, as (doc_id, text, label).
 
@@ -20,10 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: tu
     hashes are drawn, so a rerun draws the same ones, and only they are
     broadcast: the documents are read once and never shuffled.
     """
-    folds, out = held_out
-    known = labels.where(F.col(label).isNotNull() & (fold("doc_id", folds) != out)).select(
-        "doc_id", F.col(label).cast("double").alias("label")
-    )
+    known = known_labels(labels, label, held_out)
     counts = known.groupBy("label").count().collect()
     each = max(1, bound // max(1, len(counts)))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53))

@@ -15,13 +15,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from orderlake.llm.texts import pair_hashes, read_words, slices, text_buffer, text_column
 
+# Documents in a block that are compared with each other, and how many of each kind it should have at least.
+BLOCK = 20_000
+RARE = 1000
+
 # ASCII characters counted by kind; bytes of other characters are letters.
 CHARACTER_KINDS = {
     "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -82,46 +86,122 @@ class Model:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """(doc_id, label, measures) of labelled documents."""
+    """The documents with their measures, as bytes, in place of their texts."""
+    others = docs.drop("text")
+    names = others.columns
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = pa.array(list(measures(text_column(batch, "text"))), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), rows], ["doc_id", "label", "measures"])
+            rows = pa.array([row.tobytes() for row in measures(text_column(batch, "text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), rows], [*names, "measures"])
+
+    return docs.select(*names, "text").mapInArrow(measure, StructType([*others.schema, StructField("measures", BinaryType())]))
+
+
+def _blocks(known: DataFrame, goods: int, poors: int) -> DataFrame:
+    """Measured documents in blocks of about ``BLOCK`` rows that hold both kinds: one row for each block.
+
+    Each document has its ``own`` block. Documents of a rare kind stand in
+    further blocks too, so that every block has enough of them to compare with.
+    """
+    count = -(-(goods + poors) // BLOCK)
+
+    def copies(rows: int) -> int:
+        return min(count, max(1, -(-RARE * count // rows)))
+
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(count))
+    steps = F.sequence(F.lit(0), F.when(F.col("label") == 1, copies(goods)).otherwise(copies(poors)) - 1)
+    dealt = known.select("doc_id", "label", "measures", place.alias("place"), F.explode(steps).alias("step"))
+
+    def gather(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        columns = {
+            "measures": b"".join(rows["measures"].to_pylist()),
+            "good": (rows["label"].to_numpy() == 1).tobytes(),
+            "own": (rows["step"].to_numpy() == 0).tobytes(),
+        }
+        return pa.table({name: pa.array([value], pa.binary()) for name, value in columns.items()})
+
+    block = F.pmod(F.col("place") + F.col("step"), F.lit(count))
+    return dealt.groupBy(block.alias("block")).applyInArrow(gather, "measures binary, good binary, own binary")
 
-    return docs.select("doc_id", "label", "text").mapInArrow(measure, "doc_id long, label double, measures array<double>")
 
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Measures, whether good and whether in its own block, of the documents of each block."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            good, own = np.frombuffer(row["good"], bool), np.frombuffer(row["own"], bool)
+            yield np.frombuffer(row["measures"]).reshape(len(good), -1), good, own
 
-def fit(sample: DataFrame, pairs: int = 200_000) -> Model | None:
-    """Learn from a bounded sample (doc_id, text, label); only its measures reach the driver.
 
-    ``pairs`` preferences are drawn, each between a good and a poor document.
+def _total(blocks: DataFrame, part) -> np.ndarray:
+    """The sum over all blocks of the array that ``part`` gives for one; a single sum leaves each task."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(part(*block) for block in _read_blocks(batches))
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    return sum(np.frombuffer(row["total"]) for row in blocks.mapInArrow(add, "total binary").collect())
+
+
+def fit(docs: DataFrame, labels: DataFrame | None = None, rounds: int = 10) -> Model | None:
+    """Learn from all labelled documents (doc_id, text); only sums over them reach the driver.
+
+    Labels are 1 for good documents, in a column ``label`` of ``docs`` or of
+    ``labels`` (doc_id, label). In each of ``rounds`` rounds every document
+    meets one of the other kind at least. Texts are measured where they are
+    read, so no text is shuffled.
     """
-    rows: pd.DataFrame = _measured(sample).toPandas().sort_values("doc_id")
-    values, good = np.array(rows["measures"].tolist()), rows["label"].to_numpy() == 1
-    if good.all() or not good.any():
+    known = _measured(docs.select("doc_id", "text", *([] if labels is not None else ["label"])))
+    if labels is not None:
+        known = known.join(labels.select("doc_id", "label").dropDuplicates(["doc_id"]), "doc_id")
+    known = known.where("label IS NOT NULL").checkpoint()
+    goods, poors = known.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") != 1)).first()
+    if not goods or not poors:
         return None
-    spread = values.std(axis=0)
-    values = values / np.where(spread > 1e-9, spread, np.inf)
-    draw = np.random.default_rng(0)
-    winners, losers = np.flatnonzero(good), np.flatnonzero(~good)
-    # Drawn in blocks so that the differences never take much memory at once.
-    drawn = [(draw.choice(winners, 20_000), draw.choice(losers, 20_000)) for _ in range(max(1, pairs // 20_000))]
-    weights = np.zeros(values.shape[1])
+    blocks = _blocks(known, goods, poors).checkpoint()
+
+    def moments(values: np.ndarray, good: np.ndarray, own: np.ndarray) -> np.ndarray:
+        return np.concatenate([values[own].sum(axis=0), (values[own] ** 2).sum(axis=0)])
+
+    means, squares = _total(blocks, moments).reshape(2, -1) / (goods + poors)
+    spread = np.sqrt(np.maximum(squares - means**2, 0))
+    scale = np.where(spread > 1e-6, spread, np.inf)
+    weights = np.zeros(len(scale))
     for _ in range(25):
-        slope, curve = -1e-3 * weights, 1e-3 * np.eye(len(weights))
-        for better, worse in drawn:
-            apart = values[better] - values[worse]
-            lost = 1 / (1 + np.exp(np.clip(apart @ weights, -35, 35)))
-            slope += apart.T @ lost / len(lost) / len(drawn)
-            curve += (apart * (lost * (1 - lost))[:, None]).T @ apart / len(lost) / len(drawn)
+
+        def slopes(values: np.ndarray, good: np.ndarray, own: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            draw, values = np.random.default_rng(0), values / scale
+            winners, losers = np.flatnonzero(good), np.flatnonzero(~good)
+            pairs = max(len(winners), len(losers)) if len(winners) and len(losers) else 0
+            slope, curve = np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
+            for _ in range(rounds):
+                better, worse = (np.resize(draw.permutation(side), pairs) for side in (winners, losers))
+                apart = values[better] - values[worse]
+                lost = 1 / (1 + np.exp(np.clip(apart @ weights, -35, 35)))
+                slope += apart.T @ lost
+                curve += (apart * (lost * (1 - lost))[:, None]).T @ apart
+            return np.concatenate([[pairs * rounds], slope, curve.ravel()])
+
+        pairs, *sums = _total(blocks, slopes)
+        slope = np.array(sums[: len(weights)]) / pairs - 1e-3 * weights
+        curve = np.array(sums[len(weights) :]).reshape(len(weights), -1) / pairs + 1e-3 * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
-        weights += step * min(1.0, 5 / max(1e-12, np.abs(step).max()))
+        weights = weights + step * min(1.0, 5 / max(1e-12, np.abs(step).max()))
         if np.abs(step).max() < 1e-4:
             break
-    strengths = values @ weights
-    threshold = float(np.quantile(strengths, 1 - good.mean()))
-    return Model(weights / np.where(spread > 1e-9, spread, np.inf), threshold, 1.0)
+    weights = weights / scale
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values, _, own in _read_blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(values[own] @ weights)], ["strength"])
+
+    # Between the best document below the share of good ones and the next.
+    share = poors / (goods + poors)
+    around = F.percentile_approx("strength", [share, min(1.0, share + 1 / (goods + poors))], 100_000)
+    below, above = blocks.mapInArrow(strengths, "strength double").agg(around).first()[0]
+    return Model(weights, (below + above) / 2, 1.0)
 
 
 def with_scores(docs: DataFrame, model: Model | None, column: str = "score") -> DataFrame:

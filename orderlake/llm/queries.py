@@ -29,7 +29,7 @@ from orderlake.llm import (
     vector_duplicates,
 )
 
-# Labelled documents that classifiers learn from, at most about this many.
+# Labelled documents that the toxicity classifier learns from, at most about this many.
 SAMPLE = 20_000
 # (folds, held-out fold) of the two labels.
 TOXICITY_FOLDS = (5, 0)
@@ -122,7 +122,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document, learned from labels outside the held-out fold."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
-    model = quality.fit(labelled.labelled_sample(docs, labels, "quality", QUALITY_FOLDS, SAMPLE))
+    model = quality.fit(docs, labelled.known_labels(labels, "quality", QUALITY_FOLDS))
     return _classified(quality.with_scores(docs.select("doc_id", "text"), model), QUALITY_FOLDS)
 
 

@@ -99,3 +99,18 @@ def test_a_rare_toxic_word_counts_in_large_samples_too(spark, make_docs):
     model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label double"))
     scores = {r["doc_id"]: r["score"] for r in toxicity.score(make_docs(["some zorgle here", "some text here"]), model).collect()}
     assert scores[0] > 0.9 and scores[1] < 0.5
+
+
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    # Made-up texts; small blocks, and a poor kind so rare that it stands in several of them.
+    monkeypatch.setattr(quality, "BLOCK", 50)
+    monkeypatch.setattr(quality, "RARE", 5)
+    rows = [(i, "BUY NOW!!! " * 9 if i % 40 == 0 else f"A calm sentence about item {i}.") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "double(doc_id % 40 != 0) AS label")
+    known = quality._measured(docs).join(labels, "doc_id")
+    owners = quality._blocks(known, 390, 10).toPandas()
+    assert len(owners) == 8 and sum(sum(own) for own in owners["own"]) == 400
+    assert all(0 in good and 1 in good for good in owners["good"])
+    found = quality.with_scores(docs, quality.fit(docs, labels)).join(labels, "doc_id").toPandas()
+    assert ((found["score"] >= 0.5) == (found["label"] == 1)).all()
