@@ -24,9 +24,9 @@ from orderlake.llm.texts import unused
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score 0.5 or more for quality; all of them where no labels teach the difference."""
     labels = queries.table(spark, data_dir, "labels")
-    sample = labelled.labelled_sample(docs, labels, "quality", queries.QUALITY_FOLDS, queries.SAMPLE)
+    model = quality.fit(docs, labelled.known_labels(labels, "quality", queries.QUALITY_FOLDS))
     column = unused(docs.columns, "score")
-    scored = quality.with_scores(docs, quality.fit(sample), column)
+    scored = quality.with_scores(docs, model, column)
     return scored.where(F.col(column) >= 0.5).select(docs.columns)
 
 

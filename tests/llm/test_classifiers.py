@@ -5,7 +5,8 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from orderlake.llm import domain_score, quality, queries, toxicity
+import corpus_pipeline
+from orderlake.llm import domain_score, labelled, quality, queries, toxicity
 
 
 def ranked(label: pd.Series, score: pd.Series) -> float:
@@ -114,3 +115,12 @@ def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
     assert all(0 in good and 1 in good for good in owners["good"])
     found = quality.with_scores(docs, quality.fit(docs, labels)).join(labels, "doc_id").toPandas()
     assert ((found["score"] >= 0.5) == (found["label"] == 1)).all()
+
+
+def test_the_pipeline_passes_on_every_label(spark, make_docs, work_dir, monkeypatch):
+    folder, seen = f"{work_dir}/many-labels", []
+    spark.range(45_000).selectExpr("id AS doc_id", "int(id % 9 > 0) AS quality").write.parquet(f"{folder}/labels.parquet")
+    monkeypatch.setattr(quality, "fit", lambda docs, labels=None: seen.append((docs if labels is None else labels).count()))
+    corpus_pipeline.keep_good_documents(spark, make_docs(ODD), folder)
+    outside = labelled.known_labels(queries.table(spark, folder, "labels"), "quality", queries.QUALITY_FOLDS)
+    assert seen == [outside.count()] and seen[0] > 29_000
