@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from orderlake.config import unique_name
+from orderlake.config import LISTING_TASKS, unique_name
 from orderlake.operators.enrich import clean_feed_orders
 from orderlake.streaming.feed import FeedPipeline
 from orderlake.tables import Namespace
@@ -127,3 +127,25 @@ def test_stored_rows_are_read_without_listing_the_landed_files(spark, work_dir):
     FeedPipeline(spark, folder, folder, ns).refresh()
     archived = FeedPipeline(spark, f"{work_dir}/archived-since", folder, ns)
     assert sorted(r["order_id"] for r in archived.silver_batch().collect()) == [1, 2, 3]
+
+
+def test_a_refresh_lists_files_in_few_tasks(spark, work_dir, monkeypatch):
+    folder = f"{work_dir}/many_files"
+    os.makedirs(folder)
+    ns = Namespace("spark_catalog", unique_name("feed"))
+    ns.ensure(spark)
+    feed = FeedPipeline(spark, folder, folder, ns)
+    few = 4 * spark.sparkContext.defaultParallelism
+    for i in range(few + 40):
+        _land(folder, f"f{i}", [i])
+    started = []
+    start = feed.start_bronze
+    monkeypatch.setattr(feed, "start_bronze", lambda: started.append(start()) or started[-1])
+    before = spark.conf.get(LISTING_TASKS)
+    feed.refresh()
+    assert spark.conf.get(LISTING_TASKS) == before
+    assert _orders(feed) == few + 40
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(started[0].runId))]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= few
