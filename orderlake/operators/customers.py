@@ -15,6 +15,8 @@ TOP_SCORE = 5
 RANK_RANGES = 64
 # Products recommended to each customer.
 RECOMMENDED = 3
+# Distinct baskets that one task advises on. Each gives a row for every product that might be recommended.
+BASKETS_PER_TASK = 20_000
 
 
 def customer_measures(landed: DataFrame) -> DataFrame:
@@ -119,33 +121,54 @@ def customer_products(orders: DataFrame) -> DataFrame:
     return found.withColumn("basket", F.sha2(F.to_json("products"), 256))
 
 
-def product_recommendations(bought: DataFrame, together: DataFrame) -> DataFrame:
-    """Up to three products for each customer that buyers of the same products buy, best first.
+def product_numbers(baskets: DataFrame) -> DataFrame:
+    """A number for each product, rising in the order of their names. Store it before use: another run may number otherwise."""
+    products = baskets.select(F.explode("products").alias("product")).distinct().orderBy("product")
+    return products.select("product", F.monotonically_increasing_id().alias("number"))
+
+
+def product_links(together: DataFrame, numbers: DataFrame) -> DataFrame:
+    """For each product known to be bought, the share of its buyers, in whole thousandths, who bought another one.
 
-    Each product a customer bought gives another one the share of its buyers, in
-    whole thousandths, who bought that one too. Customers with the same products
-    get the same advice, so it is worked out once for each distinct basket.
-    ``bought`` holds :func:`customer_products` and ``together`` the pairs that
-    :func:`products_bought_together` finds in their baskets; both are read
-    several times, so pass stored tables.
+    ``together`` holds the pairs that :func:`products_bought_together` finds and
+    ``numbers`` the :func:`product_numbers`. A product's link to itself is ``owned``.
     """
 
     def links(source: str, other: str) -> DataFrame:
         share = F.expr(f"1000 * customers_both DIV customers_{source}")
-        return together.select(F.col(f"product_{source}").alias("known"), F.col(f"product_{other}").alias("product"), share.alias("share"))
+        numbered = together.join(numbers.withColumnRenamed("product", f"product_{other}"), f"product_{other}")
+        return numbered.select(F.col(f"product_{source}").alias("known"), "number", share.alias("share"), F.lit(False).alias("owned"))
+
+    itself = numbers.select(F.col("product").alias("known"), "number", F.lit(0).cast("long").alias("share"), F.lit(True).alias("owned"))
+    return links("a", "b").union(links("b", "a")).where("share > 0").union(itself)
+
 
-    shares = links("a", "b").union(links("b", "a")).where("share > 0")
-    baskets = bought.select("basket", "products").dropDuplicates(["basket"])
+def product_recommendations(bought: DataFrame, baskets: DataFrame, links: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Up to three products for each customer that buyers of the same products buy, best first.
+
+    A product's score is the sum of its links from the products that a customer
+    bought. Customers with the same products get the same advice, so it is
+    worked out once for each distinct basket. While ``links`` is small enough to
+    be broadcast, each basket stays in one task, so that only baskets are
+    shuffled and not their scores. Scores are kept by product number, as names
+    can be very long.
+
+    ``bought`` holds :func:`customer_products`, ``baskets`` its distinct baskets
+    with their products, ``links`` the :func:`product_links` and ``numbers`` the
+    :func:`product_numbers`. Pass stored tables, whose sizes Spark knows.
+    """
+    tasks = baskets.count() // BASKETS_PER_TASK + 1
     scored = (
-        baskets.select("basket", F.explode("products").alias("known"))
-        .join(shares, "known")
-        .groupBy("basket", "product")
-        .agg(F.sum("share").alias("score"))
+        baskets.repartition(tasks, "basket")
+        .select("basket", F.explode("products").alias("known"))
+        .join(links, "known")
+        .groupBy("basket", "number")
+        .agg(F.sum("share").alias("score"), F.bool_or("owned").alias("owned"))
+        .where("NOT owned")
     )
-    owned = baskets.select("basket", F.explode("products").alias("product"))
-    best = Window.partitionBy("basket").orderBy(F.desc("score"), "product")
-    ranked = scored.join(owned, ["basket", "product"], "left_anti").withColumn("rank", F.row_number().over(best))
-    return bought.select("customer_id", "basket").join(ranked.where(F.col("rank") <= RECOMMENDED), "basket").select(
+    best = Window.partitionBy("basket").orderBy(F.desc("score"), "number")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= RECOMMENDED)
+    return bought.select("customer_id", "basket").join(ranked, "basket").join(numbers, "number").select(
         "customer_id", "rank", "product", "score"
     )
 

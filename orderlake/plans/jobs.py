@@ -303,7 +303,9 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = bought.groupBy("basket").agg(F.first("products").alias("products"), F.count(F.lit(1)).alias("customers"))
     baskets = stage_table(spark, baskets, ns, "customer_baskets").read(spark)
     together = stage_table(spark, customers.products_bought_together(baskets), ns, "products_bought_together")
-    return customers.product_recommendations(bought, together.read(spark))
+    numbers = stage_table(spark, customers.product_numbers(baskets), ns, "product_numbers").read(spark)
+    links = stage_table(spark, customers.product_links(together.read(spark), numbers), ns, "product_links").read(spark)
+    return customers.product_recommendations(bought, baskets, links, numbers)
 
 
 def silver_upsert_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:

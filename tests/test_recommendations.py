@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.functions.text import normalize_name_text
 from orderlake.operators import customers
@@ -41,3 +42,15 @@ def test_recommendations_equal_plain_counting(spark, data_root, scale):
     rows = [tuple(r) for r in jobs.product_recommendations(spark, f"{data_root}/{scale}").collect()]
     assert len(rows) == len(set(rows)) > 0
     assert set(rows) == expected
+
+
+def test_products_are_ranked_without_their_names(spark):
+    """A very long name would otherwise be copied into the scores of every basket."""
+    bought = spark.createDataFrame([("K1", ["a"], "x"), ("K2", ["a", "b"], "y")], "customer_id string, products array<string>, basket string")
+    baskets = bought.select("basket", "products", F.lit(1).alias("customers"))
+    numbers = customers.product_numbers(baskets)
+    links = customers.product_links(customers.products_bought_together(baskets), numbers)
+    found = customers.product_recommendations(bought, baskets, links, numbers)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    ranking = next(line for line in plan.splitlines() if "Window [row_number" in line)
+    assert "number#" in ranking and "product#" not in ranking
