@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.config import few_listing_tasks
 from orderlake.functions.json_values import JSON_OPTIONS, OBJECT_TEXT, holds_one_value, is_blank
 from orderlake.operators.audit import inferred_type
 from orderlake.sources.json_feed import feed_key_kinds, read_landed_feed
@@ -72,9 +73,9 @@ class AllFieldsTable:
             lines.writeStream.foreachBatch(self._store)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(availableNow=True)
-            .start()
         )
-        query.awaitTermination()
+        with few_listing_tasks(self.spark):
+            query.start().awaitTermination()
 
     def rows(self) -> DataFrame:
         """All stored rows, values as text; a column is NULL in rows older than its key."""
@@ -84,7 +85,8 @@ class AllFieldsTable:
         complete = self.spark.read.schema(f"{SLICE_RUN} bigint").parquet(f"{path}/{RUN_LOG}")
         runs = stored.select("batch_id", SLICE_RUN).distinct().join(complete, SLICE_RUN, "left_semi")
         latest = runs.groupBy("batch_id").agg(F.max(SLICE_RUN).alias(SLICE_RUN))
-        return stored.join(latest, ["batch_id", SLICE_RUN], "left_semi").drop("batch_id", SLICE_RUN)
+        # Joined by shuffle, all rows of a micro-batch would meet in one task.
+        return stored.join(F.broadcast(latest), ["batch_id", SLICE_RUN], "left_semi").drop("batch_id", SLICE_RUN)
 
     def fields(self) -> DataFrame:
         """Each key with its type and the rows that hold a value for it.
