@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.config import shared_work_dir, unique_name
+from orderlake.config import shared_work_dir, temporary_setting, unique_name
 from orderlake.functions.text import normalize_name_text
 from orderlake.operators import approx, duplicates, forecast, gold, quality
 from orderlake.operators.merge import CURRENT_ORDERS_TABLE, merge_current_orders
@@ -233,6 +233,17 @@ def test_unlogged_slice_run_stays_invisible(spark, work_dir):
     assert sorted(tuple(r) for r in current_slices(spark, path, ["day"]).select("day", "v").collect()) == [(1, "new"), (2, "b")]
 
 
+def test_rows_of_a_slice_are_read_where_they_lie(spark, work_dir):
+    path = f"{work_dir}/large_slice"
+    append_slices(spark.createDataFrame([(1, "a"), (1, "b")], "day int, v string"), path, ["day"])
+    # As for a table too large to be broadcast.
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        current = current_slices(spark, path, ["day"])
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["v"] for r in current.collect()) == ["a", "b"]
+    assert next(line for line in plan.splitlines() if "Join " in line).strip(" +-:").startswith("BroadcastHashJoin")
+
+
 def test_tables_restore_in_a_fresh_catalog(spark):
     ns = _ns(spark, "restore")
     publish_table(spark, spark.createDataFrame([(1, "a")], "n bigint, s string"), ns, "t", comment="kept")
