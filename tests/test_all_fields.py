@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from orderlake.config import temporary_setting
 from orderlake.streaming.all_fields import AllFieldsTable
 
 
@@ -29,3 +30,16 @@ def test_new_keys_and_wider_types_lose_no_value(spark, work_dir):
         ("tags", "string", 1),
     }
     assert table.rows().count() == 7
+
+
+def test_rows_are_read_where_they_lie(spark, work_dir):
+    landing = f"{work_dir}/landing_once"
+    os.makedirs(landing)
+    with open(f"{landing}/a.json", "w", encoding="utf-8") as file:
+        file.write('{"id": 1}\n')
+    table = AllFieldsTable(spark, landing, landing, f"{work_dir}/table_once")
+    table.refresh()
+    # As for a table too large to be broadcast.
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = table.rows()._jdf.queryExecution().executedPlan().toString()
+    assert next(line for line in plan.splitlines() if "Join " in line).strip(" +-:").startswith("BroadcastHashJoin")
