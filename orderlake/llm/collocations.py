@@ -34,7 +34,7 @@ NO_LANGUAGE = "und"
 # Bytes of text handled at a time; the phrases of a text take many times its space.
 SLICE = 1 << 18
 # Different phrases a task adds up before passing their counts on.
-KEPT_PHRASES = 400_000
+KEPT_PHRASES = 100_000
 # The order is cut into parts by the phrases of about so many documents for each part, taking every so many-th phrase.
 SAMPLED_DOCS = 20
 SAMPLE_STEP = 50

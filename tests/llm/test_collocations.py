@@ -67,3 +67,12 @@ def test_flows_add_up_across_batches(spark, rows):
 
 def test_no_documents_give_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string"), 1, 5).collect() == []
+
+
+def test_a_task_passes_counts_on_before_it_holds_many_phrases(spark):
+    # Made-up words, each of them a phrase of its own.
+    rows = [("same words, " + ",".join(f"{doc}x{i}" for i in range(5000)), "en") for doc in range(60)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    same = collocations.edges(docs, 3).where("phrase = 'same words '").collect()
+    assert sum(r["n"] for r in same) == 60
+    assert len(same) > 1
