@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from orderlake.config import LISTING_TASKS, unique_name
+from orderlake.config import LISTING_TASKS, few_listing_tasks, unique_name
 from orderlake.operators.enrich import clean_feed_orders
 from orderlake.streaming.feed import FeedPipeline
 from orderlake.tables import Namespace
@@ -149,3 +149,17 @@ def test_a_refresh_lists_files_in_few_tasks(spark, work_dir, monkeypatch):
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(started[0].runId))]
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert 0 < max(stage.numTasks for stage in stages if stage) <= few
+
+
+def test_files_are_listed_without_tasks(spark, work_dir):
+    folder = f"{work_dir}/listed"
+    os.makedirs(folder)
+    for i in range(40):
+        _land(folder, f"f{i}", [i])
+    spark.sparkContext.setJobGroup("listing", "list 40 files")
+    try:
+        with few_listing_tasks(spark):
+            spark.read.text([f"{folder}/{name}" for name in os.listdir(folder)])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
