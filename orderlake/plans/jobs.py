@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from orderlake.config import shared_work_dir, unique_name
+from orderlake.config import parts_for_rows, shared_work_dir, unique_name
 from orderlake.operators import approx, audit, corrections, customers, duplicates, forecast, gold, quality, related, reports
 from orderlake.operators.enrich import clean_feed_orders, enrich_orders, to_silver
 from orderlake.operators.merge import merge_current_orders
@@ -332,11 +332,13 @@ def double_order_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish revenue by month and product category with subtotals and a grand total."""
-    report = reports.monthly_category_report(batch_silver_rows(spark, data_dir))
+    silver = batch_silver_rows(spark, data_dir)
+    report = reports.monthly_category_report(silver)
     comment = "Revenue by month and category with totals"
-    return publish_table(
-        spark, report, scratch_namespace(spark), "gold_monthly_category_report", comment=comment, properties={"quality": "gold"}
-    )
+    with parts_for_rows(spark, silver.count()):
+        return publish_table(
+            spark, report, scratch_namespace(spark), "gold_monthly_category_report", comment=comment, properties={"quality": "gold"}
+        )
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,3 +271,25 @@ def test_exact_money_is_independent_of_partitioning(spark, data_root):
             WHERE NOT isnan(unit_price) OR unit_price IS NULL GROUP BY 1"""
     ).fetchall()
     assert {d: v for d, v in exact} == {d: v[1] for d, v in one.items()}
+
+
+def test_monthly_report_shuffles_more_parts_for_more_rows(spark, work_dir, monkeypatch):
+    """2,000 made-up orders, at most 100 in a part: 20 tasks instead of the session's four."""
+    monkeypatch.setattr("orderlake.config.ROWS_IN_A_PART", 100, raising=False)
+    orders = spark.range(2000).selectExpr(
+        "id AS order_id", "concat('K', id) AS customer_id", "'Mouse' AS product_name", "1 AS quantity",
+        "2.0D AS unit_price", "timestamp'2025-03-03 10:00:00' AS order_timestamp", "'a' AS source_file",
+    )
+    orders.write.parquet(f"{work_dir}/order_batch.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.sparkContext.setJobGroup("monthly", "monthly report")
+    try:
+        with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            report = jobs.monthly_category_report(spark, work_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r["unique_customers"] for r in report.collect()} == {2000}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("monthly") for s in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == 20
